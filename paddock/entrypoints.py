@@ -102,3 +102,90 @@ def top_team_seasons(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 def season_champions(spark: SparkSession, base: str) -> DataFrame:
     rr = marts.race_results(feeds(spark, base, MART_FEEDS))
     return reports.season_champions(marts.driver_standings(rr), marts.constructor_standings(rr))
+
+
+# Stored loads and the delivery chain. Each call loads into a fresh warehouse.
+
+from paddock.plans import chain, ingest
+from paddock.sources import storage
+from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates
+from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES
+
+
+def warehouse(spark: SparkSession, name: str, path: str | None = None, width: int = 100) -> storage.Warehouse:
+    return storage.Warehouse(path or storage.shared_root(spark, name), width)
+
+
+def _ingest_dimension(table: str):
+    def run(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY, data_source: str = ingest.DATA_SOURCE,
+            now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
+        wh = warehouse(spark, f"ingest_{table}", path)
+        ingest.load_dimension(spark, wh, table, feeds(spark, base, (table,))[table], file_date, data_source, now)
+        return ingest.read_processed(spark, wh, table)
+
+    run.__name__ = f"ingest_{table}"
+    run.__doc__ = f"Load delivery ``file_date`` of the {table} feed, overwriting the processed table."
+    return run
+
+
+ingest_circuits = _ingest_dimension("circuits")
+ingest_races = _ingest_dimension("races")
+ingest_constructors = _ingest_dimension("constructors")
+ingest_drivers = _ingest_dimension("drivers")
+
+
+def _ingest_fact(table: str, mode: str = "replace"):
+    def run(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY, data_source: str = ingest.DATA_SOURCE,
+            now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
+        wh = warehouse(spark, f"ingest_{table}", path)
+        feed = feeds(spark, base, (table,))[table]
+        for d in delivery_dates(feed, file_date):
+            ingest.load_fact(spark, wh, table, feed, d, data_source, now, mode)
+        return ingest.read_processed(spark, wh, table)
+
+    run.__name__ = f"ingest_{table}"
+    run.__doc__ = f"Load every delivery of the {table} feed up to ``file_date`` in order ({mode} by race)."
+    return run
+
+
+ingest_results = _ingest_fact("results")
+ingest_pit_stops = _ingest_fact("pit_stops")
+ingest_lap_times = _ingest_fact("lap_times")
+ingest_qualifying = _ingest_fact("qualifying")
+upsert_results_by_key = _ingest_fact("results", "upsert")
+
+
+def ingest_delivery(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY,
+                    data_source: str = ingest.DATA_SOURCE, now: dt.datetime | None = None,
+                    path: str | None = None) -> DataFrame:
+    """Load delivery ``file_date`` into the eight processed tables after all earlier ones."""
+    wh = warehouse(spark, "ingest_delivery", path)
+    fs = feeds(spark, base)
+    chain.replay(spark, wh, fs, file_date, data_source, now)
+    return ingest.row_counts(spark, wh, DIMENSIONS + FACTS, file_date)
+
+
+def replay_deliveries(spark: SparkSession, base: str, data_source: str = ingest.DATA_SOURCE,
+                      now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
+    """Load every delivery in order, skipping deliveries a previous run logged as loaded."""
+    wh = warehouse(spark, "replay_deliveries", path)
+    fs = feeds(spark, base)
+    chain.replay(spark, wh, fs, None, data_source, now)
+    last = max(chain.all_delivery_dates(fs))
+    return ingest.row_counts(spark, wh, DIMENSIONS + FACTS, last)
+
+
+def refresh_after_delivery(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY,
+                           data_source: str = ingest.DATA_SOURCE, now: dt.datetime | None = None,
+                           path: str | None = None) -> DataFrame:
+    """Run the chain (ingest and the four builds) for every delivery up to ``file_date``."""
+    wh = warehouse(spark, "refresh_after_delivery", path)
+    chain.replay(spark, wh, feeds(spark, base), file_date, data_source, now, with_presentation=True)
+    return ingest.row_counts(spark, wh, PRESENTATION_TABLES)
+
+
+def full_reload(spark: SparkSession, base: str, data_source: str = ingest.DATA_SOURCE,
+                now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
+    """Start both layers empty and rebuild everything from every delivery."""
+    wh = warehouse(spark, "full_reload", path)
+    return chain.full_reload(spark, wh, feeds(spark, base), data_source, now)

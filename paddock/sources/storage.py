@@ -120,15 +120,6 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
     return sorted(values)
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created (recursively)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, **settings):
     """Set session settings for a block and restore the previous values after it."""
