@@ -13,9 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import marts, reports
-from paddock.sources.feeds import read_feeds
-from paddock.sources.schemas import TABLES
+from paddock.operators import current
+from paddock.plans import audits, chain, ingest, marts, prepare, racing, reports
+from paddock.sources import storage
+from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates, read_feed, read_feeds
+from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES
 
 MART_FEEDS = ("results", "races", "circuits", "drivers", "constructors")
 
@@ -106,10 +108,6 @@ def season_champions(spark: SparkSession, base: str) -> DataFrame:
 
 # Stored loads and the delivery chain. Each call loads into a fresh warehouse.
 
-from paddock.plans import chain, ingest
-from paddock.sources import storage
-from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates
-from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES
 
 
 def warehouse(spark: SparkSession, name: str, path: str | None = None, width: int = 100) -> storage.Warehouse:
@@ -189,3 +187,183 @@ def full_reload(spark: SparkSession, base: str, data_source: str = ingest.DATA_S
     """Start both layers empty and rebuild everything from every delivery."""
     wh = warehouse(spark, "full_reload", path)
     return chain.full_reload(spark, wh, feeds(spark, base), data_source, now)
+
+
+# Analyses over the current tables.
+
+
+def _fact(spark: SparkSession, base: str, table: str) -> DataFrame:
+    return current.current_fact(read_feed(spark, base, table), table)
+
+
+def _races(spark: SparkSession, base: str) -> DataFrame:
+    return current.current_races(read_feed(spark, base, "races"))
+
+
+def fastest_lap_per_race(spark: SparkSession, base: str) -> DataFrame:
+    return racing.fastest_lap_per_race(_fact(spark, base, "lap_times"))
+
+
+def circuit_lap_records(spark: SparkSession, base: str) -> DataFrame:
+    return racing.circuit_lap_records(_fact(spark, base, "lap_times"), _races(spark, base))
+
+
+def laps_led_per_season(spark: SparkSession, base: str) -> DataFrame:
+    return racing.laps_led_per_season(_fact(spark, base, "lap_times"), _races(spark, base))
+
+
+def gap_to_leader(spark: SparkSession, base: str) -> DataFrame:
+    return racing.gap_to_leader(_fact(spark, base, "lap_times"))
+
+
+def lap_position_changes(spark: SparkSession, base: str) -> DataFrame:
+    return racing.lap_position_changes(_fact(spark, base, "lap_times"))
+
+
+def lap_time_consistency(spark: SparkSession, base: str) -> DataFrame:
+    return racing.lap_time_consistency(_fact(spark, base, "lap_times"), _fact(spark, base, "pit_stops"))
+
+
+def neutralised_laps(spark: SparkSession, base: str, factor: float = 1.2) -> DataFrame:
+    return racing.neutralised_laps(_fact(spark, base, "lap_times"), factor)
+
+
+def pit_stop_summary(spark: SparkSession, base: str) -> DataFrame:
+    return racing.pit_stop_summary(_fact(spark, base, "pit_stops"))
+
+
+def stint_lengths(spark: SparkSession, base: str) -> DataFrame:
+    return racing.stint_lengths(_fact(spark, base, "lap_times"), _fact(spark, base, "pit_stops"))
+
+
+def pit_stop_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return racing.pit_stop_outliers(_fact(spark, base, "pit_stops"), _races(spark, base))
+
+
+def positions_gained(spark: SparkSession, base: str) -> DataFrame:
+    return racing.positions_gained(_fact(spark, base, "results"), _races(spark, base))
+
+
+def championship_progression(spark: SparkSession, base: str) -> DataFrame:
+    return racing.championship_progression(_fact(spark, base, "results"), _races(spark, base))
+
+
+def teammate_head_to_head(spark: SparkSession, base: str) -> DataFrame:
+    return racing.teammate_head_to_head(_fact(spark, base, "results"), _races(spark, base))
+
+
+def driver_career_summary(spark: SparkSession, base: str) -> DataFrame:
+    drivers = current.dimension_at(read_feed(spark, base, "drivers"), "drivers")
+    return racing.driver_career_summary(
+        _fact(spark, base, "results"), _races(spark, base), _fact(spark, base, "qualifying"), drivers
+    )
+
+
+def constructor_reliability(spark: SparkSession, base: str) -> DataFrame:
+    return racing.constructor_reliability(_fact(spark, base, "results"), _races(spark, base))
+
+
+def qualifying_progression(spark: SparkSession, base: str) -> DataFrame:
+    return racing.qualifying_progression(_fact(spark, base, "qualifying"), _races(spark, base))
+
+
+def pole_to_win_conversion(spark: SparkSession, base: str) -> DataFrame:
+    return racing.pole_to_win_conversion(
+        _fact(spark, base, "qualifying"), _fact(spark, base, "results"), _races(spark, base)
+    )
+
+
+def qualifying_gap_to_pole(spark: SparkSession, base: str) -> DataFrame:
+    return racing.qualifying_gap_to_pole(_fact(spark, base, "qualifying"))
+
+
+def results_lap_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return racing.results_lap_reconciliation(_fact(spark, base, "results"), _fact(spark, base, "lap_times"))
+
+
+def fastest_lap_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return racing.fastest_lap_reconciliation(_fact(spark, base, "results"), _fact(spark, base, "lap_times"))
+
+
+def feed_completeness(spark: SparkSession, base: str) -> DataFrame:
+    return racing.feed_completeness(
+        _races(spark, base), _fact(spark, base, "results"), _fact(spark, base, "lap_times"),
+        _fact(spark, base, "pit_stops"), _fact(spark, base, "qualifying"),
+    )
+
+
+# Audits.
+
+
+def delivery_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    return audits.delivery_quality_report(feeds(spark, base))
+
+
+def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    fs = feeds(spark, base)
+    tables = {t: current.current_fact(fs[t], t) for t in FACTS}
+    tables["races"] = current.current_races(fs["races"])
+    dims = {t: current.dimension_at(fs[t], t) for t in DIMENSIONS}
+    return audits.orphan_references(tables, dims)
+
+
+def namesake_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return audits.namesake_drivers(current.dimension_at(read_feed(spark, base, "drivers"), "drivers"))
+
+
+def nonintegral_points(spark: SparkSession, base: str) -> DataFrame:
+    return audits.nonintegral_points(read_feed(spark, base, "results"))
+
+
+def dimension_changes(spark: SparkSession, base: str) -> DataFrame:
+    return audits.dimension_changes_report(feeds(spark, base, ("circuits", "constructors", "drivers", "races")))
+
+
+def driver_history_scd2(spark: SparkSession, base: str) -> DataFrame:
+    return audits.driver_history(read_feed(spark, base, "drivers"))
+
+
+def resent_races(spark: SparkSession, base: str) -> DataFrame:
+    return audits.resent_races(read_feed(spark, base, "results"))
+
+
+def touched_seasons(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY) -> DataFrame:
+    """Seasons of the race_results rows built for one delivery."""
+    fs = feeds(spark, base, MART_FEEDS)
+    one = {t: df.where(df.file_date == file_date) for t, df in fs.items()}
+    loadable, _ = prepare.fact_split("results", one["results"])
+    rr = marts.widen_results(
+        prepare.results(loadable),
+        current.dimensions_by_delivery(one["races"], "races"),
+        current.dimensions_by_delivery(one["circuits"], "circuits"),
+        current.dimensions_by_delivery(one["drivers"], "drivers"),
+        current.dimensions_by_delivery(one["constructors"], "constructors"),
+    )
+    return rr.select("race_year").distinct()
+
+
+def rows_per_delivery(spark: SparkSession, base: str) -> DataFrame:
+    fs = feeds(spark, base, FACTS)
+    parts = [reports.rows_per(current.current_fact(fs[t], t), t, "file_date") for t in FACTS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy(out.rows.desc())
+
+
+def rows_per_race(spark: SparkSession, base: str) -> DataFrame:
+    fs = feeds(spark, base)
+    parts = [
+        reports.rows_per(current.current_fact(fs["lap_times"], "lap_times"), "lap_times", "race_id"),
+        reports.rows_per(current.current_fact(fs["qualifying"], "qualifying"), "qualifying", "race_id"),
+        reports.rows_per(marts.race_results(fs), "race_results", "race_id"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def rows_per_season(spark: SparkSession, base: str) -> DataFrame:
+    rr = marts.race_results(feeds(spark, base, MART_FEEDS))
+    out = reports.rows_per(marts.driver_standings(rr), "driver_standings", "race_year").unionByName(
+        reports.rows_per(marts.constructor_standings(rr), "constructor_standings", "race_year")
+    )
+    return out.orderBy(out.race_year.desc())
