@@ -10,12 +10,14 @@ is given.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.operators import current
-from paddock.plans import audits, chain, ingest, marts, prepare, racing, reports
-from paddock.sources import storage
+from paddock.plans import audits, chain, ingest, marts, prepare, racing, reports, variants
+from paddock.sources import raw_layer, storage
 from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates, read_feed, read_feeds
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES
 
@@ -367,3 +369,66 @@ def rows_per_season(spark: SparkSession, base: str) -> DataFrame:
         reports.rows_per(marts.constructor_standings(rr), "constructor_standings", "race_year")
     )
     return out.orderBy(out.race_year.desc())
+
+
+# Storage variants, raw layer and catalog.
+
+
+def overwrite_touched_race_buckets(spark: SparkSession, base: str, width: int = 25,
+                                   data_source: str = ingest.DATA_SOURCE, now: dt.datetime | None = None,
+                                   path: str | None = None) -> DataFrame:
+    """Lap times stored in race buckets of ``width`` ids; each delivery rewrites only its buckets."""
+    wh = warehouse(spark, "race_buckets", path, width)
+    return variants.load_laps_in_buckets(spark, wh, read_feed(spark, base, "lap_times"), data_source, now)
+
+
+def drop_then_append_results(spark: SparkSession, base: str, data_source: str = ingest.DATA_SOURCE,
+                             now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
+    """Results in a table with one partition per race; a delivery drops its races, then appends."""
+    wh = warehouse(spark, "drop_then_append", path)
+    return variants.drop_then_append_results(spark, wh, read_feed(spark, base, "results"), data_source, now)
+
+
+def append_results_history(spark: SparkSession, base: str, data_source: str = ingest.DATA_SOURCE,
+                           now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
+    """Every delivered results row, once per delivery, in an append-only history."""
+    wh = warehouse(spark, "results_history", path)
+    return variants.append_results_history(spark, wh, read_feed(spark, base, "results"), data_source, now)
+
+
+def publish_presentation_tables(spark: SparkSession, base: str, namespace: str | None = None,
+                                path: str | None = None) -> DataFrame:
+    """Run the chain for every delivery, then register the four presentation tables in a namespace."""
+    wh = warehouse(spark, "publish", path)
+    chain.replay(spark, wh, feeds(spark, base), with_presentation=True)
+    return variants.publish_presentation_tables(spark, wh, namespace or f"presentation_{uuid.uuid4().hex[:8]}")
+
+
+def define_raw_tables(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY,
+                      namespace: str | None = None, path: str | None = None) -> DataFrame:
+    """Write delivery ``file_date`` in the raw layouts, declare the raw tables and count them back."""
+    wh = warehouse(spark, "raw_tables", path)
+    raw_layer.write_raw_layouts(feeds(spark, base), wh.raw, file_date)
+    ns = namespace or f"raw_{uuid.uuid4().hex[:8]}"
+    raw_layer.define_raw_tables(spark, ns, wh.raw)
+    parts = [
+        raw_layer.read_raw(spark, ns, t).groupBy().count().select(
+            F.lit(t).alias("table_name"), F.col("count").cast("bigint").alias("rows"))
+        for t in TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def raw_drivers_nested_names(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY,
+                             path: str | None = None) -> DataFrame:
+    """Drivers read from the JSON raw table whose name is a struct, with the full name derived."""
+    wh = warehouse(spark, "raw_drivers", path)
+    raw_layer.write_raw_layouts(feeds(spark, base, ("drivers",)), wh.raw, file_date)
+    ns = f"raw_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+    spark.catalog.createTable(f"{ns}.drivers", path=raw_layer.raw_path(wh.raw, "drivers"), source="json",
+                              schema=raw_layer.raw_schema("drivers"))
+    return raw_layer.nested_names(raw_layer.read_raw(spark, ns, "drivers", flatten=False))
