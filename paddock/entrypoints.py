@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import current
-from paddock.plans import audits, chain, ingest, marts, prepare, racing, reports, variants
+from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, variants
 from paddock.sources import raw_layer, storage
 from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates, read_feed, read_feeds
+from paddock.streaming import loads as streams
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES
 
 MART_FEEDS = ("results", "races", "circuits", "drivers", "constructors")
@@ -432,3 +433,80 @@ def raw_drivers_nested_names(spark: SparkSession, base: str, file_date: str = LA
     spark.catalog.createTable(f"{ns}.drivers", path=raw_layer.raw_path(wh.raw, "drivers"), source="json",
                               schema=raw_layer.raw_schema("drivers"))
     return raw_layer.nested_names(raw_layer.read_raw(spark, ns, "drivers", flatten=False))
+
+
+# Streaming loads over the feed tables.
+
+
+def _stream_source(base: str, table: str) -> str:
+    """A glob naming the feed file, usable as a file stream source."""
+    return f"{base.rstrip('/')}/{{{table}.parquet}}"
+
+
+def stream_results_load(spark: SparkSession, base: str, data_source: str = ingest.DATA_SOURCE,
+                        now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
+    """Results loaded as a checkpointed stream of deliveries; the final processed results table."""
+    wh = warehouse(spark, "stream_results", path)
+    q = streams.results_load(spark, _stream_source(base, "results"), wh, f"{wh.state}/results_checkpoint",
+                             data_source, now)
+    streams.await_all(q)
+    return ingest.read_processed(spark, wh, "results")
+
+
+def _keyed(spark: SparkSession, base: str, table: str, path: str | None) -> DataFrame:
+    wh = warehouse(spark, f"stream_{table}", path)
+    q = streams.keyed_latest(spark, _stream_source(base, table), table, wh, f"{wh.state}/{table}_checkpoint")
+    streams.await_all(q)
+    return streams.read_keyed(spark, wh, table)
+
+
+def stream_live_leaderboard(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Latest lap and running position per race and driver from the lap-times stream."""
+    return streams.live_leaderboard(_keyed(spark, base, "lap_times", path))
+
+
+def stream_pit_stop_counts(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Pit stops and stop time per race and driver from the pit-stop stream."""
+    return streams.pit_stop_counts(_keyed(spark, base, "pit_stops", path))
+
+
+def stream_season_points(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Running season points per driver from the results stream, seasons from the latest races."""
+    return streams.season_points(_keyed(spark, base, "results", path), _races(spark, base))
+
+
+# Estimates, fits and ratings.
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, base: str) -> DataFrame:
+    return models.approx_distinct_drivers_per_season(_fact(spark, base, "results"), _races(spark, base))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return models.approx_lap_time_quantiles(_fact(spark, base, "lap_times"), _races(spark, base))
+
+
+def heavy_hitter_lap_leaders(spark: SparkSession, base: str) -> DataFrame:
+    return models.heavy_hitter_lap_leaders(_fact(spark, base, "lap_times"), _races(spark, base))
+
+
+def grid_to_finish_regression(spark: SparkSession, base: str) -> DataFrame:
+    return models.grid_to_finish_regression(_fact(spark, base, "results"), _races(spark, base))
+
+
+def points_finish_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return models.points_finish_classifier(
+        _fact(spark, base, "results"), _races(spark, base), _fact(spark, base, "qualifying")
+    )
+
+
+def driver_dominance_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    return models.driver_dominance_pagerank(spark, _fact(spark, base, "results"))
+
+
+def driver_elo_ratings(spark: SparkSession, base: str, races_per_chunk: int = 5000,
+                       path: str | None = None) -> DataFrame:
+    wh = warehouse(spark, "elo", path)
+    dates = current.race_dates(read_feed(spark, base, "races"))
+    return models.driver_elo_ratings(spark, _fact(spark, base, "results"), dates, wh.state,
+                                     races_per_chunk=races_per_chunk)

@@ -60,3 +60,9 @@ def dimensions_by_delivery(feed: DataFrame, table: str, as_of: str | None = None
 def current_races(races_feed: DataFrame, file_date: str = LATEST_DELIVERY) -> DataFrame:
     """Races of one delivery, repeats once: race_id, race_year, round, circuit_id, name, race_timestamp."""
     return dimension_at(races_feed, "races", file_date).drop("file_date")
+
+
+def race_dates(races_feed: DataFrame, file_date: str = LATEST_DELIVERY) -> DataFrame:
+    """race_id and race_date text of one delivery's races (repeats once)."""
+    rows = races_feed.where(F.col("file_date") == F.lit(file_date))
+    return rows.select("race_id", "race_date").where(F.col("race_id").isNotNull()).distinct()
