@@ -279,7 +279,7 @@ steps AS (
     ON p.race_id = a.race_id AND p.driver_id = a.driver_id AND p.lap = a.lap - 1
 )
 SELECT race_id, driver_id, CAST(count(*) AS BIGINT) AS laps,
-       arg_min(position, lap) AS first_position, arg_max(position, lap) AS last_position,
+       arg_min_null(position, lap) AS first_position, arg_max_null(position, lap) AS last_position,
        CAST(coalesce(sum(CASE WHEN d > 0 THEN d END), 0) AS BIGINT) AS places_gained,
        CAST(coalesce(sum(CASE WHEN d < 0 THEN -d END), 0) AS BIGINT) AS places_lost
 FROM steps GROUP BY race_id, driver_id"""
