@@ -65,10 +65,19 @@ def build_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now:
     return rows
 
 
-def touched_seasons(spark: SparkSession, wh: Warehouse, file_date: str) -> list[int]:
-    """Seasons of D's stored race_results rows (one value per season)."""
+def touched_seasons(spark: SparkSession, wh: Warehouse, file_date: str) -> list[int | None]:
+    """Seasons of D's stored race_results rows (one value per season; NULL is a season too)."""
     rr = _presentation(spark, wh, "race_results").where(F.col("file_date") == F.lit(file_date))
-    return sorted(r[0] for r in rr.select("race_year").distinct().collect() if r[0] is not None)
+    return [r[0] for r in rr.select("race_year").distinct().collect()]
+
+
+def _in_seasons(seasons: list[int | None]):
+    """Membership in a season list, where a NULL season matches NULL."""
+    known = [s for s in seasons if s is not None]
+    cond = F.col("race_year").isin(known) if known else F.lit(False)
+    if any(s is None for s in seasons):
+        cond = cond | F.col("race_year").isNull()
+    return cond
 
 
 def build_standings(spark: SparkSession, wh: Warehouse, file_date: str, table: str) -> None:
@@ -76,7 +85,7 @@ def build_standings(spark: SparkSession, wh: Warehouse, file_date: str, table: s
     seasons = touched_seasons(spark, wh, file_date)
     if not seasons:
         return
-    rr = _presentation(spark, wh, "race_results").where(F.col("race_year").isin(seasons))
+    rr = _presentation(spark, wh, "race_results").where(_in_seasons(seasons))
     fn = marts.driver_standings if table == "driver_standings" else marts.constructor_standings
     out = fn(rr).select(*processed_columns(table))
     path = wh.presentation_path(table)
