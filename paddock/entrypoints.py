@@ -195,8 +195,9 @@ def full_reload(spark: SparkSession, base: str, data_source: str = ingest.DATA_S
 # Analyses over the current tables.
 
 
-def _fact(spark: SparkSession, base: str, table: str) -> DataFrame:
-    return current.current_fact(read_feed(spark, base, table), table)
+def _fact(spark: SparkSession, base: str, table: str, *columns: str) -> DataFrame:
+    """Current rows of a fact feed, reading only its keys and ``columns``."""
+    return current.current_fact(read_feed(spark, base, table), table, columns=list(columns))
 
 
 def _races(spark: SparkSession, base: str) -> DataFrame:
@@ -204,88 +205,91 @@ def _races(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fastest_lap_per_race(spark: SparkSession, base: str) -> DataFrame:
-    return racing.fastest_lap_per_race(_fact(spark, base, "lap_times"))
+    return racing.fastest_lap_per_race(_fact(spark, base, "lap_times", "milliseconds"))
 
 
 def circuit_lap_records(spark: SparkSession, base: str) -> DataFrame:
-    return racing.circuit_lap_records(_fact(spark, base, "lap_times"), _races(spark, base))
+    return racing.circuit_lap_records(_fact(spark, base, "lap_times", "milliseconds"), _races(spark, base))
 
 
 def laps_led_per_season(spark: SparkSession, base: str) -> DataFrame:
-    return racing.laps_led_per_season(_fact(spark, base, "lap_times"), _races(spark, base))
+    return racing.laps_led_per_season(_fact(spark, base, "lap_times", "position"), _races(spark, base))
 
 
 def gap_to_leader(spark: SparkSession, base: str) -> DataFrame:
-    return racing.gap_to_leader(_fact(spark, base, "lap_times"))
+    return racing.gap_to_leader(_fact(spark, base, "lap_times", "milliseconds"))
 
 
 def lap_position_changes(spark: SparkSession, base: str) -> DataFrame:
-    return racing.lap_position_changes(_fact(spark, base, "lap_times"))
+    return racing.lap_position_changes(_fact(spark, base, "lap_times", "position"))
 
 
 def lap_time_consistency(spark: SparkSession, base: str) -> DataFrame:
-    return racing.lap_time_consistency(_fact(spark, base, "lap_times"), _fact(spark, base, "pit_stops"))
+    return racing.lap_time_consistency(_fact(spark, base, "lap_times", "milliseconds"), _fact(spark, base, "pit_stops", "lap"))
 
 
 def neutralised_laps(spark: SparkSession, base: str, factor: float = 1.2) -> DataFrame:
-    return racing.neutralised_laps(_fact(spark, base, "lap_times"), factor)
+    return racing.neutralised_laps(_fact(spark, base, "lap_times", "milliseconds"), factor)
 
 
 def pit_stop_summary(spark: SparkSession, base: str) -> DataFrame:
-    return racing.pit_stop_summary(_fact(spark, base, "pit_stops"))
+    return racing.pit_stop_summary(_fact(spark, base, "pit_stops", "milliseconds"))
 
 
 def stint_lengths(spark: SparkSession, base: str) -> DataFrame:
-    return racing.stint_lengths(_fact(spark, base, "lap_times"), _fact(spark, base, "pit_stops"))
+    return racing.stint_lengths(_fact(spark, base, "lap_times"), _fact(spark, base, "pit_stops", "lap"))
 
 
 def pit_stop_outliers(spark: SparkSession, base: str) -> DataFrame:
-    return racing.pit_stop_outliers(_fact(spark, base, "pit_stops"), _races(spark, base))
+    return racing.pit_stop_outliers(_fact(spark, base, "pit_stops", "milliseconds"), _races(spark, base))
 
 
 def positions_gained(spark: SparkSession, base: str) -> DataFrame:
-    return racing.positions_gained(_fact(spark, base, "results"), _races(spark, base))
+    return racing.positions_gained(_fact(spark, base, "results", "grid", "position"), _races(spark, base))
 
 
 def championship_progression(spark: SparkSession, base: str) -> DataFrame:
-    return racing.championship_progression(_fact(spark, base, "results"), _races(spark, base))
+    return racing.championship_progression(_fact(spark, base, "results", "points"), _races(spark, base))
 
 
 def teammate_head_to_head(spark: SparkSession, base: str) -> DataFrame:
-    return racing.teammate_head_to_head(_fact(spark, base, "results"), _races(spark, base))
+    return racing.teammate_head_to_head(_fact(spark, base, "results", "constructor_id", "position_order"), _races(spark, base))
 
 
 def driver_career_summary(spark: SparkSession, base: str) -> DataFrame:
     drivers = current.dimension_at(read_feed(spark, base, "drivers"), "drivers")
     return racing.driver_career_summary(
-        _fact(spark, base, "results"), _races(spark, base), _fact(spark, base, "qualifying"), drivers
+        _fact(spark, base, "results", "position", "points"), _races(spark, base),
+        _fact(spark, base, "qualifying", "position"), drivers
     )
 
 
 def constructor_reliability(spark: SparkSession, base: str) -> DataFrame:
-    return racing.constructor_reliability(_fact(spark, base, "results"), _races(spark, base))
+    return racing.constructor_reliability(_fact(spark, base, "results", "constructor_id", "position", "position_text"), _races(spark, base))
 
 
 def qualifying_progression(spark: SparkSession, base: str) -> DataFrame:
-    return racing.qualifying_progression(_fact(spark, base, "qualifying"), _races(spark, base))
+    return racing.qualifying_progression(_fact(spark, base, "qualifying", "q2", "q3", "position"), _races(spark, base))
 
 
 def pole_to_win_conversion(spark: SparkSession, base: str) -> DataFrame:
     return racing.pole_to_win_conversion(
-        _fact(spark, base, "qualifying"), _fact(spark, base, "results"), _races(spark, base)
+        _fact(spark, base, "qualifying", "position"), _fact(spark, base, "results", "position"), _races(spark, base)
     )
 
 
 def qualifying_gap_to_pole(spark: SparkSession, base: str) -> DataFrame:
-    return racing.qualifying_gap_to_pole(_fact(spark, base, "qualifying"))
+    return racing.qualifying_gap_to_pole(_fact(spark, base, "qualifying", "q1", "q2", "q3"))
 
 
 def results_lap_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    return racing.results_lap_reconciliation(_fact(spark, base, "results"), _fact(spark, base, "lap_times"))
+    return racing.results_lap_reconciliation(_fact(spark, base, "results", "laps"), _fact(spark, base, "lap_times"))
 
 
 def fastest_lap_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    return racing.fastest_lap_reconciliation(_fact(spark, base, "results"), _fact(spark, base, "lap_times"))
+    return racing.fastest_lap_reconciliation(
+        _fact(spark, base, "results", "fastest_lap_time"), _fact(spark, base, "lap_times", "milliseconds")
+    )
 
 
 def feed_completeness(spark: SparkSession, base: str) -> DataFrame:
@@ -304,7 +308,8 @@ def delivery_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     fs = feeds(spark, base)
-    tables = {t: current.current_fact(fs[t], t) for t in FACTS}
+    refs = {"results": ["constructor_id"], "qualifying": ["constructor_id"], "pit_stops": [], "lap_times": []}
+    tables = {t: current.current_fact(fs[t], t, columns=refs[t]) for t in FACTS}
     tables["races"] = current.current_races(fs["races"])
     dims = {t: current.dimension_at(fs[t], t) for t in DIMENSIONS}
     return audits.orphan_references(tables, dims)
@@ -347,7 +352,7 @@ def touched_seasons(spark: SparkSession, base: str, file_date: str = LATEST_DELI
 
 def rows_per_delivery(spark: SparkSession, base: str) -> DataFrame:
     fs = feeds(spark, base, FACTS)
-    parts = [reports.rows_per(current.current_fact(fs[t], t), t, "file_date") for t in FACTS]
+    parts = [reports.rows_per(current.current_fact(fs[t], t, columns=[]), t, "file_date") for t in FACTS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -357,8 +362,8 @@ def rows_per_delivery(spark: SparkSession, base: str) -> DataFrame:
 def rows_per_race(spark: SparkSession, base: str) -> DataFrame:
     fs = feeds(spark, base)
     parts = [
-        reports.rows_per(current.current_fact(fs["lap_times"], "lap_times"), "lap_times", "race_id"),
-        reports.rows_per(current.current_fact(fs["qualifying"], "qualifying"), "qualifying", "race_id"),
+        reports.rows_per(current.current_fact(fs["lap_times"], "lap_times", columns=[]), "lap_times", "race_id"),
+        reports.rows_per(current.current_fact(fs["qualifying"], "qualifying", columns=[]), "qualifying", "race_id"),
         reports.rows_per(marts.race_results(fs), "race_results", "race_id"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -483,30 +488,31 @@ def approx_distinct_drivers_per_season(spark: SparkSession, base: str) -> DataFr
 
 
 def approx_lap_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return models.approx_lap_time_quantiles(_fact(spark, base, "lap_times"), _races(spark, base))
+    return models.approx_lap_time_quantiles(_fact(spark, base, "lap_times", "milliseconds"), _races(spark, base))
 
 
 def heavy_hitter_lap_leaders(spark: SparkSession, base: str) -> DataFrame:
-    return models.heavy_hitter_lap_leaders(_fact(spark, base, "lap_times"), _races(spark, base))
+    return models.heavy_hitter_lap_leaders(_fact(spark, base, "lap_times", "position"), _races(spark, base))
 
 
 def grid_to_finish_regression(spark: SparkSession, base: str) -> DataFrame:
-    return models.grid_to_finish_regression(_fact(spark, base, "results"), _races(spark, base))
+    return models.grid_to_finish_regression(_fact(spark, base, "results", "grid", "position_order"), _races(spark, base))
 
 
 def points_finish_classifier(spark: SparkSession, base: str) -> DataFrame:
     return models.points_finish_classifier(
-        _fact(spark, base, "results"), _races(spark, base), _fact(spark, base, "qualifying")
+        _fact(spark, base, "results", "constructor_id", "grid", "position"), _races(spark, base),
+        _fact(spark, base, "qualifying", "position"),
     )
 
 
 def driver_dominance_pagerank(spark: SparkSession, base: str) -> DataFrame:
-    return models.driver_dominance_pagerank(spark, _fact(spark, base, "results"))
+    return models.driver_dominance_pagerank(spark, _fact(spark, base, "results", "position"))
 
 
 def driver_elo_ratings(spark: SparkSession, base: str, races_per_chunk: int = 5000,
                        path: str | None = None) -> DataFrame:
     wh = warehouse(spark, "elo", path)
     dates = current.race_dates(read_feed(spark, base, "races"))
-    return models.driver_elo_ratings(spark, _fact(spark, base, "results"), dates, wh.state,
+    return models.driver_elo_ratings(spark, _fact(spark, base, "results", "position"), dates, wh.state,
                                      races_per_chunk=races_per_chunk)

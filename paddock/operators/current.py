@@ -36,13 +36,15 @@ def latest_delivery_rows(loadable: DataFrame, group_col: str = "race_id") -> Dat
     return loadable.join(latest, [group_col, "file_date"], "left_semi")
 
 
-def current_fact(feed: DataFrame, table: str, as_of: str | None = None) -> DataFrame:
+def current_fact(feed: DataFrame, table: str, as_of: str | None = None, columns=None) -> DataFrame:
     """Processed fact table after every delivery up to ``as_of`` (default: all) was loaded.
 
     Columns are the processed ones without ``data_source`` and
     ``ingestion_time``; ``file_date`` is the delivery that supplied the row.
+    ``columns`` limits the feed columns read to those a job uses (keys are
+    always kept).
     """
-    loadable, _ = prepare.fact_split(table, up_to(feed, as_of))
+    loadable, _ = prepare.fact_split(table, up_to(feed, as_of), columns)
     return prepare.FACT_PREPARE[table](latest_delivery_rows(loadable))
 
 

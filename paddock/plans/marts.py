@@ -29,6 +29,9 @@ from paddock.plans import prepare
 from paddock.sources.schemas import processed_columns
 
 RACE_RESULT_COLUMNS = processed_columns("race_results")
+# Results columns each builder reads (keys are always read).
+WIDE_RESULT_COLUMNS = ["constructor_id", "grid", "fastest_lap", "finish_time", "points", "position"]
+SCORE_RESULT_COLUMNS = ["constructor_id", "position", "points"]
 
 
 def widen_results(
@@ -93,7 +96,7 @@ def widen_results(
 def race_results(feeds: dict[str, DataFrame], now: dt.datetime | None = None, as_of: str | None = None) -> DataFrame:
     """Final race_results after building it for every delivery up to ``as_of``."""
     return widen_results(
-        current.current_fact(feeds["results"], "results", as_of),
+        current.current_fact(feeds["results"], "results", as_of, WIDE_RESULT_COLUMNS),
         current.dimensions_by_delivery(feeds["races"], "races", as_of),
         current.dimensions_by_delivery(feeds["circuits"], "circuits", as_of),
         current.dimensions_by_delivery(feeds["drivers"], "drivers", as_of),
@@ -202,7 +205,7 @@ def calculated_race_results(
     feeds: dict[str, DataFrame], now: dt.datetime | None = None, as_of: str | None = None
 ) -> DataFrame:
     """Final calculated_race_results after merging every delivery up to ``as_of``."""
-    loadable, _ = prepare.fact_split("results", current.up_to(feeds["results"], as_of))
+    loadable, _ = prepare.fact_split("results", current.up_to(feeds["results"], as_of), SCORE_RESULT_COLUMNS)
     per_delivery = prepare.results(loadable)
     scored = score_source(
         per_delivery,

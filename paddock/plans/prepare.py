@@ -84,46 +84,49 @@ DIMENSION_PREPARE = {
 }
 
 
-def fact_split(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Loadable rows and quarantined rows (a NULL in a load key) of a fact delivery."""
-    return split_quarantine(_raw(rows, table), LOAD_KEYS[table])
+def fact_split(table: str, rows: DataFrame, columns=None) -> tuple[DataFrame, DataFrame]:
+    """Loadable rows and quarantined rows (a NULL in a load key) of a fact delivery.
+
+    ``columns``, when given, keeps only those feed columns (plus the load
+    keys, ``result_id`` for results, and ``file_date``), so the scan reads
+    no more than a job uses. Rows that share a delivery and a key are
+    copies, so picking one row per key is unaffected by the pruning.
+    """
+    if columns is None:
+        return split_quarantine(_raw(rows, table), LOAD_KEYS[table])
+    feed_cols = ddl_columns(FEED_DDL[table])
+    wanted = set(columns) | set(LOAD_KEYS[table]) | set(FACT_KEYS[table])
+    kept = [c for c in feed_cols if c in wanted]
+    return split_quarantine(rows.select(*kept, "file_date"), LOAD_KEYS[table])
+
+
+RESULT_COLUMNS = (
+    "result_id", "race_id", "driver_id", "constructor_id", "car_number", "grid", "position", "position_text",
+    "position_order", "points", "laps", "finish_time", "milliseconds", "fastest_lap", "fastest_lap_rank",
+    "fastest_lap_time", "fastest_lap_speed",
+)
 
 
 def results(loadable: DataFrame) -> DataFrame:
     """One result per race and driver (lowest ``result_id``), points parsed, status dropped.
 
-    Exact repeats collapse inside the same aggregate.
+    Exact repeats collapse inside the same aggregate. Works on the full feed
+    columns or on a pruned subset of them.
     """
     kept = keep_lowest(loadable, ["file_date", "race_id", "driver_id"], ["result_id"])
-    return kept.select(
-        "result_id",
-        "race_id",
-        "driver_id",
-        "constructor_id",
-        "car_number",
-        "grid",
-        "position",
-        "position_text",
-        "position_order",
-        whole_number("points").alias("points"),
-        "laps",
-        "finish_time",
-        "milliseconds",
-        "fastest_lap",
-        "fastest_lap_rank",
-        "fastest_lap_time",
-        "fastest_lap_speed",
-        "file_date",
-    )
+    present = set(kept.columns)
+    cols = [
+        whole_number("points").alias("points") if c == "points" else F.col(c)
+        for c in RESULT_COLUMNS
+        if c in present
+    ]
+    return kept.select(*cols, "file_date")
 
 
 def _one_per_fact_key(table: str, loadable: DataFrame) -> DataFrame:
     keys = ["file_date", *FACT_KEYS[table]]
-    if table == "qualifying":
-        # One row per qualify_id; race and driver stay attached to it.
-        keys = ["file_date", "qualify_id"]
     kept = one_per_key(loadable, keys)
-    return kept.select(*ddl_columns(FEED_DDL[table]), "file_date")
+    return kept.select(*[c for c in ddl_columns(FEED_DDL[table]) if c in kept.columns], "file_date")
 
 
 def pit_stops(loadable: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def lap_times(loadable: DataFrame) -> DataFrame:
 def qualifying(loadable: DataFrame) -> DataFrame:
     """One row per ``qualify_id``; an empty session text becomes NULL."""
     kept = _one_per_fact_key("qualifying", loadable)
-    return kept.withColumns({q: F.when(F.col(q) != "", F.col(q)) for q in ("q1", "q2", "q3")})
+    return kept.withColumns({q: F.when(F.col(q) != "", F.col(q)) for q in ("q1", "q2", "q3") if q in kept.columns})
 
 
 FACT_PREPARE = {
