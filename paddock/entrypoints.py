@@ -195,9 +195,15 @@ def full_reload(spark: SparkSession, base: str, data_source: str = ingest.DATA_S
 # Analyses over the current tables.
 
 
-def _fact(spark: SparkSession, base: str, table: str, *columns: str) -> DataFrame:
-    """Current rows of a fact feed, reading only its keys and ``columns``."""
-    return current.current_fact(read_feed(spark, base, table), table, columns=list(columns))
+def _fact(spark: SparkSession, base: str, table: str, *columns: str, by_race: bool = False) -> DataFrame:
+    """Current rows of a fact feed, reading only its keys and ``columns``.
+
+    ``by_race`` clusters the rows by race once, for jobs whose windows and
+    aggregates all work within a race (a race holds a bounded number of rows:
+    its laps times its cars).
+    """
+    return current.current_fact(read_feed(spark, base, table), table, columns=list(columns),
+                                cluster_by=["race_id"] if by_race else None)
 
 
 def _races(spark: SparkSession, base: str) -> DataFrame:
@@ -205,7 +211,7 @@ def _races(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fastest_lap_per_race(spark: SparkSession, base: str) -> DataFrame:
-    return racing.fastest_lap_per_race(_fact(spark, base, "lap_times", "milliseconds"))
+    return racing.fastest_lap_per_race(_fact(spark, base, "lap_times", "milliseconds", by_race=True))
 
 
 def circuit_lap_records(spark: SparkSession, base: str) -> DataFrame:
@@ -217,27 +223,31 @@ def laps_led_per_season(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gap_to_leader(spark: SparkSession, base: str) -> DataFrame:
-    return racing.gap_to_leader(_fact(spark, base, "lap_times", "milliseconds"))
+    return racing.gap_to_leader(_fact(spark, base, "lap_times", "milliseconds", by_race=True))
 
 
 def lap_position_changes(spark: SparkSession, base: str) -> DataFrame:
-    return racing.lap_position_changes(_fact(spark, base, "lap_times", "position"))
+    return racing.lap_position_changes(_fact(spark, base, "lap_times", "position", by_race=True))
 
 
 def lap_time_consistency(spark: SparkSession, base: str) -> DataFrame:
-    return racing.lap_time_consistency(_fact(spark, base, "lap_times", "milliseconds"), _fact(spark, base, "pit_stops", "lap"))
+    return racing.lap_time_consistency(
+        _fact(spark, base, "lap_times", "milliseconds", by_race=True), _fact(spark, base, "pit_stops", "lap", by_race=True)
+    )
 
 
 def neutralised_laps(spark: SparkSession, base: str, factor: float = 1.2) -> DataFrame:
-    return racing.neutralised_laps(_fact(spark, base, "lap_times", "milliseconds"), factor)
+    return racing.neutralised_laps(_fact(spark, base, "lap_times", "milliseconds", by_race=True), factor)
 
 
 def pit_stop_summary(spark: SparkSession, base: str) -> DataFrame:
-    return racing.pit_stop_summary(_fact(spark, base, "pit_stops", "milliseconds"))
+    return racing.pit_stop_summary(_fact(spark, base, "pit_stops", "milliseconds", by_race=True))
 
 
 def stint_lengths(spark: SparkSession, base: str) -> DataFrame:
-    return racing.stint_lengths(_fact(spark, base, "lap_times"), _fact(spark, base, "pit_stops", "lap"))
+    return racing.stint_lengths(
+        _fact(spark, base, "lap_times", by_race=True), _fact(spark, base, "pit_stops", "lap", by_race=True)
+    )
 
 
 def pit_stop_outliers(spark: SparkSession, base: str) -> DataFrame:
@@ -279,16 +289,19 @@ def pole_to_win_conversion(spark: SparkSession, base: str) -> DataFrame:
 
 
 def qualifying_gap_to_pole(spark: SparkSession, base: str) -> DataFrame:
-    return racing.qualifying_gap_to_pole(_fact(spark, base, "qualifying", "q1", "q2", "q3"))
+    return racing.qualifying_gap_to_pole(_fact(spark, base, "qualifying", "q1", "q2", "q3", by_race=True))
 
 
 def results_lap_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    return racing.results_lap_reconciliation(_fact(spark, base, "results", "laps"), _fact(spark, base, "lap_times"))
+    return racing.results_lap_reconciliation(
+        _fact(spark, base, "results", "laps", by_race=True), _fact(spark, base, "lap_times", by_race=True)
+    )
 
 
 def fastest_lap_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return racing.fastest_lap_reconciliation(
-        _fact(spark, base, "results", "fastest_lap_time"), _fact(spark, base, "lap_times", "milliseconds")
+        _fact(spark, base, "results", "fastest_lap_time", by_race=True),
+        _fact(spark, base, "lap_times", "milliseconds", by_race=True),
     )
 
 

@@ -30,22 +30,45 @@ def up_to(feed: DataFrame, as_of: str | None) -> DataFrame:
     return feed.where(F.col("file_date") <= F.lit(as_of))
 
 
+def delivery_key(col: str = "file_date"):
+    """A ``yyyy-MM-dd`` delivery date as the integer yyyymmdd, ordered like the date.
+
+    Integers keep the per-race maximum a hash aggregate (a string maximum
+    would need a sort-based one).
+    """
+    return F.translate(F.col(col), "-", "").try_cast("int")
+
+
 def latest_delivery_rows(loadable: DataFrame, group_col: str = "race_id") -> DataFrame:
-    """Rows of the latest delivery carrying each group (race)."""
-    latest = loadable.groupBy(group_col).agg(F.max("file_date").alias("file_date"))
-    return loadable.join(latest, [group_col, "file_date"], "left_semi")
+    """Rows of the latest delivery carrying each group (race).
+
+    The per-race maximum is a partial aggregate down to one row per race,
+    joined back on race and date; adaptive execution broadcasts it while it
+    is small, so the large side is not shuffled for it.
+    """
+    keyed = loadable.withColumn("_delivery", delivery_key())
+    latest = keyed.groupBy(group_col).agg(F.max("_delivery").alias("_delivery"))
+    return keyed.join(latest, [group_col, "_delivery"], "left_semi").drop("_delivery")
 
 
-def current_fact(feed: DataFrame, table: str, as_of: str | None = None, columns=None) -> DataFrame:
+def current_fact(
+    feed: DataFrame, table: str, as_of: str | None = None, columns=None, cluster_by: list[str] | None = None
+) -> DataFrame:
     """Processed fact table after every delivery up to ``as_of`` (default: all) was loaded.
 
     Columns are the processed ones without ``data_source`` and
     ``ingestion_time``; ``file_date`` is the delivery that supplied the row.
     ``columns`` limits the feed columns read to those a job uses (keys are
-    always kept).
+    always kept). ``cluster_by`` hash-partitions the rows once by those
+    columns (for example the race) before the per-key cleaning, so the
+    cleaning and a job's later windows and aggregates over the same columns
+    run without further shuffles.
     """
     loadable, _ = prepare.fact_split(table, up_to(feed, as_of), columns)
-    return prepare.FACT_PREPARE[table](latest_delivery_rows(loadable))
+    latest = latest_delivery_rows(loadable)
+    if cluster_by:
+        latest = latest.repartition(*cluster_by)
+    return prepare.FACT_PREPARE[table](latest)
 
 
 def dimension_at(feed: DataFrame, table: str, file_date: str = LATEST_DELIVERY) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.expressions import full_name, race_timestamp, whole_number
-from paddock.operators.rows import dedupe_rows, keep_lowest, one_per_key, split_quarantine
+from paddock.operators.rows import dedupe_rows, keep_lowest, split_quarantine
 from paddock.sources.schemas import FACT_KEYS, LOAD_KEYS, ddl_columns, FEED_DDL
 
 
@@ -124,8 +124,13 @@ def results(loadable: DataFrame) -> DataFrame:
 
 
 def _one_per_fact_key(table: str, loadable: DataFrame) -> DataFrame:
-    keys = ["file_date", *FACT_KEYS[table]]
-    kept = one_per_key(loadable, keys)
+    """One row per delivery and key.
+
+    The feeds promise that rows sharing a delivery and a key are copies, so
+    removing exact repeats leaves one row per key; ``distinct`` is a hash
+    aggregate with a map-side step.
+    """
+    kept = loadable.distinct()
     return kept.select(*[c for c in ddl_columns(FEED_DDL[table]) if c in kept.columns], "file_date")
 
 
