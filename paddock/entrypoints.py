@@ -19,8 +19,8 @@ from paddock.operators import current
 from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, variants
 from paddock.sources import raw_layer, storage
 from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates, read_feed, read_feeds
-from paddock.streaming import loads as streams
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES
+from paddock.streaming import loads as streams
 
 MART_FEEDS = ("results", "races", "circuits", "drivers", "constructors")
 
@@ -113,7 +113,7 @@ def season_champions(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-def warehouse(spark: SparkSession, name: str, path: str | None = None, width: int = 100) -> storage.Warehouse:
+def warehouse(spark: SparkSession, name: str, path: str | None = None, width: int = 25) -> storage.Warehouse:
     return storage.Warehouse(path or storage.shared_root(spark, name), width)
 
 

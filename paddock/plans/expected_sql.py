@@ -2,7 +2,7 @@
 
 Each constant is a standalone query for DuckDB (and mostly Spark SQL) over the
 eight feed tables registered as views under their names. The tests run them
-next to the DataFrame jobs and compare the rows; they restate the contracts
+next to the DataFrame jobs and compare the rows; they restate the rules
 of the jobs independently of the DataFrame code.
 """
 

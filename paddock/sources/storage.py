@@ -62,7 +62,7 @@ class Warehouse:
     """
 
     base: str
-    race_bucket_width: int = 100
+    race_bucket_width: int = 25
 
     @property
     def raw(self) -> str:
