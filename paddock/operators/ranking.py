@@ -44,6 +44,7 @@ def global_rank(df: DataFrame, order_col: str, rank_col: str, buckets: int = DEF
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     w = Window.partitionBy("_bucket").orderBy(F.desc_nulls_last(order_col))
+    # One row per bucket: at most ``buckets + 1`` rows.
     ranked = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
         rank_col, (F.rank().over(w) + F.col("_offset")).cast("int")
     )

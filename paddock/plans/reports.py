@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.joins import broadcast_if_small
 from paddock.operators.ranking import global_rank, top_k_with_ties
 
 DRIVER = "driver_name"
@@ -69,8 +70,8 @@ def top_seasons(scores: DataFrame, key: str, k: int = 10, more_than: int = 50) -
     all their rows, in any season, are aggregated by season and name.
     """
     grouped = scores.groupBy(key).agg(*_measures()).where(F.col("total_races") > more_than)
-    chosen = top_k_with_ties(grouped, "avg_points", k).select(F.col(key).alias("_chosen"))
-    picked = scores.join(F.broadcast(chosen), scores[key].eqNullSafe(chosen["_chosen"]), "left_semi")
+    chosen = broadcast_if_small(top_k_with_ties(grouped, "avg_points", k).select(F.col(key).alias("_chosen")))
+    picked = scores.join(chosen, scores[key].eqNullSafe(chosen["_chosen"]), "left_semi")
     return (
         picked.groupBy("race_year", key)
         .agg(*_measures())
