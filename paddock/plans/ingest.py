@@ -20,6 +20,7 @@ table and the delivery.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +47,6 @@ def read_processed(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     ddl = PROCESSED_DDL[table]
     if table in FACTS:
         ddl += f", {BUCKET} INT"
-    elif table == "races":
-        pass
     return storage.read_table(spark, wh.processed_path(table), ddl).select(*processed_columns(table))
 
 
@@ -135,13 +134,30 @@ def load_fact(
 
 def ingest_delivery(
     spark: SparkSession, wh: Warehouse, feeds: dict[str, DataFrame], file_date: str,
-    data_source: str = DATA_SOURCE, now: dt.datetime | None = None,
+    data_source: str = DATA_SOURCE, now: dt.datetime | None = None, parallel: int = 4,
 ) -> None:
-    """Load one delivery into all eight processed tables: dimensions first, then facts."""
-    for table in DIMENSIONS:
-        load_dimension(spark, wh, table, feeds[table], file_date, data_source, now)
-    for table in FACTS:
-        load_fact(spark, wh, table, feeds[table], file_date, data_source, now)
+    """Load one delivery into all eight processed tables.
+
+    The eight loads touch separate tables, so they are submitted as
+    concurrent Spark jobs from ``parallel`` driver threads (the scheduler
+    shares the executors between them). Any failure is raised after all
+    submitted loads have finished.
+    """
+    tasks = [(load_dimension, t) for t in DIMENSIONS] + [(load_fact, t) for t in FACTS]
+
+    def run(task):
+        fn, table = task
+        fn(spark, wh, table, feeds[table], file_date, data_source, now)
+
+    if parallel <= 1:
+        for task in tasks:
+            run(task)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(run, task) for task in tasks]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
 
 
 def row_counts(spark: SparkSession, wh: Warehouse, tables, file_date: str | None = None) -> DataFrame:
