@@ -59,16 +59,18 @@ def current_fact(
     Columns are the processed ones without ``data_source`` and
     ``ingestion_time``; ``file_date`` is the delivery that supplied the row.
     ``columns`` limits the feed columns read to those a job uses (keys are
-    always kept). ``cluster_by`` hash-partitions the rows once by those
-    columns (for example the race) before the per-key cleaning, so the
-    cleaning and a job's later windows and aggregates over the same columns
-    run without further shuffles.
+    always kept). ``cluster_by`` hash-partitions the cleaned rows once by
+    those columns (for example the race), so a job's later windows and
+    aggregates over the same columns run without further shuffles. The
+    cleaning itself runs first: its aggregate collapses repeated rows before
+    they are shuffled, so even a row repeated millions of times never lands
+    whole in one task.
     """
     loadable, _ = prepare.fact_split(table, up_to(feed, as_of), columns)
-    latest = latest_delivery_rows(loadable)
+    cleaned = prepare.FACT_PREPARE[table](latest_delivery_rows(loadable))
     if cluster_by:
-        latest = latest.repartition(*cluster_by)
-    return prepare.FACT_PREPARE[table](latest)
+        cleaned = cleaned.repartition(*cluster_by)
+    return cleaned
 
 
 def dimension_at(feed: DataFrame, table: str, file_date: str = LATEST_DELIVERY) -> DataFrame:

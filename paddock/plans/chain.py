@@ -58,8 +58,8 @@ def build_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now:
         return rows
     races = results.select("race_id").distinct().withColumn(BUCKET, race_bucket(wh.race_bucket_width))
     buckets = ingest.touched_buckets(races)
-    if buckets:
-        stored = storage.read_table(spark, path, f"{ddl}, {BUCKET} INT").where(F.col(BUCKET).isin(buckets))
+    if not ingest.no_buckets(buckets):
+        stored = ingest._read_bucketed(spark, path, ddl, buckets)
         kept = stored.join(races.select("race_id"), "race_id", "left_anti")
         storage.overwrite_partitions(kept.unionByName(rows.select(*kept.columns)), path, [BUCKET])
     return rows
@@ -113,10 +113,10 @@ def build_calculated_race_results(
         storage.overwrite_path(first.select(*cols, BUCKET).hint("rebalance", BUCKET), path, [BUCKET])
         return
     buckets = ingest.touched_buckets(source)
-    if not buckets:
+    if ingest.no_buckets(buckets):
         return
     ddl = PROCESSED_DDL["calculated_race_results"]
-    stored = storage.read_table(spark, path, f"{ddl}, {BUCKET} INT").where(F.col(BUCKET).isin(buckets))
+    stored = ingest._read_bucketed(spark, path, ddl, buckets)
     src = source.withColumns({"created_date": F.lit(None).cast("timestamp"), "updated_date": F.lit(None).cast("timestamp")})
     merged = merge_columns(
         stored,

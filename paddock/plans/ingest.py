@@ -50,14 +50,36 @@ def read_processed(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     return storage.read_table(spark, wh.processed_path(table), ddl).select(*processed_columns(table))
 
 
-def _read_bucketed(spark: SparkSession, path: str, ddl: str, buckets: list[int]) -> DataFrame:
+# Up to this many touched buckets are listed in the scan filter (static
+# partition pruning); beyond it the stored table is semi-joined with the
+# touched buckets and dynamic partition pruning skips the others.
+LISTED_BUCKETS = 10_000
+
+
+def _read_bucketed(spark: SparkSession, path: str, ddl: str, buckets) -> DataFrame:
+    """Stored rows of the touched buckets, given as a list or as a one-column DataFrame."""
     df = storage.read_table(spark, path, f"{ddl}, {BUCKET} INT")
+    if isinstance(buckets, DataFrame):
+        return df.join(buckets, BUCKET, "left_semi")
     return df.where(F.col(BUCKET).isin(buckets))
 
 
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Distinct buckets of a delivery: at most one value per stored folder."""
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+def touched_buckets(df: DataFrame):
+    """Buckets a delivery touches: a short sorted list, or a DataFrame when there are many.
+
+    Either way it has at most one value per stored folder; an empty result
+    means the delivery touches nothing.
+    """
+    distinct = df.select(BUCKET).distinct()
+    listed = distinct.limit(LISTED_BUCKETS + 1).collect()
+    if len(listed) <= LISTED_BUCKETS:
+        return sorted(r[0] for r in listed)
+    return distinct
+
+
+def no_buckets(buckets) -> bool:
+    """True when ``touched_buckets`` found nothing to rewrite."""
+    return isinstance(buckets, list) and not buckets
 
 
 def load_dimension(
@@ -101,7 +123,7 @@ def store_replacing_races(
         storage.overwrite_path(out.hint("rebalance", BUCKET), path, [BUCKET])
         return
     buckets = touched_buckets(out)
-    if not buckets:
+    if no_buckets(buckets):
         return
     stored = _read_bucketed(spark, path, ddl, buckets)
     if mode == "replace":

@@ -224,3 +224,17 @@ def test_publish_refuses_to_overwrite_an_existing_table(spark, small, workdir):
         variants.publish_presentation_tables(spark, wh, "t_presentation")
     assert spark.table("t_presentation.race_results").count() == counts["race_results"]
     assert storage.table_exists(spark, wh.presentation_path("race_results"))
+
+
+def test_many_touched_buckets_are_pruned_by_a_semi_join(spark, workdir, monkeypatch):
+    monkeypatch.setattr(ingest, "LISTED_BUCKETS", 1)
+    rows = [dict(race_id=r, driver_id=1, lap=1, file_date=D1) for r in (1, 11, 21, 31)]
+    rows += [dict(race_id=r, driver_id=1, lap=1, milliseconds=5, file_date=D2) for r in (1, 11)]
+    laps = feed(spark, "lap_times", rows)
+    wh = Warehouse(workdir, race_bucket_width=10)
+    variants.load_laps_in_buckets(spark, wh, laps, dates=[D1])
+    before = files_by_partition(wh.processed_path("lap_times"))
+    out = variants.load_laps_in_buckets(spark, wh, laps, dates=[D2])
+    after = files_by_partition(wh.processed_path("lap_times"))
+    assert before["race_bucket=2"] == after["race_bucket=2"] and before["race_bucket=3"] == after["race_bucket=3"]
+    assert sorted((r.race_id, r.milliseconds) for r in out.collect()) == [(1, 5), (11, 5), (21, 90000), (31, 90000)]
