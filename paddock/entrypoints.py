@@ -211,7 +211,7 @@ def _races(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fastest_lap_per_race(spark: SparkSession, base: str) -> DataFrame:
-    return racing.fastest_lap_per_race(_fact(spark, base, "lap_times", "milliseconds", by_race=True))
+    return racing.fastest_lap_per_race(_fact(spark, base, "lap_times", "milliseconds"))
 
 
 def circuit_lap_records(spark: SparkSession, base: str) -> DataFrame:
@@ -227,12 +227,12 @@ def gap_to_leader(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lap_position_changes(spark: SparkSession, base: str) -> DataFrame:
-    return racing.lap_position_changes(_fact(spark, base, "lap_times", "position", by_race=True))
+    return racing.lap_position_changes(_fact(spark, base, "lap_times", "position"))
 
 
 def lap_time_consistency(spark: SparkSession, base: str) -> DataFrame:
     return racing.lap_time_consistency(
-        _fact(spark, base, "lap_times", "milliseconds", by_race=True), _fact(spark, base, "pit_stops", "lap", by_race=True)
+        _fact(spark, base, "lap_times", "milliseconds"), _fact(spark, base, "pit_stops", "lap")
     )
 
 
@@ -241,12 +241,12 @@ def neutralised_laps(spark: SparkSession, base: str, factor: float = 1.2) -> Dat
 
 
 def pit_stop_summary(spark: SparkSession, base: str) -> DataFrame:
-    return racing.pit_stop_summary(_fact(spark, base, "pit_stops", "milliseconds", by_race=True))
+    return racing.pit_stop_summary(_fact(spark, base, "pit_stops", "milliseconds"))
 
 
 def stint_lengths(spark: SparkSession, base: str) -> DataFrame:
     return racing.stint_lengths(
-        _fact(spark, base, "lap_times", by_race=True), _fact(spark, base, "pit_stops", "lap", by_race=True)
+        _fact(spark, base, "lap_times"), _fact(spark, base, "pit_stops", "lap")
     )
 
 
@@ -289,19 +289,19 @@ def pole_to_win_conversion(spark: SparkSession, base: str) -> DataFrame:
 
 
 def qualifying_gap_to_pole(spark: SparkSession, base: str) -> DataFrame:
-    return racing.qualifying_gap_to_pole(_fact(spark, base, "qualifying", "q1", "q2", "q3", by_race=True))
+    return racing.qualifying_gap_to_pole(_fact(spark, base, "qualifying", "q1", "q2", "q3"))
 
 
 def results_lap_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return racing.results_lap_reconciliation(
-        _fact(spark, base, "results", "laps", by_race=True), _fact(spark, base, "lap_times", by_race=True)
+        _fact(spark, base, "results", "laps"), _fact(spark, base, "lap_times")
     )
 
 
 def fastest_lap_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return racing.fastest_lap_reconciliation(
-        _fact(spark, base, "results", "fastest_lap_time", by_race=True),
-        _fact(spark, base, "lap_times", "milliseconds", by_race=True),
+        _fact(spark, base, "results", "fastest_lap_time"),
+        _fact(spark, base, "lap_times", "milliseconds"),
     )
 
 

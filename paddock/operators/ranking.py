@@ -24,8 +24,27 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared checkpoint folder and read it from there.
+
+    Used for small intermediate tables that several actions read, so their
+    inputs are not recomputed for each action. Without a checkpoint folder
+    the frame is returned as it is.
+    """
+    from paddock.sources import storage
+
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        root = storage.checkpoint_root(spark)
+        if not root:
+            return df
+        storage.ensure_checkpoint_dir(spark, root)
+    return df.checkpoint(eager=True)
+
+
 def global_rank(df: DataFrame, order_col: str, rank_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``rank()`` by ``order_col`` descending (NULLs last) over the whole frame, computed in parallel."""
+    df = materialize(df)
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(order_col, probs, 10000).alias("q")).first()
     bounds = sorted(set(row["q"] or []))

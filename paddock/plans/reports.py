@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.joins import broadcast_if_small
-from paddock.operators.ranking import global_rank, top_k_with_ties
+from paddock.operators.ranking import global_rank, materialize, top_k_with_ties
 
 DRIVER = "driver_name"
 TEAM = "team_name"
@@ -69,7 +69,7 @@ def top_seasons(scores: DataFrame, key: str, k: int = 10, more_than: int = 50) -
     The chosen names are found without ranking (a distributed top-k), then
     all their rows, in any season, are aggregated by season and name.
     """
-    grouped = scores.groupBy(key).agg(*_measures()).where(F.col("total_races") > more_than)
+    grouped = materialize(scores.groupBy(key).agg(*_measures()).where(F.col("total_races") > more_than))
     chosen = broadcast_if_small(top_k_with_ties(grouped, "avg_points", k).select(F.col(key).alias("_chosen")))
     picked = scores.join(chosen, scores[key].eqNullSafe(chosen["_chosen"]), "left_semi")
     return (
