@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paddock.operators import current
 from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, variants
 from paddock.sources import raw_layer, storage
-from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates, read_feed, read_feeds
+from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates, read_csv_feed, read_feed, read_feeds
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES
 from paddock.streaming import loads as streams
 
@@ -29,6 +29,16 @@ def feeds(spark: SparkSession, base: str, tables=TABLES) -> dict[str, DataFrame]
     return read_feeds(spark, base, tables)
 
 
+def csv_feeds(spark: SparkSession, raw_root: str, tables=TABLES) -> dict[str, DataFrame]:
+    """Feeds read from dated CSV deliveries (``<raw_root>/<file_date>/<table>.csv``).
+
+    They have the same columns as the Parquet feed tables, so every job and
+    load of this module runs on them, for example
+    ``chain.refresh_delivery(spark, wh, csv_feeds(spark, raw_root), "2025-12-14")``.
+    """
+    return {t: read_csv_feed(spark, raw_root, t) for t in tables}
+
+
 # Presentation tables, computed from the feeds (the state the stored chain reaches).
 
 

@@ -56,3 +56,41 @@ def all_delivery_dates(feeds: dict[str, DataFrame], up_to: str | None = None) ->
     if up_to is not None:
         union = union.where(F.col("file_date") <= F.lit(up_to))
     return sorted(r[0] for r in union.where(F.col("file_date").isNotNull()).distinct().collect())
+
+
+# Dated CSV deliveries: <root>/<file_date>/<table>.csv, bound by position to the declared schema.
+
+# Feeds whose files start with a header line; the others are read with every line as data, so a
+# header line there arrives as a row with NULL ids and is quarantined by the loads.
+CSV_WITH_HEADER = {"circuits": True, "races": True, "constructors": True, "drivers": True, "results": True,
+                   "pit_stops": False, "lap_times": False, "qualifying": False}
+# The last yyyy-MM-dd folder of a file's path names its delivery.
+DATE_FOLDER = r".*/(\d{4}-\d{2}-\d{2})/"
+# Quoting as RFC 4180 (a quote inside a quoted field is doubled); text such as \N stays as it is.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def csv_delivery_path(root: str, file_date: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{file_date}/{table}.csv"
+
+
+def read_csv_delivery(spark: SparkSession, root: str, file_date: str, table: str,
+                      header: bool | None = None) -> DataFrame:
+    """One dated CSV delivery of a feed, typed by its declared schema, with ``file_date`` added."""
+    header = CSV_WITH_HEADER[table] if header is None else header
+    reader = spark.read.schema(feed_schema(table)).options(**CSV_OPTIONS).option("header", header)
+    df = reader.csv(csv_delivery_path(root, file_date, table))
+    return df.withColumn("file_date", F.lit(file_date))
+
+
+def read_csv_feed(spark: SparkSession, root: str, table: str, header: bool | None = None) -> DataFrame:
+    """Every dated CSV delivery of a feed below ``root`` as one feed table.
+
+    ``file_date`` comes from each file's date folder (the file metadata
+    column), so a new delivery folder is picked up without listing folders
+    on the driver.
+    """
+    header = CSV_WITH_HEADER[table] if header is None else header
+    reader = spark.read.schema(feed_schema(table)).options(**CSV_OPTIONS).option("header", header)
+    df = reader.csv(f"{root.rstrip('/')}/*/{table}.csv")
+    return df.withColumn("file_date", F.regexp_extract(F.col("_metadata.file_path"), DATE_FOLDER, 1))

@@ -44,8 +44,15 @@ LAYOUTS = {
     "qualifying": ("json", {"multiLine": "true"}),
 }
 
-# Text options that keep values such as the literal \N intact through CSV.
-CSV_TEXT = {"escape": '"', "nullValue": "", "emptyValue": '""'}
+# Text options that keep values exactly through CSV: the literal \N, quotes, and leading or
+# trailing spaces (Spark's CSV writer trims them unless told not to).
+CSV_TEXT = {
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 DRIVERS_NESTED_DDL = (
     "driver_id BIGINT, driver_ref STRING, number INT, code STRING, "

@@ -47,3 +47,40 @@ def test_untyped_scan_reads_positional_text_columns(spark, small, workdir):
     assert df.count() == fs["pit_stops"].where(f"file_date = '{LATEST}'").count()
     profile = {r.column_name: r for r in raw_layer.profile_untyped("pit_stops", df).collect()}
     assert profile["_c4"].numeric_values == 0  # time of day is text
+
+
+def test_dated_csv_deliveries_read_back_as_the_feed(spark, odd, workdir):
+    from paddock.sources.feeds import CSV_WITH_HEADER, csv_delivery_path, read_csv_delivery, read_csv_feed
+
+    fs = E.feeds(spark, odd)
+    dates = sorted(r[0] for r in fs["results"].select("file_date").distinct().collect())
+    for table, feed_df in fs.items():
+        for d in dates[:2]:
+            rows = feed_df.where(f"file_date = '{d}'").select(*ddl_columns(FEED_DDL[table]))
+            rows.coalesce(1).write.options(**raw_layer.CSV_TEXT).option("header", CSV_WITH_HEADER[table]).csv(
+                csv_delivery_path(workdir, d, table))
+        expected = feed_df.where(feed_df.file_date.isin(dates[:2]))
+        got = read_csv_feed(spark, workdir, table).select(*expected.columns)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0, table
+    one = read_csv_delivery(spark, workdir, dates[0], "lap_times")
+    assert one.count() == fs["lap_times"].where(f"file_date = '{dates[0]}'").count()
+
+
+def test_the_chain_runs_on_dated_csv_deliveries(spark, small, workdir):
+    from paddock.plans import chain, ingest
+    from paddock.sources.feeds import CSV_WITH_HEADER, csv_delivery_path
+
+    fs = E.feeds(spark, small)
+    first = sorted(r[0] for r in fs["results"].select("file_date").distinct().collect())[0]
+    for table, feed_df in fs.items():
+        rows = feed_df.where(f"file_date = '{first}'").select(*ddl_columns(FEED_DDL[table]))
+        rows.coalesce(1).write.options(**raw_layer.CSV_TEXT).option("header", CSV_WITH_HEADER[table]).csv(
+            csv_delivery_path(f"{workdir}/raw", first, table))
+    wh = Warehouse(f"{workdir}/wh")
+    chain.refresh_delivery(spark, wh, E.csv_feeds(spark, f"{workdir}/raw"), first)
+    parquet_wh = Warehouse(f"{workdir}/parquet")
+    chain.refresh_delivery(spark, parquet_wh, fs, first)
+    for table in ("results", "lap_times", "drivers"):
+        a = ingest.read_processed(spark, wh, table).drop("ingestion_time")
+        b = ingest.read_processed(spark, parquet_wh, table).drop("ingestion_time")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
