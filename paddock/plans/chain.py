@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.expressions import audit_time, delivery_time
-from paddock.operators.merge import merge_columns, replace_groups
+from paddock.operators.merge import merge_columns
 from paddock.plans import ingest, marts
 from paddock.plans.ingest import BUCKET, DATA_SOURCE, DeliveryLog, race_bucket
 from paddock.sources import storage

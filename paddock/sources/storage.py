@@ -12,15 +12,11 @@ overwrite on the table path.
 
 from __future__ import annotations
 
-import contextlib
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-PARTITION_OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
-
-
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
@@ -120,23 +116,6 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
     return sorted(values)
 
 
-@contextlib.contextmanager
-def session_conf(spark: SparkSession, **settings):
-    """Set session settings for a block and restore the previous values after it."""
-    keys = {k.replace("__", "."): v for k, v in settings.items()}
-    previous = {k: spark.conf.get(k, None) for k in keys}
-    try:
-        for k, v in keys.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def overwrite_path(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Full refresh of a table folder."""
     writer = df.write.mode("overwrite").format("parquet")
