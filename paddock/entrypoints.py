@@ -350,8 +350,11 @@ def dimension_changes(spark: SparkSession, base: str) -> DataFrame:
     return audits.dimension_changes_report(feeds(spark, base, ("circuits", "constructors", "drivers", "races")))
 
 
-def driver_history_scd2(spark: SparkSession, base: str) -> DataFrame:
-    return audits.driver_history(read_feed(spark, base, "drivers"))
+def driver_history_scd2(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Driver history kept as a stored table, updated delivery by delivery in date order."""
+    wh = warehouse(spark, "driver_history", path)
+    feed = read_feed(spark, base, "drivers")
+    return variants.stored_driver_history(spark, wh, feed)
 
 
 def resent_races(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Alternative ways to store the results and lap-times loads.
+"""Alternative stored tables and load layouts.
 
 * ``load_laps_in_buckets``     - lap times stored by ``floor(race_id / w)``;
   a delivery rewrites only the buckets holding its races.
@@ -6,6 +6,10 @@
   partition per race: a delivery drops its races' partitions, then appends.
 * ``append_results_history``   - every delivered results row kept, with
   lineage, in an append-only table partitioned by delivery.
+* ``publish_presentation_tables`` - catalog tables over the stored
+  presentation folders.
+* ``stored_driver_history``    - versioned driver attributes (type 2
+  history), updated once per delivery.
 
 Each takes a warehouse and the feed, and loads the deliveries in date order.
 """
@@ -119,3 +123,30 @@ def publish_presentation_tables(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stored_driver_history(
+    spark: SparkSession, wh: Warehouse, feed: DataFrame, dates: list[str] | None = None
+) -> DataFrame:
+    """Keep the versioned driver history as a stored table, updated once per delivery.
+
+    Each update reads the stored history, computes its new content and
+    writes it to a new version folder; the table is the latest version, so a
+    failed update leaves the previous version whole.
+    """
+    from paddock.plans import audits
+
+    root = f"{wh.processed}/driver_history"
+    versions = [int(v) for v in storage.list_partition_values(spark, root, "version")]
+    current = max(versions) if versions else None
+    history = None if current is None else storage.read_table(
+        spark, f"{root}/version={current}", audits.HISTORY_DDL)
+    for d in dates if dates is not None else delivery_dates(feed):
+        history = audits.update_driver_history(history, feed, d)
+        current = 0 if current is None else current + 1
+        path = f"{root}/version={current}"
+        history.coalesce(max(1, spark.sparkContext.defaultParallelism)).write.mode("overwrite").parquet(path)
+        history = storage.read_table(spark, path, audits.HISTORY_DDL)
+    if history is None:
+        return spark.createDataFrame([], audits.HISTORY_DDL)
+    return history
