@@ -19,7 +19,7 @@ from paddock.operators import current
 from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, variants
 from paddock.sources import raw_layer, storage
 from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates, read_csv_feed, read_feed, read_feeds
-from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES
+from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES, processed_columns
 from paddock.streaming import loads as streams
 
 MART_FEEDS = ("results", "races", "circuits", "drivers", "constructors")
@@ -542,3 +542,32 @@ def driver_elo_ratings(spark: SparkSession, base: str, races_per_chunk: int = 50
     dates = current.race_dates(read_feed(spark, base, "races"))
     return models.driver_elo_ratings(spark, _fact(spark, base, "results", "position"), dates, wh.state,
                                      races_per_chunk=races_per_chunk)
+
+
+# Presentation tables built and stored by the delivery chain.
+
+
+def _stored_presentation(spark: SparkSession, base: str, table: str, path: str | None) -> DataFrame:
+    wh = warehouse(spark, f"build_{table}", path)
+    chain.replay(spark, wh, feeds(spark, base), with_presentation=True)
+    return chain._presentation(spark, wh, table).select(*processed_columns(table))
+
+
+def build_race_results(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """race_results after the chain ran for every delivery: each delivery replaced its races."""
+    return _stored_presentation(spark, base, "race_results", path)
+
+
+def build_driver_standings(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Stored driver standings after every delivery recomputed the seasons it touched."""
+    return _stored_presentation(spark, base, "driver_standings", path)
+
+
+def build_constructor_standings(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Stored constructor standings after every delivery recomputed the seasons it touched."""
+    return _stored_presentation(spark, base, "constructor_standings", path)
+
+
+def build_calculated_race_results(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Stored scores after every delivery merged its top-ten finishes."""
+    return _stored_presentation(spark, base, "calculated_race_results", path)
