@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import bit_neighbours, exact_copies, mixture
+from paddock.llm import bit_neighbours, exact_copies, language, mixture, segmentation
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -24,3 +24,13 @@ def near_document_copies(spark: SparkSession, base: str) -> DataFrame:
 def document_mixture(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix weighing sources 3, 1, 2 in turn takes from each document."""
     return mixture.words_taken(_table(spark, base, "documents"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The predicted language of every document, learned from four fifths of them."""
+    return language.cross_checked(_table(spark, base, "documents"))
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Every document as pieces of a public vocabulary, with its next best segmentations."""
+    return segmentation.encode(_table(spark, base, "documents"))
