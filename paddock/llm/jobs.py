@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import bit_neighbours, exact_copies, language, mixture, segmentation
+from paddock.llm import (
+    bit_neighbours,
+    exact_copies,
+    language,
+    licences,
+    mixture,
+    page_text,
+    segmentation,
+    token_lengths,
+    vector_forest,
+)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -34,3 +44,23 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Every document as pieces of a public vocabulary, with its next best segmentations."""
     return segmentation.encode(_table(spark, base, "documents"))
+
+
+def page_articles(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.page_texts(_table(spark, base, "pages"))
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The number of tokens of every document."""
+    return token_lengths.token_lengths(_table(spark, base, "documents"))
+
+
+def near_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings, linked where their cosine is 0.9 or more."""
+    return vector_forest.linked_vectors(_table(spark, base, "embeddings"))
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """All licence notices in the documents."""
+    return licences.find_licences(_table(spark, base, "documents"))
