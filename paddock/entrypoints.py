@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paddock.operators import current
 from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, variants
 from paddock.sources import raw_layer, storage
-from paddock.sources.feeds import LATEST_DELIVERY, delivery_dates, read_csv_feed, read_feed, read_feeds
+from paddock.sources.feeds import delivery_dates, latest_delivery, read_csv_feed, read_feed, read_feeds
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES, processed_columns
 from paddock.streaming import loads as streams
 
@@ -128,10 +128,11 @@ def warehouse(spark: SparkSession, name: str, path: str | None = None, width: in
 
 
 def _ingest_dimension(table: str):
-    def run(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY, data_source: str = ingest.DATA_SOURCE,
+    def run(spark: SparkSession, base: str, file_date: str | None = None, data_source: str = ingest.DATA_SOURCE,
             now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
         wh = warehouse(spark, f"ingest_{table}", path)
-        ingest.load_dimension(spark, wh, table, feeds(spark, base, (table,))[table], file_date, data_source, now)
+        feed = feeds(spark, base, (table,))[table]
+        ingest.load_dimension(spark, wh, table, feed, file_date or latest_delivery(feed), data_source, now)
         return ingest.read_processed(spark, wh, table)
 
     run.__name__ = f"ingest_{table}"
@@ -146,7 +147,7 @@ ingest_drivers = _ingest_dimension("drivers")
 
 
 def _ingest_fact(table: str, mode: str = "replace"):
-    def run(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY, data_source: str = ingest.DATA_SOURCE,
+    def run(spark: SparkSession, base: str, file_date: str | None = None, data_source: str = ingest.DATA_SOURCE,
             now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
         wh = warehouse(spark, f"ingest_{table}", path)
         feed = feeds(spark, base, (table,))[table]
@@ -166,12 +167,13 @@ ingest_qualifying = _ingest_fact("qualifying")
 upsert_results_by_key = _ingest_fact("results", "upsert")
 
 
-def ingest_delivery(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY,
+def ingest_delivery(spark: SparkSession, base: str, file_date: str | None = None,
                     data_source: str = ingest.DATA_SOURCE, now: dt.datetime | None = None,
                     path: str | None = None) -> DataFrame:
     """Load delivery ``file_date`` into the eight processed tables after all earlier ones."""
     wh = warehouse(spark, "ingest_delivery", path)
     fs = feeds(spark, base)
+    file_date = file_date or latest_delivery(*fs.values())
     chain.replay(spark, wh, fs, file_date, data_source, now)
     return ingest.row_counts(spark, wh, DIMENSIONS + FACTS, file_date)
 
@@ -186,7 +188,7 @@ def replay_deliveries(spark: SparkSession, base: str, data_source: str = ingest.
     return ingest.row_counts(spark, wh, DIMENSIONS + FACTS, last)
 
 
-def refresh_after_delivery(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY,
+def refresh_after_delivery(spark: SparkSession, base: str, file_date: str | None = None,
                            data_source: str = ingest.DATA_SOURCE, now: dt.datetime | None = None,
                            path: str | None = None) -> DataFrame:
     """Run the chain (ingest and the four builds) for every delivery up to ``file_date``."""
@@ -361,9 +363,10 @@ def resent_races(spark: SparkSession, base: str) -> DataFrame:
     return audits.resent_races(read_feed(spark, base, "results"))
 
 
-def touched_seasons(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY) -> DataFrame:
+def touched_seasons(spark: SparkSession, base: str, file_date: str | None = None) -> DataFrame:
     """Seasons of the race_results rows built for one delivery."""
     fs = feeds(spark, base, MART_FEEDS)
+    file_date = file_date or latest_delivery(fs["results"])
     one = {t: df.where(df.file_date == file_date) for t, df in fs.items()}
     loadable, _ = prepare.fact_split("results", one["results"])
     rr = marts.widen_results(
@@ -436,11 +439,12 @@ def publish_presentation_tables(spark: SparkSession, base: str, namespace: str |
     return variants.publish_presentation_tables(spark, wh, namespace or f"presentation_{uuid.uuid4().hex[:8]}")
 
 
-def define_raw_tables(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY,
+def define_raw_tables(spark: SparkSession, base: str, file_date: str | None = None,
                       namespace: str | None = None, path: str | None = None) -> DataFrame:
     """Write delivery ``file_date`` in the raw layouts, declare the raw tables and count them back."""
     wh = warehouse(spark, "raw_tables", path)
-    raw_layer.write_raw_layouts(feeds(spark, base), wh.raw, file_date)
+    fs = feeds(spark, base)
+    raw_layer.write_raw_layouts(fs, wh.raw, file_date or latest_delivery(*fs.values()))
     ns = namespace or f"raw_{uuid.uuid4().hex[:8]}"
     raw_layer.define_raw_tables(spark, ns, wh.raw)
     parts = [
@@ -454,11 +458,12 @@ def define_raw_tables(spark: SparkSession, base: str, file_date: str = LATEST_DE
     return out
 
 
-def raw_drivers_nested_names(spark: SparkSession, base: str, file_date: str = LATEST_DELIVERY,
+def raw_drivers_nested_names(spark: SparkSession, base: str, file_date: str | None = None,
                              path: str | None = None) -> DataFrame:
     """Drivers read from the JSON raw table whose name is a struct, with the full name derived."""
     wh = warehouse(spark, "raw_drivers", path)
-    raw_layer.write_raw_layouts(feeds(spark, base, ("drivers",)), wh.raw, file_date)
+    fs = feeds(spark, base, ("drivers",))
+    raw_layer.write_raw_layouts(fs, wh.raw, file_date or latest_delivery(fs["drivers"]))
     ns = f"raw_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
     spark.catalog.createTable(f"{ns}.drivers", path=raw_layer.raw_path(wh.raw, "drivers"), source="json",

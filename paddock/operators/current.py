@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.plans import prepare
-from paddock.sources.feeds import LATEST_DELIVERY
+from paddock.sources.feeds import latest_delivery
 
 
 def up_to(feed: DataFrame, as_of: str | None) -> DataFrame:
@@ -73,9 +73,9 @@ def current_fact(
     return cleaned
 
 
-def dimension_at(feed: DataFrame, table: str, file_date: str = LATEST_DELIVERY) -> DataFrame:
-    """Processed dimension rows of one delivery (repeats removed), ``file_date`` kept."""
-    rows = feed.where(F.col("file_date") == F.lit(file_date))
+def dimension_at(feed: DataFrame, table: str, file_date: str | None = None) -> DataFrame:
+    """Processed dimension rows of one delivery, by default the latest (repeats removed), ``file_date`` kept."""
+    rows = feed.where(F.col("file_date") == F.lit(file_date or latest_delivery(feed)))
     return prepare.DIMENSION_PREPARE[table](rows)
 
 
@@ -84,12 +84,12 @@ def dimensions_by_delivery(feed: DataFrame, table: str, as_of: str | None = None
     return prepare.DIMENSION_PREPARE[table](up_to(feed, as_of))
 
 
-def current_races(races_feed: DataFrame, file_date: str = LATEST_DELIVERY) -> DataFrame:
+def current_races(races_feed: DataFrame, file_date: str | None = None) -> DataFrame:
     """Races of one delivery, repeats once: race_id, race_year, round, circuit_id, name, race_timestamp."""
     return dimension_at(races_feed, "races", file_date).drop("file_date")
 
 
-def race_dates(races_feed: DataFrame, file_date: str = LATEST_DELIVERY) -> DataFrame:
+def race_dates(races_feed: DataFrame, file_date: str | None = None) -> DataFrame:
     """race_id and race_date text of one delivery's races (repeats once)."""
-    rows = races_feed.where(F.col("file_date") == F.lit(file_date))
+    rows = races_feed.where(F.col("file_date") == F.lit(file_date or latest_delivery(races_feed)))
     return rows.select("race_id", "race_date").where(F.col("race_id").isNotNull()).distinct()

@@ -61,7 +61,11 @@ def build_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now:
     if not ingest.no_buckets(buckets):
         stored = ingest._read_bucketed(spark, path, ddl, buckets)
         kept = stored.join(races.select("race_id"), "race_id", "left_anti")
-        storage.overwrite_partitions(kept.unionByName(rows.select(*kept.columns)), path, [BUCKET])
+        new = kept.unionByName(rows.select(*kept.columns))
+        # At most one value for each stored folder; a bucket without rows left is not overwritten.
+        emptied = stored.select(BUCKET).distinct().join(new.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
+        storage.overwrite_partitions(new, path, [BUCKET])
+        storage.clear_partitions(spark, path, BUCKET, [r[0] for r in emptied], ddl)
     return rows
 
 

@@ -165,10 +165,10 @@ def points_finish_classifier(
 
 
 def driver_dominance_pagerank(
-    spark: SparkSession, results: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300,
+    spark: SparkSession, results: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
-    """Weighted PageRank over "finished behind" edges, iterated to a fixed point.
+    """Weighted PageRank over "finished behind" edges, iterated until scores change by less than ``tol`` of their mean.
 
     An edge a -> b gains 1 for each race where a's position is greater than
     b's. Node u's out-weight W(u) is the number of (race, driver ahead)
@@ -213,10 +213,12 @@ def driver_dominance_pagerank(
                 F.max(F.abs(F.col("score") - F.col("_old")))
             ).first()[0]
             scores = new
-            if delta is not None and delta < tol:
+            if delta is not None and delta * n < tol:
                 break
         else:
             scores = new
+    else:
+        raise RuntimeError(f"scores still change by {delta} after {max_iter} rounds")
     return scores.select("driver_id", "score")
 
 

@@ -145,7 +145,7 @@ def stored_driver_history(
         history = audits.update_driver_history(history, feed, d)
         current = 0 if current is None else current + 1
         path = f"{root}/version={current}"
-        history.coalesce(max(1, spark.sparkContext.defaultParallelism)).write.mode("overwrite").parquet(path)
+        history.write.mode("overwrite").parquet(path)
         history = storage.read_table(spark, path, audits.HISTORY_DDL)
     if history is None:
         return spark.createDataFrame([], audits.HISTORY_DDL)

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from paddock.sources.schemas import feed_schema
 
-# Delivery read as the current dimension state by default: the latest one.
-LATEST_DELIVERY = "2025-12-14"
-
 
 def feed_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parquet"
@@ -35,6 +32,11 @@ def delivery_rows(feed: DataFrame, file_date: str) -> DataFrame:
     return feed.where(F.col("file_date") == F.lit(file_date))
 
 
+def latest_delivery(*feeds: DataFrame) -> str | None:
+    """The newest delivery date present in any of the feeds, None when they are empty."""
+    return max((d for (d,) in (f.agg(F.max("file_date")).first() for f in feeds) if d is not None), default=None)
+
+
 def delivery_dates(feed: DataFrame, up_to: str | None = None) -> list[str]:
     """Delivery dates present in a feed, oldest first.
 

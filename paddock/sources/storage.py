@@ -96,8 +96,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet table."""
-    return path_exists(spark, path) and path_exists(spark, f"{path}/_SUCCESS")
+    """True when ``path`` holds committed files; those of a write under way lie in a hidden folder."""
+    if not path_exists(spark, path):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(hpath)) or path_exists(spark, f"{path}/_SUCCESS")
 
 
 def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
@@ -117,8 +121,8 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
 
 
 def overwrite_path(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh of a table folder."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Full refresh of a table folder, partitions that have no new rows included."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -142,6 +146,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def clear_partitions(spark: SparkSession, path: str, column: str, values: list, ddl: str) -> None:
+    """Leave no rows in the partitions of these values, which an overwrite without rows for them would keep."""
+    for value in values:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        spark.createDataFrame([], ddl).coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={name}")
+
+
 def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Add rows to a partitioned table folder."""
     (
