@@ -241,8 +241,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), blo
     plan = mix.spans().groupBy("doc_id", "size", "pass_no").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     schema = docs.schema
-    joined = docs.join(plan.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id")).select(
-        *[docs[c] for c in docs.columns], F.col("size").alias("_size"), F.col("spans").alias("_spans"))
+    joined = docs.join(plan, docs["doc_id"] == plan["doc_id"]).select(
+        *[docs[c] for c in docs.columns], plan["size"], plan["spans"])
     text_at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
