@@ -240,10 +240,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), blo
     mix = plan_mix(docs, weights, block, seed)
     plan = mix.spans().groupBy("doc_id", "size", "pass_no").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    schema = docs.schema
-    joined = docs.join(plan, docs["doc_id"] == plan["doc_id"]).select(
-        *[docs[c] for c in docs.columns], plan["size"], plan["spans"])
-    text_at = docs.columns.index("text")
+    id_at, text_at = docs.columns.index("doc_id"), docs.columns.index("text")
+    # Numbered, as a document's columns may have any names.
+    numbered = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
+    joined = numbered.join(plan, F.col(f"column_{id_at}") == F.col("doc_id")).select(*numbered.columns, "size", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,9 +252,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), blo
                 cut.append(passages(text, size, [(s["start"], s["end"]) for s in spans]))
             columns = list(batch.columns[:-2])
             columns[text_at] = pa.array(cut, columns[text_at].type)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-2])
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    out = joined.mapInArrow(run, schema)
+    names = docs.columns
+    out = joined.mapInArrow(run, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
