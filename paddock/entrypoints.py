@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import current
-from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, variants
+from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, trends, variants
 from paddock.sources import raw_layer, storage
 from paddock.sources.feeds import delivery_dates, latest_delivery, read_csv_feed, read_feed, read_feeds
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES, processed_columns
@@ -324,11 +324,62 @@ def feed_completeness(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Trends and causes.
+
+
+def driver_form_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Rolling average score of each driver over the last five scored finishes."""
+    return trends.driver_form(_scores(spark, base), current.race_dates(read_feed(spark, base, "races")))
+
+
+def constructor_points_share(spark: SparkSession, base: str) -> DataFrame:
+    """Each team's share of the season's points after every round."""
+    return trends.constructor_points_share(
+        _fact(spark, base, "results", "constructor_id", "points"), _races(spark, base)
+    )
+
+
+def qualifying_to_race_delta(spark: SparkSession, base: str) -> DataFrame:
+    """Average places gained from qualifying to the finish per season and driver."""
+    return trends.qualifying_to_race_delta(
+        _fact(spark, base, "results", "position"), _fact(spark, base, "qualifying", "position"), _races(spark, base)
+    )
+
+
+def retirement_causes(spark: SparkSession, base: str) -> DataFrame:
+    """What makes each team's cars retire, by season."""
+    results = current.current_results_as_sent(
+        read_feed(spark, base, "results"), ["constructor_id", "position_text", "status_id"])
+    statuses = read_feed(spark, base, "status")
+    newest = statuses.where(F.col("file_date") == F.lit(latest_delivery(statuses)))
+    return trends.retirement_causes(results, _races(spark, base), newest)
+
+
+def stint_pace_trend(spark: SparkSession, base: str) -> DataFrame:
+    """How each driver's lap times drift within a stint."""
+    return trends.stint_pace_trend(
+        _fact(spark, base, "lap_times", "milliseconds"), _fact(spark, base, "pit_stops", "lap")
+    )
+
+
+def stale_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Scores that the current results no longer support."""
+    return trends.stale_scores(_scores(spark, base), _fact(spark, base, "results", "position"))
+
+
 # Audits.
 
 
-def delivery_quality_report(spark: SparkSession, base: str) -> DataFrame:
-    return audits.delivery_quality_report(feeds(spark, base))
+def delivery_quality_report(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Counts of each delivery's repeats, missing keys and conflicts.
+
+    The stored report also has ``flagged``: whether a delivery has missing keys or conflicts.
+    """
+    report = audits.delivery_quality_report(feeds(spark, base))
+    flagged = (F.col("null_key_rows") > 0) | (F.col("conflicting_keys") > 0)
+    stored = f"{warehouse(spark, 'audits', path).base}/audits/delivery_quality"
+    storage.overwrite_path(report.withColumn("flagged", flagged).coalesce(1), stored)
+    return spark.read.parquet(stored).select(*report.columns)
 
 
 def orphan_references(spark: SparkSession, base: str) -> DataFrame:
@@ -435,10 +486,27 @@ def publish_presentation_tables(spark: SparkSession, base: str, namespace: str |
                                 path: str | None = None) -> DataFrame:
     """Run the chain for every delivery, then register the four presentation tables in a namespace."""
     wh = warehouse(spark, "publish", path)
-    chain.replay(spark, wh, feeds(spark, base), with_presentation=True)
+    chain.replay(spark, wh, feeds(spark, base, MART_FEEDS), with_presentation=True)
     return variants.publish_presentation_tables(spark, wh, namespace or f"presentation_{uuid.uuid4().hex[:8]}")
 
 
+def publish_processed_tables(spark: SparkSession, base: str, data_source: str = ingest.DATA_SOURCE,
+                             now: dt.datetime | None = None, namespace: str | None = None,
+                             path: str | None = None) -> DataFrame:
+    """Load every delivery and keep the eight processed tables readable by name in a namespace."""
+    wh = warehouse(spark, "processed", path)
+    return variants.publish_processed_tables(
+        spark, wh, feeds(spark, base), namespace or f"processed_{uuid.uuid4().hex[:8]}", data_source, now)
+
+
+def publish_dominance_reports(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Store the twelve dominance reports, made from the stored scores; without stored scores, build those first."""
+    wh = warehouse(spark, "reports", path)
+    if not storage.table_exists(spark, wh.presentation_path("calculated_race_results")):
+        chain.replay(spark, wh, feeds(spark, base, MART_FEEDS), with_presentation=True)
+    return reports.publish(spark, chain._presentation(spark, wh, "calculated_race_results"), f"{wh.presentation}/reports")
+
+
 def define_raw_tables(spark: SparkSession, base: str, file_date: str | None = None,
                       namespace: str | None = None, path: str | None = None) -> DataFrame:
     """Write delivery ``file_date`` in the raw layouts, declare the raw tables and count them back."""
@@ -554,7 +622,7 @@ def driver_elo_ratings(spark: SparkSession, base: str, races_per_chunk: int = 50
 
 def _stored_presentation(spark: SparkSession, base: str, table: str, path: str | None) -> DataFrame:
     wh = warehouse(spark, f"build_{table}", path)
-    chain.replay(spark, wh, feeds(spark, base), with_presentation=True)
+    chain.replay(spark, wh, feeds(spark, base, MART_FEEDS), with_presentation=True)
     return chain._presentation(spark, wh, table).select(*processed_columns(table))
 
 

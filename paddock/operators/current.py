@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.rows import keep_lowest
 from paddock.plans import prepare
 from paddock.sources.feeds import latest_delivery
 
@@ -73,6 +74,12 @@ def current_fact(
     return cleaned
 
 
+def current_results_as_sent(feed: DataFrame, columns=None) -> DataFrame:
+    """Current results with the feed's own columns: status ids, and points as text."""
+    loadable, _ = prepare.fact_split("results", feed, columns)
+    return keep_lowest(latest_delivery_rows(loadable), ["file_date", "race_id", "driver_id"], ["result_id"])
+
+
 def dimension_at(feed: DataFrame, table: str, file_date: str | None = None) -> DataFrame:
     """Processed dimension rows of one delivery, by default the latest (repeats removed), ``file_date`` kept."""
     rows = feed.where(F.col("file_date") == F.lit(file_date or latest_delivery(feed)))

@@ -8,6 +8,7 @@ the touched part of the table and written back with partition overwrite
   that whole group; rows a re-sent group leaves out disappear.
 * ``upsert``          - matched keys take all source values, new keys are
   inserted, nothing is deleted.
+* ``keep_newest``     - an upsert that older rows arriving late don't undo.
 * ``merge_columns``   - matched keys take only some columns plus an update
   stamp; new keys are inserted with a creation stamp.
 """
@@ -59,6 +60,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return kept.unionByName(source.select(*target.columns))
 
 
+def keep_newest(target: DataFrame, source: DataFrame, keys: Sequence[str], version: str = "file_date") -> DataFrame:
+    """An upsert that ignores source rows older than the target's row of their key."""
+    stored = target.select(*keys, F.col(version).alias("_stored"))
+    fresh = source.join(stored, list(keys), "left").where(
+        F.col("_stored").isNull() | (F.col(version) >= F.col("_stored"))).drop("_stored")
+    return upsert(target, fresh, keys)
+
+
 def merge_columns(
     target: DataFrame,
     source: DataFrame,
@@ -94,8 +103,3 @@ def merge_columns(
         else:
             out.append(F.when(in_t, F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c))
     return joined.select(*out)
-
-
-def affected_rows(df: DataFrame, batch: DataFrame, col: str) -> DataFrame:
-    """All rows of ``df`` whose ``col`` value occurs in ``batch`` (a left semi join)."""
-    return df.join(batch.select(col).distinct(), col, "left_semi")

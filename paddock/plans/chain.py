@@ -6,9 +6,9 @@ For one delivery D, after ``ingest_delivery``:
    every race D carries is replaced in ``race_results`` (stored by race
    bucket, like the facts), even when the joins leave none of its rows.
 2. ``build_driver_standings`` / ``build_constructor_standings`` - the
-   seasons of D's race_results rows are recomputed from all stored
-   race_results rows of those seasons and replace their ``race_year``
-   partitions; other seasons are untouched.
+   seasons of D's race_results rows, and of the rows that these replaced, are
+   recomputed from all stored race_results rows of those seasons and replace
+   their ``race_year`` partitions; other seasons are untouched.
 3. ``build_calculated_race_results`` - D's scored top-ten finishes are merged
    on (driver_id, race_id) into the stored scores (by race bucket): a match
    updates position, points, score and ``updated_date``; a new key is
@@ -16,7 +16,8 @@ For one delivery D, after ``ingest_delivery``:
 
 ``replay`` loads every delivery in date order and records each completed one
 in a delivery log, so a restarted run skips what is done and reloads a
-half-loaded delivery in full. ``full_reload`` empties both layers first.
+half-loaded delivery in full. ``full_reload`` empties both layers first, in
+place, so readers of the warehouse see the reloaded tables.
 """
 
 from __future__ import annotations
@@ -60,6 +61,9 @@ def build_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now:
     buckets = ingest.touched_buckets(races)
     if not ingest.no_buckets(buckets):
         stored = ingest._read_bucketed(spark, path, ddl, buckets)
+        # Noted before the rows go, so that a run that stops in between can be repeated.
+        left = stored.join(races.select("race_id"), "race_id", "left_semi").select("race_year").distinct()
+        left.withColumn("file_date", F.lit(file_date)).coalesce(1).write.mode("append").parquet(_seasons_left(wh))
         kept = stored.join(races.select("race_id"), "race_id", "left_anti")
         new = kept.unionByName(rows.select(*kept.columns))
         # At most one value for each stored folder; a bucket without rows left is not overwritten.
@@ -69,10 +73,17 @@ def build_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now:
     return rows
 
 
+def _seasons_left(wh: Warehouse) -> str:
+    """The seasons of race_results rows that a delivery replaced."""
+    return f"{wh.state}/seasons_left"
+
+
 def touched_seasons(spark: SparkSession, wh: Warehouse, file_date: str) -> list[int | None]:
-    """Seasons of D's stored race_results rows (one value per season; NULL is a season too)."""
-    rr = _presentation(spark, wh, "race_results").where(F.col("file_date") == F.lit(file_date))
-    return [r[0] for r in rr.select("race_year").distinct().collect()]
+    """Seasons that gained or lost race_results rows by D (one value per season; NULL is a season too)."""
+    seasons = _presentation(spark, wh, "race_results").select("race_year", "file_date")
+    if storage.table_exists(spark, _seasons_left(wh)):
+        seasons = seasons.unionByName(storage.read_table(spark, _seasons_left(wh), "race_year INT, file_date STRING"))
+    return [r[0] for r in seasons.where(F.col("file_date") == file_date).select("race_year").distinct().collect()]
 
 
 def _in_seasons(seasons: list[int | None]):
@@ -94,7 +105,9 @@ def build_standings(spark: SparkSession, wh: Warehouse, file_date: str, table: s
     out = fn(rr).select(*processed_columns(table))
     path = wh.presentation_path(table)
     if storage.table_exists(spark, path):
+        emptied = set(seasons) - {r[0] for r in rr.select("race_year").distinct().collect()}
         storage.overwrite_partitions(out, path, ["race_year"])
+        storage.clear_partitions(spark, path, "race_year", list(emptied), PROCESSED_DDL[table])
     else:
         storage.overwrite_path(out, path, ["race_year"])
 
@@ -174,24 +187,22 @@ def replay(
     return loaded
 
 
-def reset_layers(spark: SparkSession, wh: Warehouse, namespaces: tuple[str, ...] = ()) -> Warehouse:
-    """Drop the layers' catalog namespaces and start empty layers in a new generation folder.
-
-    Earlier generations are left in place (nothing below a caller's path is
-    deleted); the returned warehouse is the one to load into.
-    """
-    import uuid
-
-    for ns in namespaces:
-        spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
-    return Warehouse(f"{wh.base}/generation-{uuid.uuid4().hex[:8]}", wh.race_bucket_width)
+def reset_layers(spark: SparkSession, wh: Warehouse) -> None:
+    """Leave every stored table of both layers without rows, and forget which deliveries were loaded."""
+    tables = {wh.processed_path(t): PROCESSED_DDL[t] for t in DIMENSIONS + FACTS}
+    tables |= {wh.presentation_path(t): PROCESSED_DDL[t] for t in PRESENTATION_TABLES}
+    # The logs go first: a reload that stops early is not taken for a loaded warehouse.
+    logs = {f"{wh.state}/{name}_log": ingest.LOG_DDL for name in ("chain", "ingest")}
+    for path, ddl in (logs | {_seasons_left(wh): "race_year INT, file_date STRING"} | tables).items():
+        if storage.table_exists(spark, path):
+            storage.overwrite_path(spark.createDataFrame([], ddl), path)
 
 
 def full_reload(
     spark: SparkSession, wh: Warehouse, feeds: dict[str, DataFrame], data_source: str = DATA_SOURCE,
-    now: dt.datetime | None = None, namespaces: tuple[str, ...] = (),
+    now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Empty both layers, reload every delivery with the presentation builds; row counts of twelve tables."""
-    fresh = reset_layers(spark, wh, namespaces)
-    replay(spark, fresh, feeds, None, data_source, now, with_presentation=True)
-    return ingest.row_counts(spark, fresh, DIMENSIONS + FACTS + PRESENTATION_TABLES)
+    """Empty both layers in place, reload every delivery with the presentation builds; row counts of twelve tables."""
+    reset_layers(spark, wh)
+    replay(spark, wh, feeds, None, data_source, now, with_presentation=True)
+    return ingest.row_counts(spark, wh, DIMENSIONS + FACTS + PRESENTATION_TABLES)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.expressions import add_lineage, delivery_time
-from paddock.operators.merge import check_merge_source, replace_groups, upsert
+from paddock.operators.merge import check_merge_source, keep_newest, replace_groups, upsert
 from paddock.plans import prepare
 from paddock.sources import storage
 from paddock.sources.feeds import delivery_rows
@@ -117,7 +117,8 @@ def store_replacing_races(
     """Write a prepared delivery into a race-bucketed table.
 
     ``mode="replace"`` replaces whole races; ``mode="upsert"`` merges on
-    ``merge_keys`` and deletes nothing. The first delivery creates the table.
+    ``merge_keys`` and deletes nothing; ``mode="newest"`` does so too, but
+    leaves rows of newer deliveries. The first delivery creates the table.
     """
     if not storage.table_exists(spark, path):
         storage.overwrite_path(out.hint("rebalance", BUCKET), path, [BUCKET])
@@ -130,6 +131,8 @@ def store_replacing_races(
         new = replace_groups(stored, out, ["race_id"])
     elif mode == "upsert":
         new = upsert(stored, out, list(merge_keys))
+    elif mode == "newest":
+        new = keep_newest(stored, out, list(merge_keys))
     else:
         raise ValueError(f"unknown load mode {mode!r}")
     storage.overwrite_partitions(new, path, [BUCKET])
@@ -146,11 +149,11 @@ def load_fact(
     """
     now = now or delivery_time(file_date)
     out, quarantined = prepare_fact_delivery(table, feed, file_date, data_source, now, wh.race_bucket_width)
-    write_quarantine(wh, table, quarantined)
     keys: tuple[str, ...] = ("race_id",)
     if mode == "upsert":
         keys = ("result_id", "race_id")
         check_merge_source(out, keys)
+    write_quarantine(wh, table, quarantined)
     store_replacing_races(spark, wh.processed_path(table), PROCESSED_DDL[table], out, mode, keys)
 
 
@@ -158,14 +161,14 @@ def ingest_delivery(
     spark: SparkSession, wh: Warehouse, feeds: dict[str, DataFrame], file_date: str,
     data_source: str = DATA_SOURCE, now: dt.datetime | None = None, parallel: int = 4,
 ) -> None:
-    """Load one delivery into all eight processed tables.
+    """Load one delivery into the processed tables of the given feeds.
 
-    The eight loads touch separate tables, so they are submitted as
+    The loads touch separate tables, so they are submitted as
     concurrent Spark jobs from ``parallel`` driver threads (the scheduler
     shares the executors between them). Any failure is raised after all
     submitted loads have finished.
     """
-    tasks = [(load_dimension, t) for t in DIMENSIONS] + [(load_fact, t) for t in FACTS]
+    tasks = [(load_dimension, t) for t in DIMENSIONS if t in feeds] + [(load_fact, t) for t in FACTS if t in feeds]
 
     def run(task):
         fn, table = task

@@ -196,29 +196,33 @@ def positions_gained(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Cumulative points and standing of every driver after every round of each season.
+def cumulative_points(results: DataFrame, races: DataFrame, competitor: str) -> DataFrame:
+    """Points in each round and up to it, for every competitor (a driver or team id) and round of a season.
 
-    A driver appears from the first round they have a result in. Each
-    driver's row is expanded over the season's later rounds from a short
+    A competitor appears from the first round they have a result in. Each
+    one's row is expanded over the season's later rounds from a short
     per-season array of rounds, so the work is proportional to the output.
     """
     scored = _with_races(results, races, ("race_year", "round")).select(
-        "race_year", "round", "driver_id", F.coalesce(F.col("points"), F.lit(0)).alias("points")
+        "race_year", "round", competitor, F.coalesce(F.col("points"), F.lit(0)).alias("points")
     )
-    per_round = scored.groupBy("race_year", "round", "driver_id").agg(F.sum("points").cast("bigint").alias("_pts"))
+    per_round = scored.groupBy("race_year", "round", competitor).agg(F.sum("points").cast("bigint").alias("round_points"))
     rounds = scored.groupBy("race_year").agg(F.array_sort(F.collect_set("round")).alias("_rounds"))
-    first = per_round.groupBy("race_year", "driver_id").agg(F.min("round").alias("_first"))
+    first = per_round.groupBy("race_year", competitor).agg(F.min("round").alias("_first"))
     grid = first.join(rounds, "race_year").select(
         "race_year",
-        "driver_id",
+        competitor,
         F.explode(F.filter("_rounds", lambda r: r >= F.col("_first"))).alias("round"),
     )
-    filled = grid.join(per_round, ["race_year", "round", "driver_id"], "left").fillna(0, subset=["_pts"])
-    w = Window.partitionBy("race_year", "driver_id").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
-    cum = filled.withColumn("cumulative_points", F.sum("_pts").over(w).cast("bigint"))
+    filled = grid.join(per_round, ["race_year", "round", competitor], "left").fillna(0, subset=["round_points"])
+    w = Window.partitionBy("race_year", competitor).orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.withColumn("cumulative_points", F.sum("round_points").over(w).cast("bigint"))
+
+
+def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Cumulative points and standing of every driver after every round of each season."""
     standing = Window.partitionBy("race_year", "round").orderBy(F.desc("cumulative_points"))
-    return cum.select(
+    return cumulative_points(results, races, "driver_id").select(
         "race_year", "round", "driver_id", "cumulative_points", F.rank().over(standing).cast("int").alias("standing")
     )
 

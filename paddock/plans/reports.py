@@ -9,11 +9,14 @@ a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.joins import broadcast_if_small
 from paddock.operators.ranking import global_rank, materialize, top_k_with_ties
+from paddock.sources import storage
 
 DRIVER = "driver_name"
 TEAM = "team_name"
@@ -66,17 +69,16 @@ def ranked(scores: DataFrame, key: str, rank_col: str, more_than: int = 50) -> D
 def top_seasons(scores: DataFrame, key: str, k: int = 10, more_than: int = 50) -> DataFrame:
     """Per season totals and averages of the names ranked in the top ``k`` (ties included).
 
-    The chosen names are found without ranking (a distributed top-k), then
-    all their rows, in any season, are aggregated by season and name.
+    The scores are read once, into totals by season and name. The all-time
+    totals and the chosen names (a distributed top-k) follow from those.
     """
-    grouped = materialize(scores.groupBy(key).agg(*_measures()).where(F.col("total_races") > more_than))
+    average = F.col("total_points") / F.col("total_races")
+    seasons = materialize(scores.groupBy("race_year", key).agg(*_measures(False)))
+    grouped = seasons.groupBy(key).agg(*[F.sum(c).alias(c) for c in ("total_points", "total_races")])
+    grouped = materialize(grouped.where(F.col("total_races") > more_than).withColumn("avg_points", average))
     chosen = broadcast_if_small(top_k_with_ties(grouped, "avg_points", k).select(F.col(key).alias("_chosen")))
-    picked = scores.join(chosen, scores[key].eqNullSafe(chosen["_chosen"]), "left_semi")
-    return (
-        picked.groupBy("race_year", key)
-        .agg(*_measures())
-        .orderBy(F.asc("race_year"), F.desc_nulls_last("avg_points"))
-    )
+    picked = seasons.join(chosen, seasons[key].eqNullSafe(chosen["_chosen"]), "left_semi")
+    return picked.withColumn("avg_points", average).orderBy(F.asc("race_year"), F.desc_nulls_last("avg_points"))
 
 
 def driver_totals(scores: DataFrame) -> DataFrame:
@@ -127,6 +129,32 @@ def top_team_seasons(scores: DataFrame, k: int = 10) -> DataFrame:
     return top_seasons(scores, TEAM, k)
 
 
+def publish(spark: SparkSession, scores: DataFrame, root: str) -> DataFrame:
+    """Store the twelve reports below ``root``, each in a folder of its name, and return all their rows.
+
+    ``report`` names a row's report; columns that a report lacks are NULL.
+    """
+    made = {
+        "driver_totals": driver_totals(scores), "driver_averages": driver_averages(scores),
+        "dominant_drivers": dominant_drivers(scores), "dominant_drivers_era": dominant_drivers_era(scores),
+        "ranked_drivers": ranked_drivers(scores), "top_driver_seasons": top_driver_seasons(scores),
+        "team_totals": team_totals(scores), "team_averages": team_averages(scores),
+        "dominant_teams": dominant_teams(scores), "dominant_teams_era": dominant_teams_era(scores),
+        "ranked_teams": ranked_teams(scores), "top_team_seasons": top_team_seasons(scores),
+    }
+    parts = []
+    for name, report in made.items():
+        storage.overwrite_path(report, f"{root}/{name}")
+        stored = storage.read_table(spark, f"{root}/{name}", report.schema.toDDL())
+        renamed = {DRIVER: "name", TEAM: "name", "driver_rank": "place", "team_rank": "place"}
+        columns = {renamed.get(c, c): F.col(c) for c in stored.columns}
+        parts.append(stored.select(F.lit(name).alias("report"), *[
+            columns.get(c, F.lit(None)).cast(kind).alias(c)
+            for c, kind in (("race_year", "int"), ("name", "string"), ("total_points", "bigint"),
+                            ("total_races", "bigint"), ("avg_points", "double"), ("place", "int"))]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def rows_per(df: DataFrame, table_name: str, col: str) -> DataFrame:
     """Load audit: rows per value of ``col``, tagged with the table name."""
     return df.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(

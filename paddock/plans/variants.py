@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ from paddock.functions.expressions import add_lineage, delivery_time
 from paddock.operators.rows import one_per_key
 from paddock.plans import ingest, prepare
 from paddock.sources import storage
-from paddock.sources.feeds import delivery_dates, delivery_rows
-from paddock.sources.schemas import FEED_DDL, ddl_columns, processed_columns
+from paddock.sources.feeds import all_delivery_dates, delivery_dates, delivery_rows
+from paddock.sources.schemas import (
+    DIMENSIONS, FACTS, FEED_DDL, PRESENTATION_TABLES, PROCESSED_DDL, ddl_columns, processed_columns,
+)
 from paddock.sources.storage import Warehouse
 
 
@@ -86,37 +89,38 @@ def append_results_history(
 ) -> DataFrame:
     """Append each delivery's results rows, as given, once; a delivery already present is skipped."""
     path = f"{wh.processed}/results_history"
+    log = ingest.DeliveryLog(spark, f"{wh.state}/results_history_log")
+    done = log.completed()
     ddl = ", ".join(
         [FEED_DDL["results"], "data_source STRING", "ingestion_time TIMESTAMP", "file_date STRING"]
     )
     for d in dates if dates is not None else delivery_dates(feed):
-        if d in storage.list_partition_values(spark, path, "file_date"):
+        if d in done:
             continue
         loadable, quarantined = prepare.fact_split("results", delivery_rows(feed, d))
         ingest.write_quarantine(wh, "results", quarantined)
         rows = one_per_key(loadable, ["file_date", "result_id"]).drop("file_date")
         out = add_lineage(rows, data_source, d, now or delivery_time(d))
-        storage.append_partitions(out, path, ["file_date"])
+        # What an interrupted run left of this delivery is replaced.
+        storage.overwrite_partitions(out, path, ["file_date"])
+        log.record(d)
     return storage.read_table(spark, path, ddl).select(*HISTORY_COLUMNS)
 
 
 def publish_presentation_tables(
     spark: SparkSession, wh: Warehouse, namespace: str,
 ) -> DataFrame:
-    """Register the four stored presentation folders as catalog tables in ``namespace``.
+    """Make the four stored presentation tables readable by name in ``namespace``.
 
-    The namespace is created if absent. Registering a table that already
-    exists raises and leaves it unchanged. Partitions are recovered from the
-    folders after registration.
+    The namespace is created if absent. A name that already exists raises and
+    is left unchanged. Each name shows its table's declared columns and
+    always the rows now stored.
     """
-    from paddock.sources.schemas import PRESENTATION_TABLES
-
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{wh.presentation}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     parts = []
     for table in PRESENTATION_TABLES:
         name = f"{namespace}.{table}"
-        spark.catalog.createTable(name, path=wh.presentation_path(table), source="parquet")
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        storage.name_table(spark, name, wh.presentation_path(table), PROCESSED_DDL[table])
         parts.append(spark.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                      .select(F.lit(table).alias("table_name"), "rows"))
     out = parts[0]
@@ -125,26 +129,55 @@ def publish_presentation_tables(
     return out
 
 
+def publish_processed_tables(
+    spark: SparkSession, wh: Warehouse, feeds: dict[str, DataFrame], namespace: str,
+    data_source: str = ingest.DATA_SOURCE, now: dt.datetime | None = None, dates: list[str] | None = None,
+) -> DataFrame:
+    """Load deliveries in date order and keep the eight processed tables readable by name in ``namespace``.
+
+    After each delivery every name shows the rows and declared columns that
+    are stored; a name that exists is refreshed. Returns each table's rows
+    and those of the last delivery, read by name.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    tables = DIMENSIONS + FACTS
+    dates = dates if dates is not None else all_delivery_dates(feeds)
+    for d in dates:
+        ingest.ingest_delivery(spark, wh, feeds, d, data_source, now)
+        for table in tables:
+            storage.name_table(spark, f"{namespace}.{table}", wh.processed_path(table), PROCESSED_DDL[table], refresh=True)
+    last = F.lit(dates[-1] if dates else None)
+    counts = [
+        spark.table(f"{namespace}.{t}").agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.count_if(F.col("file_date") == last).cast("bigint").alias("delivery_rows"),
+        ).select(F.lit(t).alias("table_name"), "rows", "delivery_rows")
+        for t in tables
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def stored_driver_history(
     spark: SparkSession, wh: Warehouse, feed: DataFrame, dates: list[str] | None = None
 ) -> DataFrame:
     """Keep the versioned driver history as a stored table, updated once per delivery.
 
     Each update reads the stored history, computes its new content and
-    writes it to a new version folder; the table is the latest version, so a
-    failed update leaves the previous version whole.
+    writes it to a folder named after the delivery; the table is the latest
+    one, so a failed update leaves the previous history whole. Deliveries up
+    to the latest one applied are skipped.
     """
     from paddock.plans import audits
 
     root = f"{wh.processed}/driver_history"
-    versions = [int(v) for v in storage.list_partition_values(spark, root, "version")]
-    current = max(versions) if versions else None
-    history = None if current is None else storage.read_table(
-        spark, f"{root}/version={current}", audits.HISTORY_DDL)
+    applied = [d for d in storage.list_partition_values(spark, root, "after")
+               if storage.table_exists(spark, f"{root}/after={d}")]
+    history = storage.read_table(spark, f"{root}/after={applied[-1]}", audits.HISTORY_DDL) if applied else None
     for d in dates if dates is not None else delivery_dates(feed):
+        if applied and d <= applied[-1]:
+            continue
         history = audits.update_driver_history(history, feed, d)
-        current = 0 if current is None else current + 1
-        path = f"{root}/version={current}"
+        path = f"{root}/after={d}"
         history.write.mode("overwrite").parquet(path)
         history = storage.read_table(spark, path, audits.HISTORY_DDL)
     if history is None:

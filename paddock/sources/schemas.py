@@ -43,6 +43,8 @@ FEED_DDL = {
         "qualify_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, car_number INT, "
         "position INT, q1 STRING, q2 STRING, q3 STRING"
     ),
+    # Names of the ways a result ends; only analyses read it.
+    "status": "status_id BIGINT, status STRING",
 }
 
 DIMENSIONS = ("circuits", "races", "constructors", "drivers")

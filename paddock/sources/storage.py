@@ -150,7 +150,7 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list,
     """Leave no rows in the partitions of these values, which an overwrite without rows for them would keep."""
     for value in values:
         name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        spark.createDataFrame([], ddl).coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={name}")
+        spark.createDataFrame([], ddl).drop(column).coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={name}")
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -164,6 +164,17 @@ def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None
     )
 
 
+def name_table(spark: SparkSession, name: str, path: str, ddl: str, refresh: bool = False) -> None:
+    """Make a stored table readable as ``name``, with its declared columns only.
+
+    The name is a view of the folder, so it always shows the rows now stored
+    and hides the partition columns that only lay out the files.
+    """
+    columns = ", ".join("CAST(`{0}` AS {1}) AS `{0}`".format(*c.strip().split(" ", 1)) for c in ddl.split(","))
+    create = "CREATE OR REPLACE VIEW" if refresh else "CREATE VIEW"
+    spark.sql(f"{create} {name} AS SELECT {columns} FROM parquet.`{path}`")
+
+
 def read_table(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
     """Read a stored Parquet table, with its declared schema when given."""
     reader = spark.read.format("parquet")

@@ -1,8 +1,9 @@
 """Structured Streaming loads of the fact feeds.
 
 Each stream reads a folder (or glob) of Parquet feed files and applies every
-micro-batch with ``foreachBatch``. A batch may hold several deliveries; they
-are applied in ``file_date`` order. Every write is idempotent (a race or a
+micro-batch with ``foreachBatch``. A batch may hold several deliveries, or a
+part of one; they are applied in ``file_date`` order, and an older delivery
+that arrives late changes nothing newer. Every write is idempotent (a race or a
 key is replaced by the same rows when a batch is replayed), so a restart from
 the checkpoint after a failure at any point gives the same tables as one
 uninterrupted run, and nothing is counted twice.
@@ -55,15 +56,23 @@ def results_load(
     spark: SparkSession, source: str, wh: Warehouse, checkpoint: str, data_source: str = ingest.DATA_SOURCE,
     now: dt.datetime | None = None, files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream results deliveries into the processed results table, replacing whole races."""
+    """Stream results deliveries into the processed results table, replacing whole races.
+
+    Arrived rows are kept by delivery, so a delivery that comes in several
+    files is loaded again, whole, with each of them.
+    """
+    landed = f"{wh.state}/landed_results"
+
+    def arrived(path: str) -> DataFrame:
+        return spark.read.schema(feed_schema("results", with_file_date=True)).parquet(path)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            for d in _batch_dates(batch):
-                ingest.load_fact(spark, wh, "results", batch, d, data_source, now)
-        finally:
-            batch.unpersist()
+        part = f"{landed}/batch={epoch_id}"
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_date").parquet(part)
+        for d in _batch_dates(arrived(part)):
+            newer = arrived(landed).where(F.col("file_date") > d).select("race_id")
+            rows = arrived(landed).where(F.col("file_date") == d).join(newer, "race_id", "left_anti")
+            ingest.load_fact(spark, wh, "results", rows, d, data_source, now)
 
     return _run(feed_stream(spark, source, "results", files_per_trigger), apply, checkpoint, available_now)
 
@@ -108,7 +117,7 @@ def keyed_latest(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         out = latest_per_key(table, batch).withColumn(BUCKET, race_bucket(wh.race_bucket_width))
-        ingest.store_replacing_races(spark, path, ddl, out, mode="upsert", merge_keys=tuple(keys))
+        ingest.store_replacing_races(spark, path, ddl, out, mode="newest", merge_keys=tuple(keys))
 
     return _run(feed_stream(spark, source, table, files_per_trigger), apply, checkpoint, available_now)
 

@@ -178,6 +178,68 @@ def test_season_standings_recompute_touched_seasons_only(spark, workdir):
     assert got == [(2020, "Ana Silva", 25), (2021, "Ana Silva", 25), (2021, "Bo Silva", 18)]
 
 
+def test_a_season_that_loses_its_only_race_leaves_the_standings(spark, workdir):
+    fs = dims(spark, (D1,), races=[dict(race_id=1, season=2020), dict(race_id=2, season=2021)], drivers=[dict(driver_id=1)])
+    later = dims(spark, (D2,), races=[dict(race_id=1, season=2021), dict(race_id=2, season=2021)], drivers=[dict(driver_id=1)])
+    fs = {t: fs[t].unionByName(later[t]) for t in fs}
+    fs["results"] = feed(spark, "results", [
+        dict(result_id=1, race_id=1, driver_id=1, file_date=D1), dict(result_id=2, race_id=2, driver_id=1, file_date=D1),
+        dict(result_id=1, race_id=1, driver_id=1, file_date=D2)])
+    wh = Warehouse(workdir)
+    chain.replay(spark, wh, fs, with_presentation=True)
+    for table in ("driver_standings", "constructor_standings"):
+        assert [(r.race_year, r.total_points) for r in chain._presentation(spark, wh, table).collect()] == [(2021, 50)]
+    # A reload in place leaves the same tables.
+    for t in ("pit_stops", "lap_times", "qualifying"):
+        fs[t] = feed(spark, t, [])
+    counts = {r.table_name: r.rows for r in chain.full_reload(spark, wh, fs).collect()}
+    assert (counts["results"], counts["race_results"], counts["driver_standings"], counts["lap_times"]) == (2, 2, 1, 0)
+
+
+def test_driver_history_applies_each_delivery_once(spark, workdir):
+    drivers = feed(spark, "drivers", [dict(driver_id=1, code=c, file_date=d) for c, d in (("A", D1), ("B", D2), ("B", D3))])
+    for _ in range(2):
+        history = variants.stored_driver_history(spark, Warehouse(workdir), drivers)
+        assert sorted((r.code, r.valid_from, r.valid_to) for r in history.collect()) == [("A", D1, D2), ("B", D2, None)]
+
+
+def test_processed_tables_are_read_by_name_after_each_delivery(spark, small, workdir):
+    fs, wh = E.feeds(spark, small), Warehouse(workdir)
+    dates = delivery_dates(fs["results"])
+    for upto in (dates[:1], dates[1:2], dates[1:2]):
+        out = {r.table_name: r for r in variants.publish_processed_tables(spark, wh, fs, "t_processed", dates=upto).collect()}
+        assert len(out) == 8 and all(r.delivery_rows > 0 for r in out.values())
+        named = spark.table("t_processed.results")
+        assert same_rows(named, current.current_fact(fs["results"], "results", as_of=upto[-1]))
+        assert "race_bucket" not in named.columns
+
+
+def test_reports_follow_the_stored_scores(spark, medium, workdir):
+    wh = Warehouse(workdir)
+    scores = E.calculated_race_results(spark, medium)
+    storage.overwrite_path(scores.withColumn("race_bucket", F.lit(0)), wh.presentation_path("calculated_race_results"),
+                           ["race_bucket"])
+    out = E.publish_dominance_reports(spark, "/no/feeds/here", path=workdir)
+    assert out.select("report").distinct().count() == 12
+    ranked = out.where("report = 'ranked_drivers'").select(F.col("name").alias("driver_name"), "place")
+    assert same_rows(ranked, E.ranked_drivers(spark, medium).select("driver_name", F.col("driver_rank").alias("place")))
+
+
+def test_streams_load_split_deliveries_whole_and_ignore_late_ones(spark, workdir):
+    parts = [(D2, 1, "10"), (D2, 2, "8"), (D1, 1, "1"), (D1, 3, "1")]
+    wh, landing = Warehouse(f"{workdir}/wh"), f"{workdir}/landing"
+    for i, (date, driver, points) in enumerate(parts):
+        # Race 1 comes in two files of one delivery, then an older delivery of it arrives.
+        one = feed(spark, "results", [dict(result_id=driver, race_id=1, driver_id=driver, points=points, file_date=date)])
+        one.coalesce(1).write.parquet(f"{landing}/{i}")
+        streams.await_all(streams.results_load(spark, f"{landing}/*/*.parquet", wh, f"{workdir}/a"))
+        streams.await_all(streams.keyed_latest(spark, f"{landing}/*/*.parquet", "results", wh, f"{workdir}/b"))
+    whole = ingest.read_processed(spark, wh, "results")
+    assert sorted((r.driver_id, r.points) for r in whole.collect()) == [(1, 10), (2, 8)]
+    latest = streams.read_keyed(spark, wh, "results")
+    assert sorted((r.driver_id, r.points) for r in latest.collect()) == [(1, 10), (2, 8), (3, 1)]
+
+
 def _land(spark, feed_df, landing, dates):
     for d in dates:
         feed_df.where(F.col("file_date") == d).coalesce(1).write.mode("overwrite").parquet(f"{landing}/{d}")
