@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import current
-from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, trends, variants
+from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, trends, variants, withdrawal
 from paddock.sources import raw_layer, storage
 from paddock.sources.feeds import delivery_dates, latest_delivery, read_csv_feed, read_feed, read_feeds
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES, processed_columns
@@ -204,6 +204,28 @@ def full_reload(spark: SparkSession, base: str, data_source: str = ingest.DATA_S
     return chain.full_reload(spark, wh, feeds(spark, base), data_source, now)
 
 
+def load_csv_folders(spark: SparkSession, raw_root: str, data_source: str = ingest.DATA_SOURCE,
+                     now: dt.datetime | None = None, path: str | None = None) -> DataFrame:
+    """Load all dated folders of CSV files (``<raw_root>/<file_date>/<table>.csv``); row counts of the eight tables."""
+    wh = warehouse(spark, "csv_folders", path)
+    last = ingest.load_csv_folders(spark, wh, raw_root, data_source, now)
+    return ingest.row_counts(spark, wh, DIMENSIONS + FACTS, last)
+
+
+def withdraw_delivery(spark: SparkSession, base: str, file_date: str | None = None,
+                      data_source: str = ingest.DATA_SOURCE, now: dt.datetime | None = None,
+                      path: str | None = None) -> DataFrame:
+    """Take a faulty delivery back, by default the last but one; row counts of all tables before and after.
+
+    Deliveries that aren't loaded yet are loaded first.
+    """
+    wh = warehouse(spark, "withdraw", path)
+    fs = feeds(spark, base)
+    chain.replay(spark, wh, fs, None, data_source, now, with_presentation=True)
+    file_date = file_date or chain.all_delivery_dates(fs)[-2:][0]
+    return withdrawal.withdraw(spark, wh, fs, file_date, data_source, now)
+
+
 # Analyses over the current tables.
 
 
@@ -609,6 +631,11 @@ def driver_dominance_pagerank(spark: SparkSession, base: str) -> DataFrame:
     return models.driver_dominance_pagerank(spark, _fact(spark, base, "results", "position"))
 
 
+def driver_strength_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """All drivers of all eras on one scale, whatever the order of the races."""
+    return models.driver_strength_ratings(_fact(spark, base, "results", "position"))
+
+
 def driver_elo_ratings(spark: SparkSession, base: str, races_per_chunk: int = 5000,
                        path: str | None = None) -> DataFrame:
     wh = warehouse(spark, "elo", path)

@@ -89,9 +89,9 @@ def as_utc(now: dt.datetime) -> dt.datetime:
     return now
 
 
-def delivery_time(file_date: str) -> dt.datetime:
-    """Default run time of a delivery: midnight UTC of its date."""
-    return dt.datetime.strptime(file_date, "%Y-%m-%d").replace(tzinfo=dt.timezone.utc)
+def clock() -> dt.datetime:
+    """The time now, read once for all rows that a run stamps."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def add_lineage(df, data_source: str, file_date: str, now: dt.datetime | None = None):

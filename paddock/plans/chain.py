@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.expressions import audit_time, delivery_time
+from paddock.functions.expressions import audit_time, clock
 from paddock.operators.merge import merge_columns
 from paddock.plans import ingest, marts
 from paddock.plans.ingest import BUCKET, DATA_SOURCE, DeliveryLog, race_bucket
@@ -47,7 +47,7 @@ def _presentation(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
 
 def build_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now: dt.datetime | None = None) -> DataFrame:
     """Replace D's races in the stored race_results; returns D's new race_results rows."""
-    now = now or delivery_time(file_date)
+    now = now or clock()
     results = _processed_delivery(spark, wh, "results", file_date)
     dims = {t: ingest.read_processed(spark, wh, t) for t in DIMENSIONS}
     rows = marts.widen_results(results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], now)
@@ -57,22 +57,19 @@ def build_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now:
     if not storage.table_exists(spark, path):
         storage.overwrite_path(rows.hint("rebalance", BUCKET), path, [BUCKET])
         return rows
-    races = results.select("race_id").distinct().withColumn(BUCKET, race_bucket(wh.race_bucket_width))
-    buckets = ingest.touched_buckets(races)
-    if not ingest.no_buckets(buckets):
-        stored = ingest._read_bucketed(spark, path, ddl, buckets)
-        # Noted before the rows go, so that a run that stops in between can be repeated.
-        left = stored.join(races.select("race_id"), "race_id", "left_semi").select("race_year").distinct()
-        left.withColumn("file_date", F.lit(file_date)).coalesce(1).write.mode("append").parquet(_seasons_left(wh))
-        kept = stored.join(races.select("race_id"), "race_id", "left_anti")
-        new = kept.unionByName(rows.select(*kept.columns))
-        # At most one value for each stored folder; a bucket without rows left is not overwritten.
-        emptied = stored.select(BUCKET).distinct().join(new.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
-        storage.overwrite_partitions(new, path, [BUCKET])
-        storage.clear_partitions(spark, path, BUCKET, [r[0] for r in emptied], ddl)
+    races = results.select("race_id").distinct()
+    # Noted before the rows go, so that a run that stops in between can be repeated.
+    note_seasons(wh, _presentation(spark, wh, "race_results").join(races, "race_id", "left_semi"), file_date)
+    ingest.replace_races(spark, wh, path, ddl, races, rows)
     return rows
 
 
+def note_seasons(wh: Warehouse, rows: DataFrame, file_date: str) -> None:
+    """Keep in mind that the seasons of these race_results rows need new standings because of a delivery."""
+    seasons = rows.select("race_year").distinct().withColumn("file_date", F.lit(file_date))
+    seasons.coalesce(1).write.mode("append").parquet(_seasons_left(wh))
+
+
 def _seasons_left(wh: Warehouse) -> str:
     """The seasons of race_results rows that a delivery replaced."""
     return f"{wh.state}/seasons_left"
@@ -116,7 +113,7 @@ def build_calculated_race_results(
     spark: SparkSession, wh: Warehouse, file_date: str, now: dt.datetime | None = None
 ) -> None:
     """Merge D's scored top-ten finishes into the stored scores."""
-    now = now or delivery_time(file_date)
+    now = now or clock()
     results = _processed_delivery(spark, wh, "results", file_date)
     dims = {t: ingest.read_processed(spark, wh, t) for t in ("races", "drivers", "constructors")}
     source = marts.score_source(results, dims["races"], dims["drivers"], dims["constructors"]).drop("file_date")
@@ -153,6 +150,7 @@ def refresh_delivery(
 
     A failing step raises, so the later steps do not run.
     """
+    now = now or clock()
     ingest.ingest_delivery(spark, wh, feeds, file_date, data_source, now)
     build_race_results(spark, wh, file_date, now)
     build_standings(spark, wh, file_date, "driver_standings")
@@ -192,7 +190,7 @@ def reset_layers(spark: SparkSession, wh: Warehouse) -> None:
     tables = {wh.processed_path(t): PROCESSED_DDL[t] for t in DIMENSIONS + FACTS}
     tables |= {wh.presentation_path(t): PROCESSED_DDL[t] for t in PRESENTATION_TABLES}
     # The logs go first: a reload that stops early is not taken for a loaded warehouse.
-    logs = {f"{wh.state}/{name}_log": ingest.LOG_DDL for name in ("chain", "ingest")}
+    logs = {f"{wh.state}/{name}_log": ingest.LOG_DDL for name in ("chain", "ingest", "withdrawn")}
     for path, ddl in (logs | {_seasons_left(wh): "race_year INT, file_date STRING"} | tables).items():
         if storage.table_exists(spark, path):
             storage.overwrite_path(spark.createDataFrame([], ddl), path)

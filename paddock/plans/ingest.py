@@ -26,11 +26,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.expressions import add_lineage, delivery_time
+from paddock.functions.expressions import add_lineage, clock
 from paddock.operators.merge import check_merge_source, keep_newest, replace_groups, upsert
 from paddock.plans import prepare
 from paddock.sources import storage
-from paddock.sources.feeds import delivery_rows
+from paddock.sources.feeds import csv_dates, csv_delivery_path, delivery_rows, read_csv_delivery
 from paddock.sources.schemas import DIMENSIONS, FACTS, PROCESSED_DDL, processed_columns
 from paddock.sources.storage import Warehouse
 
@@ -87,7 +87,7 @@ def load_dimension(
     data_source: str = DATA_SOURCE, now: dt.datetime | None = None,
 ) -> None:
     """Overwrite a processed dimension with one delivery (repeats removed first)."""
-    now = now or delivery_time(file_date)
+    now = now or clock()
     rows = prepare.DIMENSION_PREPARE[table](delivery_rows(feed, file_date)).drop("file_date")
     out = add_lineage(rows, data_source, file_date, now).select(*processed_columns(table))
     partition = ["race_year"] if table == "races" else None
@@ -138,6 +138,21 @@ def store_replacing_races(
     storage.overwrite_partitions(new, path, [BUCKET])
 
 
+def replace_races(spark: SparkSession, wh: Warehouse, path: str, ddl: str, races: DataFrame, rows: DataFrame) -> None:
+    """Give each race of ``races`` (race_id) the given rows, which may be none, in a race-bucketed table."""
+    races = races.select("race_id").distinct().withColumn(BUCKET, race_bucket(wh.race_bucket_width))
+    buckets = touched_buckets(races)
+    if no_buckets(buckets):
+        return
+    stored = _read_bucketed(spark, path, ddl, buckets)
+    kept = stored.join(races.select("race_id"), "race_id", "left_anti")
+    new = kept.unionByName(rows.select(*kept.columns))
+    # At most one value for each stored folder; a bucket without rows left is not overwritten.
+    emptied = stored.select(BUCKET).distinct().join(new.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
+    storage.overwrite_partitions(new, path, [BUCKET])
+    storage.clear_partitions(spark, path, BUCKET, [r[0] for r in emptied], ddl)
+
+
 def load_fact(
     spark: SparkSession, wh: Warehouse, table: str, feed: DataFrame, file_date: str,
     data_source: str = DATA_SOURCE, now: dt.datetime | None = None, mode: str = "replace",
@@ -147,7 +162,7 @@ def load_fact(
     ``mode="upsert"`` (results only) merges on (result_id, race_id) instead,
     refusing a delivery that holds two rows for one key.
     """
-    now = now or delivery_time(file_date)
+    now = now or clock()
     out, quarantined = prepare_fact_delivery(table, feed, file_date, data_source, now, wh.race_bucket_width)
     keys: tuple[str, ...] = ("race_id",)
     if mode == "upsert":
@@ -168,6 +183,7 @@ def ingest_delivery(
     shares the executors between them). Any failure is raised after all
     submitted loads have finished.
     """
+    now = now or clock()
     tasks = [(load_dimension, t) for t in DIMENSIONS if t in feeds] + [(load_fact, t) for t in FACTS if t in feeds]
 
     def run(task):
@@ -185,6 +201,25 @@ def ingest_delivery(
         raise errors[0]
 
 
+def load_csv_folders(
+    spark: SparkSession, wh: Warehouse, root: str, data_source: str = DATA_SOURCE, now: dt.datetime | None = None,
+) -> str | None:
+    """Load every dated folder of CSV files below ``root`` that isn't loaded yet, oldest first; returns the last date.
+
+    Each load reads its own folder only. A feed that a folder lacks keeps what
+    earlier folders brought.
+    """
+    log = DeliveryLog(spark, f"{wh.state}/ingest_log")
+    done, dates = log.completed(), csv_dates(spark, root)
+    for file_date in dates:
+        if file_date not in done:
+            there = [t for t in DIMENSIONS + FACTS if storage.path_exists(spark, csv_delivery_path(root, file_date, t))]
+            feeds = {t: read_csv_delivery(spark, root, file_date, t) for t in there}
+            ingest_delivery(spark, wh, feeds, file_date, data_source, now)
+            log.record(file_date)
+    return max(dates, default=None)
+
+
 def row_counts(spark: SparkSession, wh: Warehouse, tables, file_date: str | None = None) -> DataFrame:
     """table_name, rows and (when a delivery is given) delivery_rows of stored tables.
 

@@ -12,6 +12,8 @@
 * ``driver_dominance_pagerank`` iterates PageRank without forming driver
   pairs: what a driver receives from one race is a suffix sum over the
   race's finishing order, a window per race.
+* ``driver_strength_ratings`` fits Bradley-Terry strengths, which don't depend
+  on the order of races, as a logistic regression over counted duels.
 * ``driver_elo_ratings`` is a sequential replay by nature (every race
   depends on the ratings after the previous one). Races are range-
   partitioned in date order into chunks; chunk k is replayed by one task
@@ -26,6 +28,9 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,10 +140,6 @@ def points_finish_classifier(
     regression (Spark ML) combines their log-odds; it is trained on seasons
     up to ``train_last``.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
     rows = results.join(races.select("race_id", "race_year"), "race_id").select(
         "race_id", "driver_id", "constructor_id", "race_year",
         F.coalesce(F.col("grid"), F.lit(-1)).alias("grid_slot"),
@@ -225,6 +226,58 @@ def driver_dominance_pagerank(
 # Ratings ----------------------------------------------------------------------------------------
 
 
+def driver_strength_ratings(results: DataFrame, max_iter: int = 2000) -> DataFrame:
+    """Strengths such that a beats b with the chance ``s_a / (s_a + s_b)``, from who finished ahead of whom.
+
+    Every driver also has one win and one loss against a fixed opponent of
+    strength 1, which makes the solution unique. The most likely strengths are
+    those whose expected wins are the actual ones, and their logarithms are the
+    weights of a logistic regression on who takes part. Each duel enters from
+    both sides, with a weight for either side's driver; the two differ in sign.
+
+    Duels are counted per pair of drivers first, within races, whose fields are
+    bounded. Spark's driver holds the fitted model, one number for each driver.
+    A driver without a classified rival has the strength 1.
+    """
+    spark = results.sparkSession
+    placed = results.where(F.col("position").isNotNull()).select("race_id", "driver_id", "position")
+    ids = sorted(r.driver_id for r in placed.select("driver_id").distinct().collect())
+    schema = "driver_id bigint, comparisons bigint, wins bigint, strength double"
+    if not ids:
+        return spark.createDataFrame([], schema)
+    places = spark.createDataFrame(list(zip(ids, range(len(ids)))), "driver_id long, place int")
+    field = placed.join(places, "driver_id").drop("driver_id")
+    ahead = field.select("race_id", F.col("place").alias("a"), F.col("position").alias("_first"))
+    behind = field.select("race_id", F.col("place").alias("b"), F.col("position").alias("_second"))
+    duels = ahead.join(behind, "race_id").where("_first < _second").groupBy("a", "b").agg(
+        F.count(F.lit(1)).cast("double").alias("n")).checkpoint()
+
+    # The place after the last driver's is the fixed opponent's; the encoder gives it no weight.
+    rival = F.lit(len(ids))
+    fixed = places.withColumn("won", F.explode(F.array(F.lit(0.0), F.lit(1.0)))).withColumn("n", F.lit(1.0))
+    rows = (
+        duels.select("a", "b", F.lit(1.0).alias("won"), "n")
+        .unionByName(duels.select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit(0.0).alias("won"), "n"))
+        .unionByName(fixed.select(F.col("place").alias("a"), rival.alias("b"), "won", "n"))
+        .unionByName(fixed.select(rival.alias("a"), F.col("place").alias("b"), "won", "n"))
+    )
+    encoded = OneHotEncoder(inputCols=["a", "b"], outputCols=["one", "other"]).fit(rows).transform(rows)
+    data = VectorAssembler(inputCols=["one", "other"], outputCol="features").transform(encoded)
+    fitted = LogisticRegression(
+        labelCol="won", weightCol="n", fitIntercept=False, regParam=0.0, maxIter=max_iter, tol=1e-15,
+    ).fit(data.select("won", "n", "features"))
+    weights = fitted.coefficients.toArray()
+    strengths = np.exp((weights[:len(ids)] - weights[len(ids):]) / 2).tolist()
+
+    sides = duels.select(F.col("a").alias("place"), "n", F.col("n").alias("won")).unionByName(
+        duels.select(F.col("b").alias("place"), "n", F.lit(0.0).alias("won")))
+    counts = sides.groupBy("place").agg(F.sum("n").alias("comparisons"), F.sum("won").alias("wins"))
+    rated = spark.createDataFrame(list(zip(ids, range(len(ids)), strengths)), "driver_id long, place int, strength double")
+    return rated.join(counts, "place", "left").select(
+        "driver_id", F.coalesce("comparisons", F.lit(0)).cast("bigint").alias("comparisons"),
+        F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins"), "strength")
+
+
 def _replay_chunk(pdf: pd.DataFrame, k_factor: float) -> pd.DataFrame:
     """Replay the races of one chunk in order; returns final ratings and rated races per driver."""
     ratings = dict(zip(pdf["driver_id"], pdf["rating0"]))

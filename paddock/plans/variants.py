@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.expressions import add_lineage, delivery_time
+from paddock.functions.expressions import add_lineage, clock
 from paddock.operators.rows import one_per_key
 from paddock.plans import ingest, prepare
 from paddock.sources import storage
@@ -65,7 +65,7 @@ def drop_then_append_results(
     ordered = [c for c in cols if c != "race_id"] + ["race_id"]
     for d in dates if dates is not None else delivery_dates(feed):
         out, quarantined = ingest.prepare_fact_delivery(
-            "results", feed, d, data_source, now or delivery_time(d), wh.race_bucket_width
+            "results", feed, d, data_source, now or clock(), wh.race_bucket_width
         )
         ingest.write_quarantine(wh, "results", quarantined)
         out = out.select(*ordered)
@@ -100,7 +100,7 @@ def append_results_history(
         loadable, quarantined = prepare.fact_split("results", delivery_rows(feed, d))
         ingest.write_quarantine(wh, "results", quarantined)
         rows = one_per_key(loadable, ["file_date", "result_id"]).drop("file_date")
-        out = add_lineage(rows, data_source, d, now or delivery_time(d))
+        out = add_lineage(rows, data_source, d, now or clock())
         # What an interrupted run left of this delivery is replaced.
         storage.overwrite_partitions(out, path, ["file_date"])
         log.record(d)

@@ -8,10 +8,13 @@ to Parquet.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.sources.schemas import feed_schema
+from paddock.sources.storage import folders
 
 
 def feed_path(base: str, table: str) -> str:
@@ -69,7 +72,14 @@ CSV_WITH_HEADER = {"circuits": True, "races": True, "constructors": True, "drive
 # The last yyyy-MM-dd folder of a file's path names its delivery.
 DATE_FOLDER = r".*/(\d{4}-\d{2}-\d{2})/"
 # Quoting as RFC 4180 (a quote inside a quoted field is doubled); text such as \N stays as it is.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# As quoted text may hold line breaks, one task reads a file whole: large feeds come in several files.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "multiLine": "true"}
+
+
+def csv_dates(spark: SparkSession, root: str) -> list[str]:
+    """The dates that folders directly below ``root`` are named for, oldest first."""
+    return [name for name in folders(spark, root) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name)]
 
 
 def csv_delivery_path(root: str, file_date: str, table: str) -> str:

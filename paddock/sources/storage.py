@@ -104,20 +104,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(hpath)) or path_exists(spark, f"{path}/_SUCCESS")
 
 
-def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders directly below ``path``."""
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, in order."""
     if not path_exists(spark, path):
         return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly below ``path``."""
     prefix = f"{column}="
-    values = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            values.append(name[len(prefix):])
-    return sorted(values)
+    return [name[len(prefix):] for name in folders(spark, path) if name.startswith(prefix)]
 
 
 def overwrite_path(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -59,7 +59,9 @@ def results_load(
     """Stream results deliveries into the processed results table, replacing whole races.
 
     Arrived rows are kept by delivery, so a delivery that comes in several
-    files is loaded again, whole, with each of them.
+    files is loaded again, whole, with each of them. A batch notes each
+    delivery that it has loaded; when it is repeated after a stop, it goes on
+    with the next one.
     """
     landed = f"{wh.state}/landed_results"
 
@@ -69,10 +71,15 @@ def results_load(
     def apply(batch: DataFrame, epoch_id: int) -> None:
         part = f"{landed}/batch={epoch_id}"
         batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_date").parquet(part)
+        log = ingest.DeliveryLog(spark, f"{wh.state}/results_batches/{epoch_id}")
+        done = log.completed()
         for d in _batch_dates(arrived(part)):
+            if d in done:
+                continue
             newer = arrived(landed).where(F.col("file_date") > d).select("race_id")
             rows = arrived(landed).where(F.col("file_date") == d).join(newer, "race_id", "left_anti")
             ingest.load_fact(spark, wh, "results", rows, d, data_source, now)
+            log.record(d)
 
     return _run(feed_stream(spark, source, "results", files_per_trigger), apply, checkpoint, available_now)
 

@@ -131,14 +131,15 @@ def test_drop_then_append_and_history_are_rerun_safe(spark, small, workdir):
 def test_chain_equals_the_declarative_presentation_tables(spark, odd, workdir):
     fs = E.feeds(spark, odd)
     wh = Warehouse(workdir)
-    chain.replay(spark, wh, fs, with_presentation=True)
+    now = dt.datetime(2030, 1, 1)
+    chain.replay(spark, wh, fs, now=now, with_presentation=True)
     rr = chain._presentation(spark, wh, "race_results")
-    expected_rr = marts.race_results(fs)
-    assert same_rows(rr, expected_rr, [c for c in expected_rr.columns if c != "ingestion_time"])
+    expected_rr = marts.race_results(fs, now)
+    assert same_rows(rr, expected_rr, expected_rr.columns)
     for table, fn in (("driver_standings", marts.driver_standings), ("constructor_standings", marts.constructor_standings)):
         exp = fn(expected_rr)
         assert same_rows(chain._presentation(spark, wh, table), exp, exp.columns)
-    exp = marts.calculated_race_results(fs)
+    exp = marts.calculated_race_results(fs, now)
     assert same_rows(chain._presentation(spark, wh, "calculated_race_results"), exp, exp.columns)
 
 

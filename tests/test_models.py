@@ -173,3 +173,37 @@ def test_pagerank_gives_dangling_winners_their_due(spark):
     assert set(scores) == {1, 2, 3}
     assert scores[1] > scores[2] > scores[3]
     assert sum(scores.values()) == pytest.approx(1.0)
+
+
+def test_strengths_expect_the_actual_wins(spark, state):
+    got = {r.driver_id: r for r in models.driver_strength_ratings(state["results"]).collect()}
+    races = defaultdict(list)
+    for r in state["results"].where(F.col("position").isNotNull()).select("race_id", "driver_id", "position").collect():
+        races[r.race_id].append((r.driver_id, r.position))
+    expected, wins, duels = defaultdict(float), defaultdict(int), defaultdict(int)
+    for entries in races.values():
+        for a, pa in entries:
+            for b, pb in entries:
+                if pa != pb:
+                    duels[a] += 1
+                    wins[a] += pa < pb
+                    expected[a] += got[a].strength / (got[a].strength + got[b].strength)
+    assert set(got) == {d for entries in races.values() for d, _ in entries}
+    for d, r in got.items():
+        assert (r.comparisons, r.wins) == (duels[d], wins[d])
+        assert expected[d] + 2 * r.strength / (r.strength + 1) == pytest.approx(wins[d] + 1, abs=1e-3)
+    assert sum(r.strength / (1 + r.strength) for r in got.values()) == pytest.approx(len(got) / 2, abs=1e-4)
+
+
+def test_strengths_of_two_drivers(spark):
+    # Made-up results: driver 1 beats 2 in both races; nobody is placed with 3, and 4 isn't placed.
+    res = feed(spark, "results", [
+        dict(result_id=i, race_id=r, driver_id=d, position=p, file_date="2024-01-01")
+        for i, (r, d, p) in enumerate([(1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 2, 9), (3, 3, 1), (3, 4, None)])
+    ])
+    out = {r.driver_id: r for r in models.driver_strength_ratings(res).collect()}
+    assert set(out) == {1, 2, 3} and out[3].strength == pytest.approx(1) and out[3].comparisons == 0
+    s = out[1].strength
+    assert out[2].strength == pytest.approx(1 / s)
+    # Of three wins with the fixed opponent's, two are over driver 2: 2s / (s + 1/s) + 2s / (s + 1) = 3.
+    assert 2 * s / (s + 1 / s) + 2 * s / (s + 1) == pytest.approx(3)
