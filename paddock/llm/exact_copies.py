@@ -135,8 +135,9 @@ def exact_copies(docs: DataFrame, moduli: tuple[int, ...] = MODULI) -> DataFrame
     marks = fingerprints(docs, moduli).checkpoint()
     key = ["fingerprint", "n_bytes"]
     groups = marks.groupBy(*key).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    proposed = groups.where("group_size > 1")
-    members = marks.join(proposed.select(*key), key).select("doc_id", *key).distinct()
+    # Stored, as Spark splits a hot key's rows only in a join of plain shuffles, with no aggregate before or after it.
+    proposed = groups.where("group_size > 1").checkpoint()
+    members = marks.join(proposed.select(*key), key).select("doc_id", *key).repartition("doc_id").distinct()
     texts = docs.select("doc_id", normalised(F.col("text")).alias("text")).join(members.hint("shuffle_hash"), "doc_id")
 
     starts = F.sequence(F.lit(0), F.greatest(F.length("text") - 1, F.lit(0)), F.lit(COMPARED_CHARS))
