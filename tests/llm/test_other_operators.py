@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 
 from paddock.llm import chat, components, page_text, vector_forest
 
@@ -34,6 +35,21 @@ def test_vector_links_agree_with_all_cosines(spark):
     assert all(out[i].n_links == 0 and out[i].component_id == i and out[i].kept for i in range(200, 205))
 
 
+def test_links_of_large_dense_groups_are_all_counted(spark):
+    rng = np.random.default_rng(2)
+    centres = np.eye(16)[:3]
+    # A tight group, one with cosines on both sides of the threshold, and a small one.
+    points = np.concatenate([c + rng.normal(size=(n, 16)) * s for c, n, s in zip(centres, (9000, 9000, 50), (0.01, 0.08, 0.08))])
+    points[1] = points[0]
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)})
+    out = vector_forest.linked_vectors(spark.createDataFrame(table)).orderBy("vec_id").toPandas()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    expected = np.concatenate([(unit[i:i + 1000] @ unit.T >= 0.9).sum(axis=1) - 1 for i in range(0, len(unit), 1000)])
+    assert expected[9000:18000].min() < 8000 < expected[9000:18000].max()
+    assert out["n_links"].tolist() == expected.tolist()
+    assert set(out["component_id"]) == {0, 9000, 18000}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(50)]
     out = dict(components.components(spark.createDataFrame(links, "a long, b long")).collect())
