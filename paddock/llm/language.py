@@ -27,8 +27,10 @@ UNKNOWN_LANGUAGE = "und"
 # About this many labelled documents of each language are learned from.
 TRAINING_DOCUMENTS = 2000
 TRAINING_PASSES = 2
-# Longer words are not learned from; they are still scored.
+# Longer words, as in languages written without spaces, are learned from in runs of this many letters.
 TRAINING_WORD = 32
+# Words and runs that are learned from at once.
+TRAINING_STEP = 8192
 SMOOTHING = 0.1
 # Array cells of one step.
 STEP_CELLS = 1 << 18
@@ -135,13 +137,13 @@ def learn_languages(labelled: DataFrame, model_file: str | None = None, document
                 for rows, texts in text_parts(batch.column(1)):
                     words, codes, at = letter_words(texts)
                     of = labels[rows][at]
-                    short = np.array([len(w) <= TRAINING_WORD for w in words], bool)
                     for i in np.unique(of):
-                        n = np.bincount(codes[of == i], minlength=len(words)) * short
-                        used = np.nonzero(n)[0]
-                        if len(used):
-                            totals[:, i] += expected_pieces(
-                                vocabulary, odds[:, i], [words[j] for j in used.tolist()], n[used].astype(float))
+                        n = np.bincount(codes[of == i], minlength=len(words))
+                        runs = [(words[j][k:k + TRAINING_WORD], n[j]) for j in np.nonzero(n)[0].tolist()
+                                for k in range(0, len(words[j]), TRAINING_WORD)]
+                        for k in range(0, len(runs), TRAINING_STEP):
+                            some, times = zip(*runs[k:k + TRAINING_STEP])
+                            totals[:, i] += expected_pieces(vocabulary, odds[:, i], list(some), np.array(times, float))
             piece, language = np.nonzero(totals)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(piece), pa.array(language), pa.array(totals[piece, language])], names=["piece", "language", "n"])
