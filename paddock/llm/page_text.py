@@ -7,8 +7,10 @@ element with the largest sum holds the text. The smallest density on the path
 from the body to it is the threshold for others: text that is spread over
 several containers is taken whole.
 
-Elements that are never part of an article by their tag, role or class name
-are taken out before densities are computed.
+Elements that are never part of an article by their tag or role are taken out
+before densities are computed. Class names, ids and forms only propose that:
+where the elements of one name hold more text than all that nothing speaks
+against, as wrappers around the page or its text blocks do, they stay.
 """
 
 from __future__ import annotations
@@ -25,18 +27,22 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Their content is not markup.
 RAW = frozenset("script style textarea title xmp noembed noframes".split())
 DROPPED = frozenset(
-    "head script style textarea title xmp noembed noframes noscript template nav footer aside form button select "
+    "head script style textarea title xmp noembed noframes noscript template nav footer aside button select "
     "option iframe object svg math canvas audio video dialog menu fieldset label".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
-DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu menubar".split())
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar".split())
 # Words of class names and ids that mark other things than the article.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs footer header masthead comment comments disqus replies cookie cookies consent "
     "notice notices alert newsletter subscribe subscription signup login search share sharing social related "
     "recommended widget popup modal pagination".split())
+# What readers write may be longer than the article; it doesn't hold the page's main heading.
+REPLIES = frozenset("comment comments disqus replies".split())
+# With this many characters outside, a longer part without the main heading is not the article.
+RUNNING = 250
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 ARTICLE = frozenset(["article", "main"])
 # What an opening tag closes, and the elements beyond which it doesn't reach.
@@ -55,33 +61,70 @@ _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 class Element:
     """An element with its children in order; text between them are strings."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "children", "dropped", "names", "chars", "link_chars", "tags", "link_tags", "density", "sum")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Element | str] = []
+        # Names that speak against the element.
+        self.names: frozenset[str] = frozenset()
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
-def marked(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element is not part of an article, by its tag and attributes."""
+def marked(tag: str, attributes: str, inside_article: bool) -> tuple[bool, frozenset[str]]:
+    """Whether an element is surely not part of an article, and the names that speak against it."""
     if tag in DROPPED or tag == "header" and not inside_article:
-        return True
+        return True, frozenset()
+    names = {"form"} if tag == "form" else set()
     if tag in ("html", "body") or not attributes:
-        return False
+        return False, frozenset(names)
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = html.unescape("".join(values))
         if name.lower() == "hidden" or name.lower() == "role" and value.lower() in DROPPED_ROLES:
-            return True
+            return True, frozenset()
+        if name.lower() == "role" and value.lower() == "form":
+            names.add("form")
         if name.lower() in ("class", "id") and tag != "main":
             for one in value.split():
                 words = [w.lower() for w in _NAME.findall(one)]
                 # The header of an article is part of it, and "has-sidebar" is not a sidebar.
                 if words and {words[0], words[-1]} & DROPPED_NAMES and words[0] not in ("has", "with", "no") and not (
                         inside_article and words[-1] == "header"):
-                    return True
-    return False
+                    names.add(one)
+    return False, frozenset(names)
+
+
+def settle(root: Element) -> None:
+    """Drop the elements that names speak against, without those names that the page's text stands under."""
+    held: dict[frozenset[str], int] = {}
+    headed: set[str] = set()
+    named = []
+    stack = [(root, root.names)]
+    while stack:
+        node, names = stack.pop()
+        if node.dropped:
+            continue
+        if node.names:
+            named.append(node)
+        if node.tag in ("h1", "main"):
+            headed |= names
+        for child in node.children:
+            if isinstance(child, Element):
+                stack.append((child, names | child.names if child.names else names))
+            elif node.tag != "a":
+                held[names] = held.get(names, 0) + len(child.strip())
+    against = frozenset().union(*(n.names for n in named))
+    while against:
+        rest = sum(n for names, n in held.items() if not names & against)
+        sizes = {name: sum(n for names, n in held.items() if name in names) for name in against}
+        kept = [name for name in against if sizes[name] > rest and (
+            name in headed or rest < RUNNING and not REPLIES & {w.lower() for w in _NAME.findall(name)})]
+        if not kept:
+            break
+        against -= {max(kept, key=lambda name: (sizes[name], name))}
+    for node in named:
+        node.dropped = bool(node.names & against)
 
 
 def parse(page: str) -> Element:
@@ -121,7 +164,9 @@ def parse(page: str) -> Element:
         above: Element | None = node
         while above and above.tag not in ARTICLE:
             above = above.parent
-        new = Element(tag, node, inside or marked(tag, attributes, above is not None))
+        surely, names = marked(tag, attributes, above is not None)
+        new = Element(tag, node, inside or surely)
+        new.names = names
         node.children.append(new)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
@@ -129,6 +174,7 @@ def parse(page: str) -> Element:
         elif tag not in VOID:
             node = new
     add(page[at:])
+    settle(root)
     return root
 
 

@@ -23,6 +23,23 @@ def test_article_without_what_surrounds_it(spark):
     assert [out[i].text for i in range(2, 6)] == ["", "", "plain < 5", "ab"] and out[5].n_chars == 2
 
 
+def test_wrappers_with_telling_names_keep_the_article():
+    texts = [f"Paragraph {i} goes on for a while, with some words about tea, and then it ends after a few more." for i in range(4)]
+    body = "".join(f"<p>{t}</p>" for t in texts)
+    side = '<div class="sidebar"><p>Other things to read.</p></div><nav><a href=x>Home</a><a href=y>News</a></nav>'
+    comments = f'<div id="comments">{"<p>A made-up comment that says a lot about it.</p>" * 30}</div>'
+    pages = [
+        "".join(f'<div class="elementor-widget"><p>{t}</p></div>' for t in texts) + side,
+        f'<div class="widget Blog"><div class="post">{body}</div></div>{side}',
+        f'<div class="page-with-sidebar"><div>{body}</div>{side}</div>',
+        f'<article><div class="social-science">{body}</div></article>{side}',
+        f'<form method="post" action="page.aspx"><div>{body}</div>{side}</form>',
+        f"<div>{body}</div>{side}{comments}",
+    ]
+    for page in pages:
+        assert page_text.main_text(f"<html><body>{page}</body></html>") == "\n\n".join(texts)
+
+
 def test_vector_links_agree_with_all_cosines(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(40, 8)).repeat(4, axis=0) + rng.normal(size=(160, 8)) * 0.1
