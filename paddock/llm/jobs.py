@@ -11,9 +11,11 @@ from paddock.llm import (
     licences,
     mixture,
     page_text,
+    pivot_search,
     segmentation,
     token_lengths,
     vector_forest,
+    whitening,
 )
 
 
@@ -64,3 +66,14 @@ def near_vectors(spark: SparkSession, base: str) -> DataFrame:
 def document_licences(spark: SparkSession, base: str) -> DataFrame:
     """All licence notices in the documents."""
     return licences.find_licences(_table(spark, base, "documents"))
+
+
+def highest_products(spark: SparkSession, base: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the highest inner product."""
+    vectors = _table(spark, base, "embeddings")
+    return pivot_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whitened(_table(spark, base, "embeddings"))
