@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.pieces import Lattice, Vocabulary, default_model, text_parts
+from paddock.llm.shares import hash_limit, hash_place
 
 UNKNOWN_LANGUAGE = "und"
 # About this many labelled documents of each language are learned from.
@@ -35,7 +36,7 @@ SMOOTHING = 0.1
 # Array cells of one step.
 STEP_CELLS = 1 << 18
 # Characters between two rescalings of a word's probabilities.
-RESCALE = 16
+RESCALE = 4
 
 
 @dataclass(frozen=True)
@@ -72,10 +73,11 @@ def forward(lattice: Lattice, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     for e, n, node, before, pieces in lattice.steps():
         sums[node] = np.einsum("nlk,nlk->nk", sums[before], odds[pieces])
         if e % RESCALE == 0:
+            # Relative to the newest node, what later ones need stays in range however long the word is.
             window = node[:, None] - np.arange(min(e, lattice.longest) + 1)
-            most = sums[window].max(axis=1)
-            sums[window] /= most[:, None]
-            scale[:n] += np.log(most)
+            newest = sums[node]
+            sums[window] /= newest[:, None]
+            scale[:n] += np.log(newest)
     return sums, scale
 
 
@@ -93,19 +95,23 @@ def word_scores(vocabulary: Vocabulary, odds: np.ndarray, words: list[str]) -> n
 def expected_pieces(vocabulary: Vocabulary, odds: np.ndarray, words: list[str], counts: np.ndarray) -> np.ndarray:
     """How often each piece is expected in ``counts`` occurrences of the words, over all segmentations."""
     lattice = Lattice(vocabulary, words)
-    sums = np.zeros(len(lattice.chars) + len(words))
-    sums[lattice.nodes] = 1
+    with np.errstate(divide="ignore"):
+        log_odds = np.log(odds)
+    # In logarithms, as a long run of rare letters is less likely than the smallest number.
+    upto = np.full(len(lattice.chars) + len(words), -np.inf)
+    upto[lattice.nodes] = 0
     steps = list(lattice.steps())
     for _, _, node, before, pieces in steps:
-        sums[node] = (sums[before] * odds[pieces]).sum(axis=1)
-    rest = np.zeros_like(sums)
-    rest[lattice.nodes + lattice.lengths] = counts[lattice.order] / sums[lattice.nodes + lattice.lengths]
+        upto[node] = np.logaddexp.reduce(upto[before] + log_odds[pieces], axis=1)
+    ends = lattice.nodes + lattice.lengths
+    rest = np.full_like(upto, -np.inf)
+    rest[ends] = np.log(counts[lattice.order]) - upto[ends]
     out = np.zeros(len(odds))
     for _, _, node, before, pieces in reversed(steps):
-        flow = rest[node][:, None] * odds[pieces]
+        flow = rest[node][:, None] + log_odds[pieces]
         # The nodes before one step's are different for each word and piece length.
-        rest[before] += flow
-        out += np.bincount(pieces.ravel(), (flow * sums[before]).ravel(), len(odds))
+        rest[before] = np.logaddexp(rest[before], flow)
+        out += np.bincount(pieces.ravel(), np.exp(flow + upto[before]).ravel(), len(odds))
     return out
 
 
@@ -124,10 +130,10 @@ def learn_languages(labelled: DataFrame, model_file: str | None = None, document
     if not languages:
         return LanguageModel(languages, vocabulary, odds)
     chosen = spark.createDataFrame(
-        [(r.lang, i, int(min(1, documents / r["count"]) * 1_000_000)) for i, r in enumerate(counts)],
-        "lang string, language int, parts long")
+        [(r.lang, i, hash_limit(documents / r["count"])) for i, r in enumerate(counts)],
+        "lang string, language int, highest long")
     sample = labelled.join(F.broadcast(chosen), "lang").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("parts")).select("language", "text")
+        hash_place("doc_id") <= F.col("highest")).select("language", "text")
 
     for _ in range(TRAINING_PASSES):
         def run(batches: Iterator[pa.RecordBatch], odds: np.ndarray = odds) -> Iterator[pa.RecordBatch]:

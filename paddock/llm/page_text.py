@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,8 +42,10 @@ DROPPED_NAMES = frozenset(
     "recommended widget popup modal pagination".split())
 # What readers write may be longer than the article; it doesn't hold the page's main heading.
 REPLIES = frozenset("comment comments disqus replies".split())
-# With this many characters outside, a longer part without the main heading is not the article.
-RUNNING = 250
+# What is advertised is never the article, however little else a page says.
+ADVERTS = frozenset("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion".split())
+# Other parts without the main heading can only be the article if they hold this many times the text of the rest.
+MOST = 10
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 ARTICLE = frozenset(["article", "main"])
 # What an opening tag closes, and the elements beyond which it doesn't reach.
@@ -55,19 +58,24 @@ _TAG = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 _SPACE = re.compile(r"\s+")
+_SAID = re.compile(r"[^\W_]")
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class Element:
     """An element with its children in order; text between them are strings."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "names", "chars", "link_chars", "tags", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "children", "dropped", "names", "in_article", "chars", "link_chars", "said", "tags", "link_tags",
+                 "density", "sum")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Element | str] = []
         # Names that speak against the element.
         self.names: frozenset[str] = frozenset()
+        self.in_article: bool = tag in ARTICLE or parent is not None and parent.in_article
+        # ``said`` is whether there are letters or digits outside links.
+        self.said = False
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -119,7 +127,7 @@ def settle(root: Element) -> None:
         rest = sum(n for names, n in held.items() if not names & against)
         sizes = {name: sum(n for names, n in held.items() if name in names) for name in against}
         kept = [name for name in against if sizes[name] > rest and (
-            name in headed or rest < RUNNING and not REPLIES & {w.lower() for w in _NAME.findall(name)})]
+            name in headed or sizes[name] > MOST * rest and not (REPLIES | ADVERTS) & {w.lower() for w in _NAME.findall(name)})]
         if not kept:
             break
         against -= {max(kept, key=lambda name: (sizes[name], name))}
@@ -131,11 +139,21 @@ def parse(page: str) -> Element:
     """The tree of a page, however broken its markup is."""
     root = node = Element("html", None)
     at = 0
+    # How many elements of each tag are open.
+    opened: Counter[str] = Counter()
 
     def add(text: str) -> None:
         if text:
             node.children.append(html.unescape(text))
 
+    def leave(target: Element) -> Element:
+        """Close all elements up to and including this one."""
+        now = node
+        while now is not target.parent:
+            opened[now.tag] -= 1
+            now = now.parent
+        return now
+
     while found := _TAG.search(page, at):
         add(page[at:found.start()])
         at = found.end()
@@ -144,27 +162,24 @@ def parse(page: str) -> Element:
             continue
         tag = tag.lower()
         if closing:
-            target: Element | None = node
+            target: Element | None = node if opened[tag] else None
             while target and target.tag != tag:
                 # A closing inline tag doesn't end the block around it.
                 target = None if tag in INLINE and target.tag not in INLINE else target.parent
             if target and target.parent:
-                node = target.parent
+                node = leave(target)
             continue
         closed = CLOSES.get(tag) or (frozenset(["p"]) if tag not in INLINE and tag not in RAW else frozenset())
         target = node
-        while target.parent and target.tag not in closed and target.tag not in SCOPES:
+        while any(opened[t] for t in closed) and target.parent and target.tag not in closed and target.tag not in SCOPES:
             target = target.parent
         if target.tag in closed and target.parent:
-            node = target.parent
+            node = leave(target)
             # A row closes the cell and the row before it.
             while tag == "tr" and node.tag in closed and node.parent:
-                node = node.parent
+                node = leave(node)
         inside = node.dropped
-        above: Element | None = node
-        while above and above.tag not in ARTICLE:
-            above = above.parent
-        surely, names = marked(tag, attributes, above is not None)
+        surely, names = marked(tag, attributes, node.in_article)
         new = Element(tag, node, inside or surely)
         new.names = names
         node.children.append(new)
@@ -173,6 +188,7 @@ def parse(page: str) -> Element:
             at = end.end() if end else len(page)
         elif tag not in VOID:
             node = new
+            opened[tag] += 1
     add(page[at:])
     settle(root)
     return root
@@ -194,14 +210,16 @@ def measure(nodes: list[Element], body: Element) -> None:
     for node in reversed(nodes):
         own = sum(len(_SPACE.sub("", c)) for c in node.children if isinstance(c, str))
         node.chars += own
+        node.said = node.said or own > 0 and any(_SAID.search(c) for c in node.children if isinstance(c, str))
         if node.tag == "a":
-            node.link_chars, node.link_tags = node.chars, node.tags + 1
+            node.link_chars, node.link_tags, node.said = node.chars, node.tags + 1, False
         if node.parent:
             above = node.parent
             above.chars += node.chars
             above.link_chars += node.link_chars
             above.tags += node.tags + 1
             above.link_tags += node.link_tags
+            above.said = above.said or node.said
     share = body.link_chars / max(1, body.chars)
     for node in nodes:
         if node.chars:
@@ -245,6 +263,11 @@ def article(root: Element) -> Element | None:
     return path[top]
 
 
+def is_menu(node: Element) -> bool:
+    """Whether a block says nothing outside its links, of which it has several: its density is zero, below any threshold."""
+    return node.link_tags > 1 and not node.said and node.tag not in INLINE and node.tag not in HEADINGS
+
+
 def blocks(root: Element) -> list[str]:
     """The texts of an element's blocks in page order."""
     out, now = [], []
@@ -264,7 +287,7 @@ def blocks(root: Element) -> list[str]:
             now.append(node)
         elif node.tag == "br":
             now.append(" ")
-        elif not node.dropped:
+        elif not node.dropped and (node is root or not is_menu(node)):
             block = node.tag not in INLINE
             if block:
                 close()

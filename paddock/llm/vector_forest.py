@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components, spanning_links
+from paddock.llm.shares import hash_limit, hash_place
 
 TREES = 10
 LEAF = 1024
@@ -203,8 +204,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, trees: int = TREES, s
     sound = vectors.where(finite & F.exists("embedding", lambda x: x != 0)).select("vec_id", "embedding")
     classes = sound.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")).checkpoint()
     total, width = classes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()
-    share = int(min(1, SAMPLE / max(1, total)) * 1_000_000)
-    sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).orderBy("id").select("embedding").toArrow()
+    sample = classes.where(hash_place("id") <= hash_limit(SAMPLE / max(1, total))).orderBy("id").select("embedding").toArrow()
     sample = matrix(sample["embedding"].combine_chunks(), width)
     most = max(2.0, CELL * len(sample) / max(1, total))
     tops = [Split(sample, most, np.random.default_rng([seed, t]), []) for t in range(trees)]

@@ -40,6 +40,23 @@ def test_wrappers_with_telling_names_keep_the_article():
         assert page_text.main_text(f"<html><body>{page}</body></html>") == "\n\n".join(texts)
 
 
+def test_adverts_and_menus_are_left_out_of_short_pages():
+    menu = '<ul><li><a href="/a">Home</a></li> | <li><a href="/b">News</a></li></ul>'
+    pages = [
+        '<div class="ad"><p>Buy this tea now, it is much longer than the article is.</p></div><article><p>Short.</p></article>',
+        '<div class="ad"><p>Buy this tea now, it is much longer than the article is.</p></div><div><p>Short.</p></div>',
+        f"<main>{menu}<p>Short.</p>{menu}</main>",
+        f"<div>{menu}<p>Short.</p></div>",
+    ]
+    assert [page_text.main_text(p) for p in pages] == ["Short."] * 4
+    assert page_text.main_text("<h2><a>One</a> <a>Two</a></h2><p>See <a>this</a> and <a>that</a>.</p>") == "One Two\n\nSee this and that."
+
+
+def test_deeply_nested_pages_take_linear_time():
+    for tag in ("div", "font"):
+        assert page_text.main_text(f"<{tag}>" * 100_000 + "text" + f"</{tag}>" * 100_000) == "text"
+
+
 def test_vector_links_agree_with_all_cosines(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(40, 8)).repeat(4, axis=0) + rng.normal(size=(160, 8)) * 0.1
