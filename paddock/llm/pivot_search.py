@@ -127,10 +127,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float
         return points.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     place = f"vec_id long, embedding {kind}, pivot long, distance double"
     # Equal vectors have one key; their ids tell them apart, so that any number of them is cut up too.
-    index, asked = (
-        t.mapInArrow(keyed(as_query), place).repartitionByRange("pivot", "distance", "vec_id")
-        .sortWithinPartitions("pivot", "distance", "vec_id").mapInArrow(cut, f"{place}, block long").checkpoint()
-        for t, as_query in ((points, False), (asked.select("vec_id", "embedding"), True)))
+    key = ["pivot", "distance", "vec_id"]
+    # A ring is sent to every block of queries that needs it, so queries fill few blocks, not one in each partition.
+    few = asked.count() // (16 * BLOCK) + 1
+    index = points.mapInArrow(keyed(False), place).repartitionByRange(*key)
+    asked = asked.select("vec_id", "embedding").mapInArrow(keyed(True), place).repartitionByRange(few, *key)
+    index, asked = (t.sortWithinPartitions(*key).mapInArrow(cut, f"{place}, block long").checkpoint() for t in (index, asked))
     rings = index.groupBy("block", "pivot").agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
 
     def reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
