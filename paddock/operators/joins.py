@@ -1,29 +1,10 @@
-"""Broadcasting behind a size check.
-
-A side is shipped whole to every task only when its row count is known to be
-within ``max_rows``; beyond that the join is left to the planner, which
-shuffles both sides (and adaptive execution may still broadcast a side it
-measures as small at run time).
-"""
+"""Joins with a single row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a small side that may be broadcast (a few tens of MB for narrow rows).
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, rows: int | None = None, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    ``rows`` is the caller's known row count; without it the rows are counted
-    (one job over what is normally a small aggregated table).
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def with_scalar(df: DataFrame, scalar_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row DataFrame to every row (an equi-join on a constant key)."""

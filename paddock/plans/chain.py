@@ -3,12 +3,13 @@
 For one delivery D, after ``ingest_delivery``:
 
 1. ``build_race_results``   - D's processed results joined to D's dimensions;
-   every race D carries is replaced in ``race_results`` (stored by race
-   bucket, like the facts), even when the joins leave none of its rows.
+   every race D carries is replaced in ``race_results`` (stored by delivery,
+   like the facts), even when the joins leave none of its rows.
 2. ``build_driver_standings`` / ``build_constructor_standings`` - the
    seasons of D's race_results rows, and of the rows that these replaced, are
    recomputed from all stored race_results rows of those seasons and replace
-   their ``race_year`` partitions; other seasons are untouched.
+   their ``race_year`` partitions; other seasons are untouched. The index of
+   race_results names the seasons; their rows lie in folders by season.
 3. ``build_calculated_race_results`` - D's scored top-ten finishes are merged
    on (driver_id, race_id) into the stored scores (by race bucket): a match
    updates position, points, score and ``updated_date``; a new key is
@@ -32,6 +33,7 @@ from paddock.operators.merge import merge_columns
 from paddock.plans import ingest, marts
 from paddock.plans.ingest import BUCKET, DATA_SOURCE, DeliveryLog, race_bucket
 from paddock.sources import storage
+from paddock.sources.deliveries import DeliveredTable
 from paddock.sources.feeds import all_delivery_dates
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, PROCESSED_DDL, processed_columns
 from paddock.sources.storage import Warehouse
@@ -42,45 +44,35 @@ def _processed_delivery(spark: SparkSession, wh: Warehouse, table: str, file_dat
 
 
 def _presentation(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
-    return storage.read_table(spark, wh.presentation_path(table), PROCESSED_DDL[table] + ingest._partition_ddl(table))
+    if table == "race_results":
+        return race_results_table(spark, wh).current()
+    ddl = PROCESSED_DDL[table] + (f", {BUCKET} INT" if table == "calculated_race_results" else "")
+    return storage.read_table(spark, wh.presentation_path(table), ddl)
 
 
-def build_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now: dt.datetime | None = None) -> DataFrame:
-    """Replace D's races in the stored race_results; returns D's new race_results rows."""
-    now = now or clock()
-    results = _processed_delivery(spark, wh, "results", file_date)
-    dims = {t: ingest.read_processed(spark, wh, t) for t in DIMENSIONS}
-    rows = marts.widen_results(results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], now)
-    rows = rows.withColumn(BUCKET, race_bucket(wh.race_bucket_width))
-    path = wh.presentation_path("race_results")
-    ddl = PROCESSED_DDL["race_results"]
-    if not storage.table_exists(spark, path):
-        storage.overwrite_path(rows.hint("rebalance", BUCKET), path, [BUCKET])
-        return rows
-    races = results.select("race_id").distinct()
-    # Noted before the rows go, so that a run that stops in between can be repeated.
-    note_seasons(wh, _presentation(spark, wh, "race_results").join(races, "race_id", "left_semi"), file_date)
-    ingest.replace_races(spark, wh, path, ddl, races, rows)
-    return rows
-
-
-def note_seasons(wh: Warehouse, rows: DataFrame, file_date: str) -> None:
-    """Keep in mind that the seasons of these race_results rows need new standings because of a delivery."""
-    seasons = rows.select("race_year").distinct().withColumn("file_date", F.lit(file_date))
-    seasons.coalesce(1).write.mode("append").parquet(_seasons_left(wh))
+def race_results_table(spark: SparkSession, wh: Warehouse) -> DeliveredTable:
+    return ingest.delivered_table(spark, wh, "race_results")
 
 
-def _seasons_left(wh: Warehouse) -> str:
-    """The seasons of race_results rows that a delivery replaced."""
-    return f"{wh.state}/seasons_left"
+def build_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now: dt.datetime | None = None) -> None:
+    """Replace D's races in the stored race_results."""
+    results = _processed_delivery(spark, wh, "results", file_date)
+    dims = {t: ingest.read_processed(spark, wh, t) for t in DIMENSIONS}
+    rows = marts.widen_results(results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], now or clock())
+    carried = ingest.fact_table(spark, wh, "results").races().where(F.col("file_date") == F.lit(file_date))
+    race_results_table(spark, wh).store(rows, file_date, carried)
 
 
 def touched_seasons(spark: SparkSession, wh: Warehouse, file_date: str) -> list[int | None]:
-    """Seasons that gained or lost race_results rows by D (one value per season; NULL is a season too)."""
-    seasons = _presentation(spark, wh, "race_results").select("race_year", "file_date")
-    if storage.table_exists(spark, _seasons_left(wh)):
-        seasons = seasons.unionByName(storage.read_table(spark, _seasons_left(wh), "race_year INT, file_date STRING"))
-    return [r[0] for r in seasons.where(F.col("file_date") == file_date).select("race_year").distinct().collect()]
+    """Seasons that may have gained or lost race_results rows by D (one value per season; NULL is a season too).
+
+    These are the seasons that any delivery gave to the races D carries, taken
+    from the index of races. A delivery that was taken back counts too.
+    """
+    races = race_results_table(spark, wh).all_races()
+    carried = races.where(F.col("file_date") == F.lit(file_date)).select("race_id").distinct()
+    seasons = races.where("rows > 0").join(carried, "race_id", "left_semi").select("race_year").distinct()
+    return [r[0] for r in seasons.collect()]
 
 
 def _in_seasons(seasons: list[int | None]):
@@ -126,11 +118,8 @@ def build_calculated_race_results(
         first = source.withColumns({"created_date": ts, "updated_date": F.lit(None).cast("timestamp")})
         storage.overwrite_path(first.select(*cols, BUCKET).hint("rebalance", BUCKET), path, [BUCKET])
         return
-    buckets = ingest.touched_buckets(source)
-    if ingest.no_buckets(buckets):
-        return
     ddl = PROCESSED_DDL["calculated_race_results"]
-    stored = ingest._read_bucketed(spark, path, ddl, buckets)
+    stored = ingest._read_bucketed(spark, path, ddl, ingest.touched_buckets(source))
     src = source.withColumns({"created_date": F.lit(None).cast("timestamp"), "updated_date": F.lit(None).cast("timestamp")})
     merged = merge_columns(
         stored,
@@ -187,11 +176,16 @@ def replay(
 
 def reset_layers(spark: SparkSession, wh: Warehouse) -> None:
     """Leave every stored table of both layers without rows, and forget which deliveries were loaded."""
-    tables = {wh.processed_path(t): PROCESSED_DDL[t] for t in DIMENSIONS + FACTS}
-    tables |= {wh.presentation_path(t): PROCESSED_DDL[t] for t in PRESENTATION_TABLES}
     # The logs go first: a reload that stops early is not taken for a loaded warehouse.
-    logs = {f"{wh.state}/{name}_log": ingest.LOG_DDL for name in ("chain", "ingest", "withdrawn")}
-    for path, ddl in (logs | {_seasons_left(wh): "race_year INT, file_date STRING"} | tables).items():
+    tables = {f"{wh.state}/{name}_log": ingest.LOG_DDL for name in ("chain", "ingest", "withdrawn")}
+    tables |= {f"{wh.state}/loads": ingest.LOADS_DDL}
+    for table in DIMENSIONS + FACTS + PRESENTATION_TABLES:
+        delivered = ingest.delivered_table(spark, wh, table)
+        if delivered:
+            delivered.clear()
+        else:
+            tables[wh.processed_path(table) if table in DIMENSIONS else wh.presentation_path(table)] = PROCESSED_DDL[table]
+    for path, ddl in tables.items():
         if storage.table_exists(spark, path):
             storage.overwrite_path(spark.createDataFrame([], ddl), path)
 

@@ -3,18 +3,18 @@
 * Dimensions (circuits, races, constructors, drivers): each delivery carries
   them in full and overwrites the table; races are stored by ``race_year``.
 * Facts (results, pit_stops, lap_times, qualifying): each delivery replaces,
-  for every race it carries, all stored rows of that race. Tables are stored
-  by ``race_bucket = floor(race_id / width)``: the bucket depends only on the
-  race, so a replacement never moves rows between partitions. A load reads
-  only the touched buckets (static partition pruning on a short list),
-  computes their new content and rewrites just those buckets with dynamic
-  partition overwrite; other buckets keep their files.
+  for every race it carries, all stored rows of that race. A load cleans its
+  delivery once and stores it as the delivery's own copy; an index of races
+  says which copy counts (``paddock.sources.deliveries``). No stored file is
+  rewritten, and readers see a delivery's races only when all its rows are there.
+* Alternatively facts are stored by ``race_bucket = floor(race_id / width)``:
+  a load then rewrites the buckets that its races fall in. Upserts by key use
+  this, as they mix rows of several deliveries in one race.
 * Rows with a NULL load key (header lines read as data) are written to the
   quarantine area, partitioned by delivery, instead of being loaded.
 
-The writes are not atomic across partitions and assume one writer per
-table; reruns are safe because a load's result depends only on the stored
-table and the delivery.
+Loads assume one writer per table; reruns are safe because a load's result
+depends only on the stored table and the delivery.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from paddock.functions.expressions import add_lineage, clock
 from paddock.operators.merge import check_merge_source, keep_newest, replace_groups, upsert
 from paddock.plans import prepare
 from paddock.sources import storage
+from paddock.sources.deliveries import DeliveredTable
 from paddock.sources.feeds import csv_dates, csv_delivery_path, delivery_rows, read_csv_delivery
 from paddock.sources.schemas import DIMENSIONS, FACTS, PROCESSED_DDL, processed_columns
 from paddock.sources.storage import Warehouse
@@ -42,72 +45,64 @@ def race_bucket(width: int):
     return F.floor(F.col("race_id") / F.lit(width)).cast("int")
 
 
+def fact_table(spark: SparkSession, wh: Warehouse, table: str) -> DeliveredTable:
+    """A fact table stored by delivery."""
+    return DeliveredTable(spark, f"{wh.processed}/deliveries/{table}", PROCESSED_DDL[table])
+
+
 def read_processed(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
-    """A processed table with its declared columns (partition columns dropped)."""
-    ddl = PROCESSED_DDL[table]
+    """A processed table with its declared columns, whichever way it is stored."""
+    path, ddl = wh.processed_path(table), PROCESSED_DDL[table]
     if table in FACTS:
+        delivered = fact_table(spark, wh, table)
+        if delivered.exists() or not storage.table_exists(spark, path):
+            return delivered.current()
         ddl += f", {BUCKET} INT"
-    return storage.read_table(spark, wh.processed_path(table), ddl).select(*processed_columns(table))
-
+    return storage.read_table(spark, path, ddl).select(*processed_columns(table))
 
-# Up to this many touched buckets are listed in the scan filter (static
-# partition pruning); beyond it the stored table is semi-joined with the
-# touched buckets and dynamic partition pruning skips the others.
-LISTED_BUCKETS = 10_000
 
+def _read_bucketed(spark: SparkSession, path: str, ddl: str, buckets: DataFrame) -> DataFrame:
+    """Stored rows of the touched buckets (a one-column DataFrame); dynamic partition pruning skips the other folders."""
+    return storage.read_table(spark, path, f"{ddl}, {BUCKET} INT").join(buckets, BUCKET, "left_semi")
 
-def _read_bucketed(spark: SparkSession, path: str, ddl: str, buckets) -> DataFrame:
-    """Stored rows of the touched buckets, given as a list or as a one-column DataFrame."""
-    df = storage.read_table(spark, path, f"{ddl}, {BUCKET} INT")
-    if isinstance(buckets, DataFrame):
-        return df.join(buckets, BUCKET, "left_semi")
-    return df.where(F.col(BUCKET).isin(buckets))
 
+def touched_buckets(df: DataFrame) -> DataFrame:
+    """Buckets that rows fall in, at most one for each stored folder."""
+    return df.select(BUCKET).distinct()
 
-def touched_buckets(df: DataFrame):
-    """Buckets a delivery touches: a short sorted list, or a DataFrame when there are many.
-
-    Either way it has at most one value per stored folder; an empty result
-    means the delivery touches nothing.
-    """
-    distinct = df.select(BUCKET).distinct()
-    listed = distinct.limit(LISTED_BUCKETS + 1).collect()
-    if len(listed) <= LISTED_BUCKETS:
-        return sorted(r[0] for r in listed)
-    return distinct
 
+class Loaded(NamedTuple):
+    """How many rows a load stored and how many it quarantined, counted while they were written."""
 
-def no_buckets(buckets) -> bool:
-    """True when ``touched_buckets`` found nothing to rewrite."""
-    return isinstance(buckets, list) and not buckets
+    rows: int
+    quarantined: int
 
 
 def load_dimension(
     spark: SparkSession, wh: Warehouse, table: str, feed: DataFrame, file_date: str,
     data_source: str = DATA_SOURCE, now: dt.datetime | None = None,
-) -> None:
+) -> Loaded:
     """Overwrite a processed dimension with one delivery (repeats removed first)."""
     now = now or clock()
     rows = prepare.DIMENSION_PREPARE[table](delivery_rows(feed, file_date)).drop("file_date")
     out = add_lineage(rows, data_source, file_date, now).select(*processed_columns(table))
     partition = ["race_year"] if table == "races" else None
-    storage.overwrite_path(out, wh.processed_path(table), partition)
+    return Loaded(storage.overwrite_path(out, wh.processed_path(table), partition), 0)
 
 
 def prepare_fact_delivery(
-    table: str, feed: DataFrame, file_date: str, data_source: str, now: dt.datetime, width: int
+    table: str, feed: DataFrame, file_date: str, data_source: str, now: dt.datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """Loadable processed rows (with lineage and bucket) and quarantined raw rows of a delivery."""
+    """Loadable processed rows (with lineage) and quarantined raw rows of a delivery."""
     rows = delivery_rows(feed, file_date)
     loadable, quarantined = prepare.fact_split(table, rows)
     prepared = prepare.FACT_PREPARE[table](loadable).drop("file_date")
-    out = add_lineage(prepared, data_source, file_date, now).select(*processed_columns(table))
-    return out.withColumn(BUCKET, race_bucket(width)), quarantined
+    return add_lineage(prepared, data_source, file_date, now).select(*processed_columns(table)), quarantined
 
 
-def write_quarantine(wh: Warehouse, table: str, quarantined: DataFrame) -> None:
-    """Keep a delivery's rejected rows, replacing what an earlier run of it left."""
-    storage.overwrite_partitions(quarantined, f"{wh.quarantine}/{table}", ["file_date"])
+def write_quarantine(wh: Warehouse, table: str, quarantined: DataFrame) -> int:
+    """Keep a delivery's rejected rows, replacing what an earlier run of it left; returns how many they are."""
+    return storage.overwrite_partitions(quarantined, f"{wh.quarantine}/{table}", ["file_date"])
 
 
 def store_replacing_races(
@@ -123,10 +118,7 @@ def store_replacing_races(
     if not storage.table_exists(spark, path):
         storage.overwrite_path(out.hint("rebalance", BUCKET), path, [BUCKET])
         return
-    buckets = touched_buckets(out)
-    if no_buckets(buckets):
-        return
-    stored = _read_bucketed(spark, path, ddl, buckets)
+    stored = _read_bucketed(spark, path, ddl, touched_buckets(out))
     if mode == "replace":
         new = replace_groups(stored, out, ["race_id"])
     elif mode == "upsert":
@@ -141,10 +133,7 @@ def store_replacing_races(
 def replace_races(spark: SparkSession, wh: Warehouse, path: str, ddl: str, races: DataFrame, rows: DataFrame) -> None:
     """Give each race of ``races`` (race_id) the given rows, which may be none, in a race-bucketed table."""
     races = races.select("race_id").distinct().withColumn(BUCKET, race_bucket(wh.race_bucket_width))
-    buckets = touched_buckets(races)
-    if no_buckets(buckets):
-        return
-    stored = _read_bucketed(spark, path, ddl, buckets)
+    stored = _read_bucketed(spark, path, ddl, touched_buckets(races))
     kept = stored.join(races.select("race_id"), "race_id", "left_anti")
     new = kept.unionByName(rows.select(*kept.columns))
     # At most one value for each stored folder; a bucket without rows left is not overwritten.
@@ -156,20 +145,24 @@ def replace_races(spark: SparkSession, wh: Warehouse, path: str, ddl: str, races
 def load_fact(
     spark: SparkSession, wh: Warehouse, table: str, feed: DataFrame, file_date: str,
     data_source: str = DATA_SOURCE, now: dt.datetime | None = None, mode: str = "replace",
-) -> None:
+) -> Loaded | None:
     """Load one delivery of a fact feed: quarantine, clean, replace its races.
 
-    ``mode="upsert"`` (results only) merges on (result_id, race_id) instead,
-    refusing a delivery that holds two rows for one key.
+    ``mode="buckets"`` does the same in a table stored by race bucket.
+    ``mode="upsert"`` (results only) merges on (result_id, race_id) there,
+    refusing a delivery that holds two rows for one key. Both return None, as
+    their writes mix the rows of several deliveries.
     """
-    now = now or clock()
-    out, quarantined = prepare_fact_delivery(table, feed, file_date, data_source, now, wh.race_bucket_width)
-    keys: tuple[str, ...] = ("race_id",)
+    out, quarantined = prepare_fact_delivery(table, feed, file_date, data_source, now or clock())
     if mode == "upsert":
-        keys = ("result_id", "race_id")
-        check_merge_source(out, keys)
-    write_quarantine(wh, table, quarantined)
-    store_replacing_races(spark, wh.processed_path(table), PROCESSED_DDL[table], out, mode, keys)
+        check_merge_source(out, ("result_id", "race_id"))
+    rejected = write_quarantine(wh, table, quarantined)
+    if mode == "replace":
+        return Loaded(fact_table(spark, wh, table).store(out, file_date), rejected)
+    out = out.withColumn(BUCKET, race_bucket(wh.race_bucket_width))
+    merge = ("replace", ("race_id",)) if mode == "buckets" else (mode, ("result_id", "race_id"))
+    store_replacing_races(spark, wh.processed_path(table), PROCESSED_DDL[table], out, *merge)
+    return None
 
 
 def ingest_delivery(
@@ -181,24 +174,33 @@ def ingest_delivery(
     The loads touch separate tables, so they are submitted as
     concurrent Spark jobs from ``parallel`` driver threads (the scheduler
     shares the executors between them). Any failure is raised after all
-    submitted loads have finished.
+    submitted loads have finished. What each load stored and quarantined is
+    noted (see ``load_report``).
     """
     now = now or clock()
     tasks = [(load_dimension, t) for t in DIMENSIONS if t in feeds] + [(load_fact, t) for t in FACTS if t in feeds]
 
-    def run(task):
+    def run(task) -> tuple[str, int, int]:
         fn, table = task
-        fn(spark, wh, table, feeds[table], file_date, data_source, now)
+        return table, *fn(spark, wh, table, feeds[table], file_date, data_source, now)
 
-    if parallel <= 1:
-        for task in tasks:
-            run(task)
-        return
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = [pool.submit(run, task) for task in tasks]
         errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]
+    done = spark.createDataFrame([(file_date, *f.result(), clock()) for f in futures], LOADS_DDL)
+    done.coalesce(1).write.mode("append").parquet(f"{wh.state}/loads")
+
+
+LOADS_DDL = "file_date STRING, table_name STRING, rows BIGINT, quarantined BIGINT, loaded_at TIMESTAMP"
+
+
+def load_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Rows stored and quarantined by the last load of each delivery and table, as counted by the loads themselves."""
+    loads = storage.read_table(spark, f"{wh.state}/loads", LOADS_DDL)
+    last = loads.groupBy("file_date", "table_name").agg(F.max_by(F.struct("rows", "quarantined"), "loaded_at").alias("last"))
+    return last.select("file_date", "table_name", "last.rows", "last.quarantined")
 
 
 def load_csv_folders(
@@ -220,30 +222,38 @@ def load_csv_folders(
     return max(dates, default=None)
 
 
+def delivered_table(spark: SparkSession, wh: Warehouse, table: str) -> DeliveredTable | None:
+    """A table's storage by delivery, if it has one."""
+    if table == "race_results":
+        return DeliveredTable(spark, wh.presentation_path(table), PROCESSED_DDL[table], "race_year")
+    return fact_table(spark, wh, table) if table in FACTS else None
+
+
+def source_of(spark: SparkSession, wh: Warehouse, table: str) -> str:
+    """What SQL selects a stored table's current rows from."""
+    delivered = delivered_table(spark, wh, table)
+    path = wh.processed_path(table) if table in DIMENSIONS else wh.presentation_path(table)
+    return delivered.query() if delivered else f"parquet.`{path}`"
+
+
 def row_counts(spark: SparkSession, wh: Warehouse, tables, file_date: str | None = None) -> DataFrame:
     """table_name, rows and (when a delivery is given) delivery_rows of stored tables.
 
-    One aggregate per table, unioned; each returns a single row.
+    Tables stored by delivery are counted from their index of races, without
+    reading their rows; the others are small.
     """
     parts = []
     for table in tables:
-        df = read_processed(spark, wh, table) if table in DIMENSIONS + FACTS else storage.read_table(
-            spark, wh.presentation_path(table), PROCESSED_DDL[table] + _partition_ddl(table)
-        )
-        cols = [F.lit(table).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows")]
-        if file_date is not None:
-            cols.append(F.count_if(F.col("file_date") == F.lit(file_date)).cast("bigint").alias("delivery_rows"))
-        parts.append(df.agg(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _partition_ddl(table: str) -> str:
-    if table in ("race_results", "calculated_race_results"):
-        return f", {BUCKET} INT"
-    return ""
+        delivered = delivered_table(spark, wh, table)
+        if delivered:
+            counts = delivered.counts(file_date)
+        else:
+            df = read_processed(spark, wh, table) if table in DIMENSIONS else storage.read_table(
+                spark, wh.presentation_path(table), PROCESSED_DDL[table])
+            of_delivery = F.col("file_date") == F.lit(file_date) if "file_date" in df.columns else F.lit(False)
+            counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(of_delivery).alias("delivery_rows"))
+        parts.append(counts.select(F.lit(table).alias("table_name"), "rows", *(["delivery_rows"] if file_date is not None else [])))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Delivery log: a small table of completed deliveries, appended when a load finishes.

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.shipping import ship_by_value
-from paddock.operators.joins import broadcast_if_small, with_scalar
+from paddock.operators.joins import with_scalar
 from paddock.sources import storage
 
 ship_by_value(__name__)
@@ -118,7 +118,7 @@ def _slot_rate(train: DataFrame, rows: DataFrame, col: str, prior: float, weight
     rates = train.groupBy(col).agg(
         ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(f"{col}_rate")
     )
-    return rows.join(broadcast_if_small(rates), col, "left").fillna(prior, subset=[f"{col}_rate"])
+    return rows.join(rates, col, "left").fillna(prior, subset=[f"{col}_rate"])
 
 
 def _logit(c: str):
@@ -195,7 +195,7 @@ def driver_dominance_pagerank(
         dangling = scores.agg(F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0)).alias("_d"))
         share = scores.select("driver_id", F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(0.0).alias("_x"))
         received = (
-            rows.join(broadcast_if_small(share, n), "driver_id")
+            rows.join(share, "driver_id")
             .withColumn("_in", F.coalesce(F.sum("_x").over(behind), F.lit(0.0)))
             .groupBy("driver_id")
             .agg(F.sum("_in").alias("_in"))

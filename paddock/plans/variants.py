@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +41,19 @@ def load_laps_in_buckets(
 ) -> DataFrame:
     """Load lap-time deliveries into race buckets of width ``wh.race_bucket_width``."""
     for d in dates if dates is not None else delivery_dates(feed):
-        ingest.load_fact(spark, wh, "lap_times", feed, d, data_source, now)
+        ingest.load_fact(spark, wh, "lap_times", feed, d, data_source, now, mode="buckets")
     return ingest.read_processed(spark, wh, "lap_times")
 
 
-def _sql_literal(value) -> str:
-    return str(int(value))
+# Partitions that one statement drops.
+DROPPED_AT_ONCE = 1000
+
+
+def drop_races(spark: SparkSession, table: str, races: DataFrame) -> None:
+    """Drop the partitions of these races (race_id), a bounded number at a time."""
+    ids = (str(int(r[0])) for r in races.distinct().toLocalIterator())
+    while some := list(islice(ids, DROPPED_AT_ONCE)):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(f'PARTITION (race_id={i})' for i in some)}")
 
 
 def drop_then_append_results(
@@ -64,18 +72,13 @@ def drop_then_append_results(
     cols = processed_columns("results")
     ordered = [c for c in cols if c != "race_id"] + ["race_id"]
     for d in dates if dates is not None else delivery_dates(feed):
-        out, quarantined = ingest.prepare_fact_delivery(
-            "results", feed, d, data_source, now or clock(), wh.race_bucket_width
-        )
+        out, quarantined = ingest.prepare_fact_delivery("results", feed, d, data_source, now or clock())
         ingest.write_quarantine(wh, "results", quarantined)
         out = out.select(*ordered)
         if not spark.catalog.tableExists(table):
-            out.write.format("parquet").partitionBy("race_id").saveAsTable(table)
+            out.hint("rebalance", "race_id").write.format("parquet").partitionBy("race_id").saveAsTable(table)
             continue
-        races = [r[0] for r in out.select("race_id").distinct().collect()]
-        if races:
-            specs = ", ".join(f"PARTITION (race_id={_sql_literal(r)})" for r in races)
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+        drop_races(spark, table, out.select("race_id"))
         out.hint("rebalance", "race_id").write.insertInto(table)
     return spark.table(table).select(*cols)
 
@@ -120,7 +123,7 @@ def publish_presentation_tables(
     parts = []
     for table in PRESENTATION_TABLES:
         name = f"{namespace}.{table}"
-        storage.name_table(spark, name, wh.presentation_path(table), PROCESSED_DDL[table])
+        storage.name_table(spark, name, ingest.source_of(spark, wh, table), PROCESSED_DDL[table])
         parts.append(spark.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                      .select(F.lit(table).alias("table_name"), "rows"))
     out = parts[0]
@@ -145,7 +148,7 @@ def publish_processed_tables(
     for d in dates:
         ingest.ingest_delivery(spark, wh, feeds, d, data_source, now)
         for table in tables:
-            storage.name_table(spark, f"{namespace}.{table}", wh.processed_path(table), PROCESSED_DDL[table], refresh=True)
+            storage.name_table(spark, f"{namespace}.{table}", ingest.source_of(spark, wh, table), PROCESSED_DDL[table], refresh=True)
     last = F.lit(dates[-1] if dates else None)
     counts = [
         spark.table(f"{namespace}.{t}").agg(

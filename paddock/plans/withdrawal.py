@@ -1,16 +1,16 @@
 """Taking a faulty delivery back.
 
 Afterwards all tables are what the other loaded deliveries would have made
-them. Only the races that the delivery carried are worked out anew:
+them:
 
-* a race whose stored rows came from it gets back the rows of the latest other
-  delivery that carries it, or disappears;
+* facts and ``race_results`` keep a copy of each delivery, so their races show
+  again what the deliveries before it said, without any row being written;
 * dimensions change only when it was the newest delivery;
-* ``race_results`` follows the results, standings the seasons that gain or lose
-  rows, and scores are merged anew for its races.
+* standings follow the seasons that gain or lose rows, and scores are merged
+  anew for its races.
 
-Every step takes its rows from the feeds, so a withdrawal that was interrupted
-can be repeated. It is noted at the end; a repeated one changes nothing.
+A withdrawal that was interrupted can be repeated. It is noted at the end; a
+repeated one changes nothing.
 """
 
 from __future__ import annotations
@@ -20,19 +20,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.expressions import audit_time, clock
-from paddock.operators import current
+from paddock.functions.expressions import clock
 from paddock.plans import chain, ingest, marts, prepare
 from paddock.plans.ingest import BUCKET, DATA_SOURCE, DeliveryLog, race_bucket
-from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, PROCESSED_DDL, processed_columns
+from paddock.sources.feeds import delivery_rows
+from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, PROCESSED_DDL
 from paddock.sources.storage import Warehouse
 
 
-def carried_races(table: str, feed: DataFrame, file_date: str, dates: list[str]) -> DataFrame:
-    """Races that a delivery carries and none of ``dates`` carries later."""
-    since = feed.where(F.col("file_date").isin([d for d in dates if d > file_date] + [file_date]))
-    loadable, _ = prepare.fact_split(table, since, [])
-    return loadable.groupBy("race_id").agg(F.max("file_date").alias("_last")).where(F.col("_last") == file_date).select("race_id")
+def carried_races(results: DataFrame, file_date: str) -> DataFrame:
+    """Races that a delivery of results carries."""
+    loadable, _ = prepare.fact_split("results", delivery_rows(results, file_date), [])
+    return loadable.select("race_id").distinct()
 
 
 def restore(spark: SparkSession, wh: Warehouse, feeds: dict[str, DataFrame], file_date: str, dates: list[str],
@@ -43,26 +42,15 @@ def restore(spark: SparkSession, wh: Warehouse, feeds: dict[str, DataFrame], fil
         for table in DIMENSIONS:
             ingest.load_dimension(spark, wh, table, kept[table], max(dates, default=file_date), data_source, now)
 
-    lineage = {"data_source": F.lit(data_source), "ingestion_time": audit_time(now), BUCKET: race_bucket(wh.race_bucket_width)}
-    for table in FACTS:
-        races = carried_races(table, feeds[table], file_date, dates)
-        rows = current.current_fact(kept[table].join(races, "race_id", "left_semi"), table).withColumns(lineage)
-        ingest.replace_races(spark, wh, wh.processed_path(table), PROCESSED_DDL[table], races,
-                             rows.select(*processed_columns(table), BUCKET))
-
-    races = carried_races("results", feeds["results"], file_date, dates)
-    results = kept["results"].join(races, "race_id", "left_semi")
-    rows = marts.race_results(kept | {"results": results}, now).withColumn(BUCKET, lineage[BUCKET])
-    before = chain._presentation(spark, wh, "race_results").join(races, "race_id", "left_semi")
-    chain.note_seasons(wh, before.select("race_year").unionByName(rows.select("race_year")), file_date)
-    ingest.replace_races(spark, wh, wh.presentation_path("race_results"), PROCESSED_DDL["race_results"], races, rows)
+    for table in (*FACTS, "race_results"):
+        ingest.delivered_table(spark, wh, table).withdraw(file_date)
     for table in ("driver_standings", "constructor_standings"):
         chain.build_standings(spark, wh, file_date, table)
 
     # Scores keep what the first delivery said and take what the last one says, so later deliveries of a race don't hide this one.
-    races = carried_races("results", feeds["results"], file_date, [])
+    races = carried_races(feeds["results"], file_date)
     results = kept["results"].join(races, "race_id", "left_semi")
-    scores = marts.calculated_race_results(kept | {"results": results}, now).withColumn(BUCKET, lineage[BUCKET])
+    scores = marts.calculated_race_results(kept | {"results": results}, now).withColumn(BUCKET, race_bucket(wh.race_bucket_width))
     ingest.replace_races(spark, wh, wh.presentation_path("calculated_race_results"),
                          PROCESSED_DDL["calculated_race_results"], races, scores)
 

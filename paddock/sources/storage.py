@@ -15,7 +15,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""
@@ -119,30 +121,31 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
     return [name[len(prefix):] for name in folders(spark, path) if name.startswith(prefix)]
 
 
-def overwrite_path(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh of a table folder, partitions that have no new rows included."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
+def _write_counted(df: DataFrame, mode: str, path: str, partition_by: list[str] | None) -> int:
+    """Overwrite partitions of a table folder; returns how many rows were written, without a second pass over them."""
+    # The count comes last before the write: below a shuffle, it would be lost where there are no rows.
+    counted = Observation()
+    writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.parquet(path)
+    return counted.get["rows"]
+
+
+def overwrite_path(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Full refresh of a table folder, partitions that have no new rows included; returns its rows."""
+    return _write_counted(df, "static", path, partition_by)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Rewrite only the partitions that ``df`` has rows for; others keep their files.
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int:
+    """Rewrite only the partitions that ``df`` has rows for, and return these; others keep their files.
 
     The rows are rebalanced by the partition columns first, so each touched
     partition is written by a few tasks, and a hot partition is split by
     adaptive execution instead of landing in one task. An empty ``df``
     changes nothing.
     """
-    rebalanced = df.hint("rebalance", *partition_by)
-    (
-        rebalanced.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format("parquet")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
+    return _write_counted(df.hint("rebalance", *partition_by), "dynamic", path, partition_by)
 
 
 def clear_partitions(spark: SparkSession, path: str, column: str, values: list, ddl: str) -> None:
@@ -152,26 +155,16 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list,
         spark.createDataFrame([], ddl).drop(column).coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={name}")
 
 
-def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Add rows to a partitioned table folder."""
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("append")
-        .format("parquet")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
-
-
-def name_table(spark: SparkSession, name: str, path: str, ddl: str, refresh: bool = False) -> None:
+def name_table(spark: SparkSession, name: str, source: str, ddl: str, refresh: bool = False) -> None:
     """Make a stored table readable as ``name``, with its declared columns only.
 
-    The name is a view of the folder, so it always shows the rows now stored
-    and hides the partition columns that only lay out the files.
+    ``source`` is what to select from: a folder as ``parquet.`<path>` `` or a
+    query in brackets. The name is a view, so it always shows the rows now
+    stored and hides columns that only lay out the files.
     """
     columns = ", ".join("CAST(`{0}` AS {1}) AS `{0}`".format(*c.strip().split(" ", 1)) for c in ddl.split(","))
     create = "CREATE OR REPLACE VIEW" if refresh else "CREATE VIEW"
-    spark.sql(f"{create} {name} AS SELECT {columns} FROM parquet.`{path}`")
+    spark.sql(f"{create} {name} AS SELECT {columns} FROM {source}")
 
 
 def read_table(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:

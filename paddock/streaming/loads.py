@@ -76,7 +76,8 @@ def results_load(
         for d in _batch_dates(arrived(part)):
             if d in done:
                 continue
-            newer = arrived(landed).where(F.col("file_date") > d).select("race_id")
+            # As in a batch load, a later delivery that has nothing to load of a race leaves it alone.
+            newer = prepare.fact_split("results", arrived(landed).where(F.col("file_date") > d), [])[0].select("race_id")
             rows = arrived(landed).where(F.col("file_date") == d).join(newer, "race_id", "left_anti")
             ingest.load_fact(spark, wh, "results", rows, d, data_source, now)
             log.record(d)

@@ -14,6 +14,7 @@ from paddock.operators.merge import MergeRejected
 from paddock.plans import chain, ingest, marts, variants
 from paddock.sources import storage
 from paddock.sources.feeds import delivery_dates
+from paddock.sources.schemas import DIMENSIONS, FACTS
 from paddock.sources.storage import Warehouse
 from paddock.streaming import loads as streams
 from tests.feeds import dims, feed
@@ -94,6 +95,75 @@ def test_only_touched_buckets_are_rewritten_and_bucket_mates_survive(spark, work
                    (21, 1, 90000), (21, 2, 90000)]
 
 
+def test_new_and_resent_races_rewrite_no_file(spark, workdir):
+    rows = [dict(race_id=r, driver_id=d, lap=1, file_date=D1) for r in (1, 2, 3) for d in (1, 2)]
+    rows += [dict(race_id=4, driver_id=1, lap=1, file_date=D2), dict(race_id=2, driver_id=1, lap=1, milliseconds=5, file_date=D3)]
+    laps, wh = feed(spark, "lap_times", rows), Warehouse(workdir)
+    table = ingest.fact_table(spark, wh, "lap_times")
+    seen = {}
+    for d in (D1, D2, D3):
+        loaded = ingest.load_fact(spark, wh, "lap_times", laps, d)
+        files = files_by_partition(f"{table.path}/rows")
+        assert loaded == ({D1: 6, D2: 1, D3: 1}[d], 0) and seen.items() <= files.items()
+        seen = files
+    stored = ingest.read_processed(spark, wh, "lap_times")
+    assert same_rows(stored, current.current_fact(laps, "lap_times"))
+    assert [tuple(r) for r in table.counts(D3).collect()] == [(6, 1)] and stored.count() == 6
+    # An older delivery that is loaded again replaces what came after it: the last load counts.
+    ingest.load_fact(spark, wh, "lap_times", laps, D1)
+    assert sorted((r.race_id, r.file_date) for r in stored_again(spark, wh).collect()) == [(r, D1) for r in (1, 1, 2, 2, 3, 3)] + [(4, D2)]
+
+
+def stored_again(spark, wh):
+    return ingest.read_processed(spark, wh, "lap_times").select("race_id", "file_date")
+
+
+def test_a_load_that_stops_before_its_index_is_written_stays_unseen(spark, workdir, monkeypatch):
+    laps = feed(spark, "lap_times", [dict(race_id=1, driver_id=1, lap=n, file_date=d) for n, d in ((1, D1), (2, D1), (1, D2))])
+    wh = Warehouse(workdir)
+    ingest.load_fact(spark, wh, "lap_times", laps, D1)
+    write = storage.overwrite_path
+
+    def failing(df, path, partition_by=None):
+        if "/races/" in path:
+            raise OSError("the cluster went away")
+        return write(df, path, partition_by)
+
+    monkeypatch.setattr(storage, "overwrite_path", failing)
+    with pytest.raises(OSError):
+        ingest.load_fact(spark, wh, "lap_times", laps, D2)
+    monkeypatch.undo()
+    assert ingest.read_processed(spark, wh, "lap_times").count() == 2
+    ingest.load_fact(spark, wh, "lap_times", laps, D2)
+    assert ingest.read_processed(spark, wh, "lap_times").count() == 1
+
+
+def test_each_delivery_is_cleaned_once_and_reports_its_rows(spark, odd, workdir):
+    fs, wh = E.feeds(spark, odd), Warehouse(workdir)
+    dates = chain.replay(spark, wh, fs)
+    report = {(r.file_date, r.table_name): (r.rows, r.quarantined) for r in ingest.load_report(spark, wh).collect()}
+    for d in (dates[0], dates[-1]):
+        for t in ("results", "lap_times", "pit_stops", "qualifying"):
+            rows, bad = ingest.prepare_fact_delivery(t, fs[t], d, "x", dt.datetime(2030, 1, 1))
+            assert report[d, t] == (rows.count(), bad.count())
+        assert report[d, "drivers"] == (current.dimension_at(fs["drivers"], "drivers", d).count(), 0)
+    counts = {r.table_name: (r.rows, r.delivery_rows) for r in ingest.row_counts(spark, wh, DIMENSIONS + FACTS, dates[-1]).collect()}
+    for t in DIMENSIONS + FACTS:
+        stored = ingest.read_processed(spark, wh, t)
+        assert counts[t] == (stored.count(), stored.where(F.col("file_date") == dates[-1]).count())
+
+
+def test_seasons_to_recompute_come_from_the_index_of_races(spark, workdir, monkeypatch):
+    races = [dict(race_id=r, season=2018 + r) for r in (1, 2, 3)]
+    fs = dims(spark, (D1, D2), races=races, drivers=[dict(driver_id=1)])
+    fs["results"] = feed(spark, "results", [dict(result_id=i, race_id=r, driver_id=1, file_date=d)
+                                            for i, (r, d) in enumerate([(1, D1), (2, D1), (2, D2), (3, D2)])])
+    wh = Warehouse(workdir)
+    chain.replay(spark, wh, fs, with_presentation=True)
+    monkeypatch.setattr(type(chain.race_results_table(spark, wh)), "copies", None)
+    assert sorted(chain.touched_seasons(spark, wh, D2)) == [2020, 2021]
+
+
 def test_upsert_mode_keeps_rows_a_resent_race_leaves_out_and_refuses_repeated_keys(spark, workdir):
     res = feed(spark, "results", [
         dict(result_id=1, race_id=1, driver_id=1, file_date=D1), dict(result_id=2, race_id=1, driver_id=2, file_date=D1),
@@ -260,6 +330,17 @@ def test_results_stream_restarts_without_losing_or_repeating_a_delivery(spark, o
     assert same_rows(ingest.read_processed(spark, wh, "results"), current.current_fact(fs["results"], "results"))
 
 
+def test_a_stream_keeps_races_of_which_only_unusable_rows_are_sent_again(spark, workdir):
+    # A later delivery holds one row of race 1, without a driver.
+    rows = [dict(result_id=1, race_id=1, driver_id=1, file_date=D1), dict(result_id=2, race_id=1, driver_id=None, file_date=D2)]
+    results = feed(spark, "results", rows)
+    _land(spark, results, f"{workdir}/landing", (D1, D2))
+    wh = Warehouse(f"{workdir}/wh")
+    streams.await_all(streams.results_load(spark, f"{workdir}/landing/*/*.parquet", wh, f"{workdir}/a"))
+    stored = ingest.read_processed(spark, wh, "results")
+    assert stored.count() == 1 and same_rows(stored, current.current_fact(results, "results"))
+
+
 def test_keyed_streams_restart_without_double_counting(spark, odd, workdir):
     fs = E.feeds(spark, odd, ("pit_stops",))
     dates = delivery_dates(fs["pit_stops"])
@@ -289,8 +370,7 @@ def test_publish_refuses_to_overwrite_an_existing_table(spark, small, workdir):
     assert storage.table_exists(spark, wh.presentation_path("race_results"))
 
 
-def test_many_touched_buckets_are_pruned_by_a_semi_join(spark, workdir, monkeypatch):
-    monkeypatch.setattr(ingest, "LISTED_BUCKETS", 1)
+def test_many_touched_buckets_are_pruned_by_a_semi_join(spark, workdir):
     rows = [dict(race_id=r, driver_id=1, lap=1, file_date=D1) for r in (1, 11, 21, 31)]
     rows += [dict(race_id=r, driver_id=1, lap=1, milliseconds=5, file_date=D2) for r in (1, 11)]
     laps = feed(spark, "lap_times", rows)
