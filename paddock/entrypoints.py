@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import current
-from paddock.plans import audits, chain, ingest, marts, models, prepare, racing, reports, trends, variants, withdrawal
+from paddock.plans import audits, chain, changes, ingest, managed, marts, models, prepare, racing, reports, trends, variants, withdrawal
 from paddock.sources import raw_layer, storage
 from paddock.sources.feeds import delivery_dates, latest_delivery, read_csv_feed, read_feed, read_feeds
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES, processed_columns
@@ -521,6 +521,28 @@ def publish_processed_tables(spark: SparkSession, base: str, data_source: str =
         spark, wh, feeds(spark, base), namespace or f"processed_{uuid.uuid4().hex[:8]}", data_source, now)
 
 
+def managed_processed_tables(spark: SparkSession, base: str, data_source: str = ingest.DATA_SOURCE,
+                             now: dt.datetime | None = None, namespace: str | None = None,
+                             path: str | None = None) -> DataFrame:
+    """Load every delivery and keep the processed tables as tables of the catalog; their statistics after the last one."""
+    wh = warehouse(spark, "managed", path)
+    return managed.load_managed(spark, wh, feeds(spark, base), namespace or f"managed_{uuid.uuid4().hex[:8]}", data_source, now)
+
+
+def fact_change_feed(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Store what each delivery changed in the four fact tables; changed rows per delivery, table and race."""
+    wh = warehouse(spark, "changes", path)
+    chain.replay(spark, wh, feeds(spark, base, FACTS))
+    return changes.store_changes(spark, wh)
+
+
+def delivery_load_report(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Load every delivery; the rows each load stored and quarantined, counted while they were written."""
+    wh = warehouse(spark, "load_report", path)
+    chain.replay(spark, wh, feeds(spark, base))
+    return ingest.load_report(spark, wh)
+
+
 def publish_dominance_reports(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Store the twelve dominance reports, made from the stored scores; without stored scores, build those first."""
     wh = warehouse(spark, "reports", path)

@@ -167,7 +167,7 @@ def load_fact(
 
 def ingest_delivery(
     spark: SparkSession, wh: Warehouse, feeds: dict[str, DataFrame], file_date: str,
-    data_source: str = DATA_SOURCE, now: dt.datetime | None = None, parallel: int = 4,
+    data_source: str = DATA_SOURCE, now: dt.datetime | None = None, parallel: int = 8,
 ) -> None:
     """Load one delivery into the processed tables of the given feeds.
 

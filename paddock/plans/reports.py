@@ -21,24 +21,12 @@ DRIVER = "driver_name"
 TEAM = "team_name"
 
 
-def _measures(with_avg: bool = True):
-    cols = [
+def _measures():
+    return [
         F.sum("calculated_points").cast("bigint").alias("total_points"),
         F.count(F.lit(1)).cast("bigint").alias("total_races"),
+        F.avg("calculated_points").alias("avg_points"),
     ]
-    if with_avg:
-        cols.append(F.avg("calculated_points").alias("avg_points"))
-    return cols
-
-
-def totals(scores: DataFrame, key: str) -> DataFrame:
-    """Totals per name, highest total first."""
-    return scores.groupBy(key).agg(*_measures(False)).orderBy(F.desc_nulls_last("total_points"))
-
-
-def averages(scores: DataFrame, key: str) -> DataFrame:
-    """Totals and average per name, highest average first."""
-    return scores.groupBy(key).agg(*_measures()).orderBy(F.desc_nulls_last("avg_points"))
 
 
 def era(scores: DataFrame, first: int | None, last: int | None) -> DataFrame:
@@ -48,98 +36,130 @@ def era(scores: DataFrame, first: int | None, last: int | None) -> DataFrame:
     return scores.where(F.col("race_year").between(first, last))
 
 
-def dominant(
-    scores: DataFrame, key: str, more_than: int = 50, first: int | None = None, last: int | None = None
-) -> DataFrame:
-    """Names with strictly more than ``more_than`` top-ten finishes, by average.
+def by_name(scores: DataFrame, key: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Total, number and average of the scores of each name; a season range filters rows before grouping."""
+    return era(scores, first, last).groupBy(key).agg(*_measures())
 
-    A season range, when given, filters rows before grouping.
-    """
-    grouped = era(scores, first, last).groupBy(key).agg(*_measures())
-    return grouped.where(F.col("total_races") > more_than).orderBy(F.desc_nulls_last("avg_points"))
+
+# The functions below take what ``by_name`` returns.
+
+
+def totals(names: DataFrame) -> DataFrame:
+    """Totals per name, highest total first."""
+    return names.drop("avg_points").orderBy(F.desc_nulls_last("total_points"))
 
 
-def ranked(scores: DataFrame, key: str, rank_col: str, more_than: int = 50) -> DataFrame:
+def averages(names: DataFrame) -> DataFrame:
+    """Totals and average per name, highest average first."""
+    return names.orderBy(F.desc_nulls_last("avg_points"))
+
+
+def dominant(names: DataFrame, more_than: int) -> DataFrame:
+    """Names with strictly more than ``more_than`` top-ten finishes, by average."""
+    return averages(names.where(F.col("total_races") > more_than))
+
+
+def ranked(names: DataFrame, rank_col: str, more_than: int) -> DataFrame:
     """Dominant names ranked by unrounded average; the threshold applies before ranking."""
-    grouped = scores.groupBy(key).agg(*_measures()).where(F.col("total_races") > more_than)
-    return global_rank(grouped, "avg_points", rank_col).orderBy(F.desc_nulls_last("avg_points"))
+    kept = names.where(F.col("total_races") > more_than)
+    return global_rank(kept, "avg_points", rank_col).orderBy(F.desc_nulls_last("avg_points"))
 
 
-def top_seasons(scores: DataFrame, key: str, k: int = 10, more_than: int = 50) -> DataFrame:
-    """Per season totals and averages of the names ranked in the top ``k`` (ties included).
+def top_seasons(seasons: DataFrame, names: DataFrame, key: str, k: int, more_than: int = 50) -> DataFrame:
+    """The season measures of the names ranked in the all-time top ``k`` (ties included).
 
-    The scores are read once, into totals by season and name. The all-time
-    totals and the chosen names (a distributed top-k) follow from those.
+    ``seasons`` has the measures by season and name. The names are chosen by a distributed top-k.
     """
-    average = F.col("total_points") / F.col("total_races")
-    seasons = materialize(scores.groupBy("race_year", key).agg(*_measures(False)))
-    grouped = seasons.groupBy(key).agg(*[F.sum(c).alias(c) for c in ("total_points", "total_races")])
-    grouped = materialize(grouped.where(F.col("total_races") > more_than).withColumn("avg_points", average))
-    chosen = top_k_with_ties(grouped, "avg_points", k).select(F.col(key).alias("_chosen"))
+    kept = names.where(F.col("total_races") > more_than)
+    chosen = top_k_with_ties(kept, "avg_points", k).select(F.col(key).alias("_chosen"))
     picked = seasons.join(chosen, seasons[key].eqNullSafe(chosen["_chosen"]), "left_semi")
-    return picked.withColumn("avg_points", average).orderBy(F.asc("race_year"), F.desc_nulls_last("avg_points"))
+    return picked.orderBy(F.asc("race_year"), F.desc_nulls_last("avg_points"))
+
+
+class Summary:
+    """The measures by season and name, by name, and by name within an era, from one pass over the scores.
+
+    The three groupings are grouping sets of one aggregate; its result is small and stored.
+    """
+
+    def __init__(self, scores: DataFrame, key: str, first: int = 2001, last: int = 2020):
+        self.key = key
+        within = scores.withColumn("_in_era", F.coalesce(F.col("race_year").between(first, last), F.lit(False)))
+        sets = [[F.col("race_year"), F.col(key)], [F.col(key)], [F.col("_in_era"), F.col(key)]]
+        self.groups = materialize(within.groupingSets(sets, "race_year", "_in_era", key).agg(
+            *_measures(), F.grouping("race_year").alias("_all_years"), F.grouping("_in_era").alias("_any_era")))
+        measures = [key, "total_points", "total_races", "avg_points"]
+        self.seasons = self.groups.where("_all_years = 0").select("race_year", *measures)
+        self.names = self.groups.where("_all_years = 1 and _any_era = 1").select(*measures)
+        self.era = self.groups.where("_in_era").select(*measures)
 
 
 def driver_totals(scores: DataFrame) -> DataFrame:
-    return totals(scores, DRIVER)
+    return totals(by_name(scores, DRIVER))
 
 
 def driver_averages(scores: DataFrame) -> DataFrame:
-    return averages(scores, DRIVER)
+    return averages(by_name(scores, DRIVER))
 
 
 def dominant_drivers(scores: DataFrame, more_than: int = 50) -> DataFrame:
-    return dominant(scores, DRIVER, more_than)
+    return dominant(by_name(scores, DRIVER), more_than)
 
 
 def dominant_drivers_era(scores: DataFrame, first: int = 2001, last: int = 2020, more_than: int = 50) -> DataFrame:
-    return dominant(scores, DRIVER, more_than, first, last)
+    return dominant(by_name(scores, DRIVER, first, last), more_than)
 
 
 def ranked_drivers(scores: DataFrame, more_than: int = 50) -> DataFrame:
-    return ranked(scores, DRIVER, "driver_rank", more_than)
+    return ranked(by_name(scores, DRIVER), "driver_rank", more_than)
 
 
 def top_driver_seasons(scores: DataFrame, k: int = 10) -> DataFrame:
-    return top_seasons(scores, DRIVER, k)
+    summary = Summary(scores, DRIVER)
+    return top_seasons(summary.seasons, summary.names, DRIVER, k)
 
 
 def team_totals(scores: DataFrame) -> DataFrame:
-    return totals(scores, TEAM)
+    return totals(by_name(scores, TEAM))
 
 
 def team_averages(scores: DataFrame) -> DataFrame:
-    return averages(scores, TEAM)
+    return averages(by_name(scores, TEAM))
 
 
 def dominant_teams(scores: DataFrame, more_than: int = 50) -> DataFrame:
-    return dominant(scores, TEAM, more_than)
+    return dominant(by_name(scores, TEAM), more_than)
 
 
 def dominant_teams_era(scores: DataFrame, first: int = 2001, last: int = 2020, more_than: int = 100) -> DataFrame:
-    return dominant(scores, TEAM, more_than, first, last)
+    return dominant(by_name(scores, TEAM, first, last), more_than)
 
 
 def ranked_teams(scores: DataFrame, more_than: int = 50) -> DataFrame:
-    return ranked(scores, TEAM, "team_rank", more_than)
+    return ranked(by_name(scores, TEAM), "team_rank", more_than)
 
 
 def top_team_seasons(scores: DataFrame, k: int = 10) -> DataFrame:
-    return top_seasons(scores, TEAM, k)
+    summary = Summary(scores, TEAM)
+    return top_seasons(summary.seasons, summary.names, TEAM, k)
 
 
 def publish(spark: SparkSession, scores: DataFrame, root: str) -> DataFrame:
     """Store the twelve reports below ``root``, each in a folder of its name, and return all their rows.
 
-    ``report`` names a row's report; columns that a report lacks are NULL.
+    ``report`` names a row's report; columns that a report lacks are NULL. The
+    scores are read once for the drivers and once for the teams.
     """
+    drivers, teams = Summary(scores, DRIVER), Summary(scores, TEAM)
     made = {
-        "driver_totals": driver_totals(scores), "driver_averages": driver_averages(scores),
-        "dominant_drivers": dominant_drivers(scores), "dominant_drivers_era": dominant_drivers_era(scores),
-        "ranked_drivers": ranked_drivers(scores), "top_driver_seasons": top_driver_seasons(scores),
-        "team_totals": team_totals(scores), "team_averages": team_averages(scores),
-        "dominant_teams": dominant_teams(scores), "dominant_teams_era": dominant_teams_era(scores),
-        "ranked_teams": ranked_teams(scores), "top_team_seasons": top_team_seasons(scores),
+        "driver_totals": totals(drivers.names), "driver_averages": averages(drivers.names),
+        "dominant_drivers": dominant(drivers.names, 50), "dominant_drivers_era": dominant(drivers.era, 50),
+        "ranked_drivers": ranked(drivers.names, "driver_rank", 50),
+        "top_driver_seasons": top_seasons(drivers.seasons, drivers.names, DRIVER, 10),
+        "team_totals": totals(teams.names), "team_averages": averages(teams.names),
+        "dominant_teams": dominant(teams.names, 50), "dominant_teams_era": dominant(teams.era, 100),
+        "ranked_teams": ranked(teams.names, "team_rank", 50),
+        "top_team_seasons": top_seasons(teams.seasons, teams.names, TEAM, 10),
     }
     parts = []
     for name, report in made.items():

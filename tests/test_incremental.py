@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paddock import entrypoints as E
 from paddock.operators import current
 from paddock.operators.merge import MergeRejected
-from paddock.plans import chain, ingest, marts, variants
+from paddock.plans import chain, ingest, marts, reports, variants
 from paddock.sources import storage
 from paddock.sources.feeds import delivery_dates
 from paddock.sources.schemas import DIMENSIONS, FACTS
@@ -296,6 +296,29 @@ def test_reports_follow_the_stored_scores(spark, medium, workdir):
     assert same_rows(ranked, E.ranked_drivers(spark, medium).select("driver_name", F.col("driver_rank").alias("place")))
 
 
+def test_all_reports_read_the_scores_once_for_drivers_and_once_for_teams(spark, medium, workdir):
+    scores = E.calculated_race_results(spark, medium).checkpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    out = reports.publish(spark, scores.mapInArrow(counted, scores.schema), workdir).collect()
+    assert read.value == 2 * scores.count()
+    made = {}
+    for r in out:
+        made.setdefault(r.report, []).append((r.race_year, r.name, r.total_points, r.total_races, r.avg_points, r.place))
+    for name in made:
+        single = getattr(reports, name)(scores)
+        columns = {c.removeprefix("driver_").removeprefix("team_"): c for c in single.columns}
+        expected = [tuple(r[columns[c]] if c in columns else None
+                          for c in ("race_year", "name", "total_points", "total_races", "avg_points", "rank")) for r in single.collect()]
+        assert sorted(map(str, made[name])) == sorted(map(str, expected))
+    assert len(made) == 12
+
+
 def test_streams_load_split_deliveries_whole_and_ignore_late_ones(spark, workdir):
     parts = [(D2, 1, "10"), (D2, 2, "8"), (D1, 1, "1"), (D1, 3, "1")]
     wh, landing = Warehouse(f"{workdir}/wh"), f"{workdir}/landing"
