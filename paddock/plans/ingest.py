@@ -11,7 +11,8 @@
   a load then rewrites the buckets that its races fall in. Upserts by key use
   this, as they mix rows of several deliveries in one race.
 * Rows with a NULL load key (header lines read as data) are written to the
-  quarantine area, partitioned by delivery, instead of being loaded.
+  quarantine area, partitioned by delivery, instead of being loaded. Fields of
+  text files that don't fit their type load as NULL; their lines are kept there too.
 
 Loads assume one writer per table; reruns are safe because a load's result
 depends only on the stored table and the delivery.
@@ -33,7 +34,7 @@ from paddock.operators.merge import check_merge_source, keep_newest, replace_gro
 from paddock.plans import prepare
 from paddock.sources import storage
 from paddock.sources.deliveries import DeliveredTable
-from paddock.sources.feeds import csv_dates, csv_delivery_path, delivery_rows, read_csv_delivery
+from paddock.sources.feeds import BAD_LINE, csv_dates, csv_delivery_path, delivery_rows, read_csv_delivery
 from paddock.sources.schemas import DIMENSIONS, FACTS, PROCESSED_DDL, processed_columns
 from paddock.sources.storage import Warehouse
 
@@ -71,6 +72,13 @@ def touched_buckets(df: DataFrame) -> DataFrame:
     return df.select(BUCKET).distinct()
 
 
+def write_bad_lines(wh: Warehouse, table: str, rows: DataFrame) -> None:
+    """Keep the rows of a text delivery that have fields of another type than declared, each with its whole line."""
+    if BAD_LINE in rows.columns:
+        bad = rows.where(F.col(BAD_LINE).isNotNull())
+        storage.overwrite_partitions(bad, f"{wh.quarantine}/lines/{table}", ["file_date"])
+
+
 class Loaded(NamedTuple):
     """How many rows a load stored and how many it quarantined, counted while they were written."""
 
@@ -84,6 +92,7 @@ def load_dimension(
 ) -> Loaded:
     """Overwrite a processed dimension with one delivery (repeats removed first)."""
     now = now or clock()
+    write_bad_lines(wh, table, delivery_rows(feed, file_date))
     rows = prepare.DIMENSION_PREPARE[table](delivery_rows(feed, file_date)).drop("file_date")
     out = add_lineage(rows, data_source, file_date, now).select(*processed_columns(table))
     partition = ["race_year"] if table == "races" else None
@@ -157,6 +166,7 @@ def load_fact(
     if mode == "upsert":
         check_merge_source(out, ("result_id", "race_id"))
     rejected = write_quarantine(wh, table, quarantined)
+    write_bad_lines(wh, table, delivery_rows(feed, file_date))
     if mode == "replace":
         return Loaded(fact_table(spark, wh, table).store(out, file_date), rejected)
     out = out.withColumn(BUCKET, race_bucket(wh.race_bucket_width))

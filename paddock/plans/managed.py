@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +42,8 @@ def write_whole(rows: DataFrame, name: str, buckets: int) -> None:
     writer.saveAsTable(name)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, name: str, buckets: int) -> None:
-    """Rewrite the partitions that the given rows belong to."""
-    mode = spark.conf.get(OVERWRITE_MODE)
-    # Inserts follow the session's mode, not an option of the write.
-    spark.conf.set(OVERWRITE_MODE, "dynamic")
-    try:
-        rows.repartition(buckets, "race_id").select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
-    finally:
-        spark.conf.set(OVERWRITE_MODE, mode)
-
-
 def refresh_fact(spark: SparkSession, wh: Warehouse, table: str, name: str, file_date: str, buckets: int) -> None:
-    """Bring a fact table up to date after a load of ``file_date``."""
+    """Bring a fact table up to date after a load of ``file_date``; inserts must overwrite partitions dynamically."""
     stored = ingest.fact_table(spark, wh, table)
     there = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()} if spark.catalog.tableExists(name) else None
     if there is None or f"file_date={file_date}" in there:
@@ -64,14 +54,15 @@ def refresh_fact(spark: SparkSession, wh: Warehouse, table: str, name: str, file
     losers = stored.sequence().where(F.col("file_date") == F.lit(file_date)).select("before").distinct().collect()
     dates = {file_date} | {r[0] for r in losers if r[0] is not None}
     left = {r[0] for r in stored.sequence().where("after is null").select("file_date").distinct().collect()}
-    replace_partitions(spark, stored.current().where(F.col("file_date").isin(sorted(dates & left))), name, buckets)
+    rows = stored.current().where(F.col("file_date").isin(sorted(dates & left)))
+    rows.repartition(buckets, "race_id").select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
     for date in sorted(dates - left):
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (file_date = '{date}')")
 
 
 def refresh(spark: SparkSession, wh: Warehouse, namespace: str, file_date: str, buckets: int = BUCKETS) -> None:
     """Bring the eight tables of ``namespace`` and their statistics up to date after a load of ``file_date``."""
-    for table in DIMENSIONS + FACTS:
+    def run(table: str) -> None:
         name = f"{namespace}.{table}"
         if table in DIMENSIONS:
             write_whole(ingest.read_processed(spark, wh, table), name, buckets)
@@ -79,6 +70,15 @@ def refresh(spark: SparkSession, wh: Warehouse, namespace: str, file_date: str,
             refresh_fact(spark, wh, table, name, file_date, buckets)
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
+    # Inserts follow the session's mode, not an option of the write.
+    mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(run, DIMENSIONS + FACTS))
+    finally:
+        spark.conf.set(OVERWRITE_MODE, mode)
+
 
 def statistics(spark: SparkSession, namespace: str) -> DataFrame:
     """table_name, column_name, row_count, null_count and distinct_count, as the catalog holds them."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.sources.schemas import feed_schema
@@ -71,10 +71,13 @@ CSV_WITH_HEADER = {"circuits": True, "races": True, "constructors": True, "drive
                    "pit_stops": False, "lap_times": False, "qualifying": False}
 # The last yyyy-MM-dd folder of a file's path names its delivery.
 DATE_FOLDER = r".*/(\d{4}-\d{2}-\d{2})/"
+# The whole line of a row with a field that doesn't fit its type; such fields are read as NULL.
+BAD_LINE = "bad_line"
 # Quoting as RFC 4180 (a quote inside a quoted field is doubled); text such as \N stays as it is.
-# As quoted text may hold line breaks, one task reads a file whole: large feeds come in several files.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "multiLine": "true"}
+               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_LINE}
+# The largest feeds hold numbers and times only. Text of the others may contain line breaks, so one task reads a file whole.
+ONE_LINE_ROWS = ("lap_times", "pit_stops", "qualifying")
 
 
 def csv_dates(spark: SparkSession, root: str) -> list[str]:
@@ -86,23 +89,25 @@ def csv_delivery_path(root: str, file_date: str, table: str) -> str:
     return f"{root.rstrip('/')}/{file_date}/{table}.csv"
 
 
+def csv_reader(spark: SparkSession, table: str, header: bool | None = None) -> DataFrameReader:
+    """Reads CSV files of a feed by position, with ``bad_line`` as a last column."""
+    schema = feed_schema(table).add(BAD_LINE, "string")
+    options = CSV_OPTIONS | {"multiLine": table not in ONE_LINE_ROWS, "header": CSV_WITH_HEADER[table] if header is None else header}
+    return spark.read.schema(schema).options(**options)
+
+
 def read_csv_delivery(spark: SparkSession, root: str, file_date: str, table: str,
                       header: bool | None = None) -> DataFrame:
-    """One dated CSV delivery of a feed, typed by its declared schema, with ``file_date`` added."""
-    header = CSV_WITH_HEADER[table] if header is None else header
-    reader = spark.read.schema(feed_schema(table)).options(**CSV_OPTIONS).option("header", header)
-    df = reader.csv(csv_delivery_path(root, file_date, table))
-    return df.withColumn("file_date", F.lit(file_date))
+    """One dated CSV delivery of a feed, typed by its declared schema, with ``bad_line`` and ``file_date`` added."""
+    return csv_reader(spark, table, header).csv(csv_delivery_path(root, file_date, table)).withColumn("file_date", F.lit(file_date))
 
 
 def read_csv_feed(spark: SparkSession, root: str, table: str, header: bool | None = None) -> DataFrame:
-    """Every dated CSV delivery of a feed below ``root`` as one feed table.
+    """Every dated CSV delivery of a feed below ``root`` as one feed table, ``bad_line`` included.
 
     ``file_date`` comes from each file's date folder (the file metadata
     column), so a new delivery folder is picked up without listing folders
     on the driver.
     """
-    header = CSV_WITH_HEADER[table] if header is None else header
-    reader = spark.read.schema(feed_schema(table)).options(**CSV_OPTIONS).option("header", header)
-    df = reader.csv(f"{root.rstrip('/')}/*/{table}.csv")
+    df = csv_reader(spark, table, header).csv(f"{root.rstrip('/')}/*/{table}.csv")
     return df.withColumn("file_date", F.regexp_extract(F.col("_metadata.file_path"), DATE_FOLDER, 1))

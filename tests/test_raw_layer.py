@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from paddock import entrypoints as E
+from paddock.plans import ingest
 from paddock.sources import raw_layer
 from paddock.sources.schemas import FEED_DDL, TABLES, ddl_columns
 from paddock.sources.storage import Warehouse
@@ -84,3 +87,22 @@ def test_the_chain_runs_on_dated_csv_deliveries(spark, small, workdir):
         a = ingest.read_processed(spark, wh, table).drop("ingestion_time")
         b = ingest.read_processed(spark, parquet_wh, table).drop("ingestion_time")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_lines_with_fields_of_another_type_load_with_nulls_and_are_kept(spark, workdir):
+    # Made-up lines: a header, a good one, a lap time that is no number and a lap that is no number.
+    folder = f"{workdir}/raw/2024-01-01"
+    os.makedirs(folder)
+    with open(f"{folder}/lap_times.csv", "w") as f:
+        f.write("raceId,driverId,lap,position,time,milliseconds\n1,1,1,1,1:30.000,90000\n1,1,2,1,1:31.000,slow\n1,1,last,1,1:32.000,92000\n")
+    with open(f"{folder}/constructors.csv", "w") as f:
+        f.write('id,ref,name,nationality,url\n1,a,"Team\nA",Land,u\nx,b,Team B,Land,u\n')
+    wh = Warehouse(f"{workdir}/wh")
+    ingest.load_csv_folders(spark, wh, f"{workdir}/raw")
+    laps = ingest.read_processed(spark, wh, "lap_times")
+    assert sorted((r.lap, r.milliseconds) for r in laps.collect()) == [(1, 90000), (2, None)]
+    teams = ingest.read_processed(spark, wh, "constructors")
+    assert {(r.constructor_id, r.name) for r in teams.collect()} == {(1, "Team\nA"), (None, "Team B")}
+    lines = {t: [r.bad_line for r in spark.read.parquet(f"{wh.quarantine}/lines/{t}").collect()] for t in ("lap_times", "constructors")}
+    assert sorted(line.split(",")[2] for line in lines["lap_times"]) == ["2", "lap", "last"]
+    assert [line.strip() for line in lines["constructors"]] == ["x,b,Team B,Land,u"]
