@@ -20,9 +20,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all documents with one text."""
+    """Keep the first of all documents with one text.
+
+    A row that is there several times stays once. Rows without a doc_id are left
+    out, as no later stage could tell them apart.
+    """
     kept = exact_copies.exact_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi")
+    # The join has brought rows with one doc_id together, so this needs no further shuffle.
+    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
