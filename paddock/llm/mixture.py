@@ -178,7 +178,8 @@ class Mix:
         slots = self.slots.select("source_no", "block", "pass_no", F.col("first_word").alias("from_word"), "n_words")
         start = F.greatest(F.col("from_word"), first) - first
         end = F.least(F.col("from_word") + F.col("n_words"), last + 1) - first
-        return parts.join(slots, ["source_no", "block"]).select(
+        # The slots come from a short range, so Spark would take them for few and broadcast them, however many they are.
+        return parts.join(slots.hint("merge"), ["source_no", "block"]).select(
             "doc_id", "source_no", "first_word", "size", "pass_no", start.alias("start"), end.alias("end")).where("start < end")
 
 
