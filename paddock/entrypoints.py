@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import current
-from paddock.plans import audits, chain, changes, ingest, managed, marts, models, prepare, racing, reports, trends, variants, withdrawal
+from paddock.plans import audits, chain, changes, contributions, ingest, managed, marts, models, prepare, racing, reports, trends, variants, withdrawal
 from paddock.sources import raw_layer, storage
 from paddock.sources.feeds import delivery_dates, latest_delivery, read_csv_feed, read_feed, read_feeds
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, TABLES, processed_columns
@@ -288,6 +288,12 @@ def pit_stop_outliers(spark: SparkSession, base: str) -> DataFrame:
     return racing.pit_stop_outliers(_fact(spark, base, "pit_stops", "milliseconds"), _races(spark, base))
 
 
+def undercut_gains(spark: SparkSession, base: str, within: int = 5) -> DataFrame:
+    """Time and places gained by stopping before the car just ahead."""
+    return racing.undercut_gains(
+        _fact(spark, base, "lap_times", "position", "milliseconds"), _fact(spark, base, "pit_stops", "lap"), within)
+
+
 def positions_gained(spark: SparkSession, base: str) -> DataFrame:
     return racing.positions_gained(_fact(spark, base, "results", "grid", "position"), _races(spark, base))
 
@@ -653,6 +659,18 @@ def driver_dominance_pagerank(spark: SparkSession, base: str) -> DataFrame:
     return models.driver_dominance_pagerank(spark, _fact(spark, base, "results", "position"))
 
 
+def driver_car_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of drivers adjusted for their cars, and of cars adjusted for their drivers."""
+    return contributions.driver_car_scores(_scores(spark, base))
+
+
+def live_win_chance(spark: SparkSession, base: str) -> DataFrame:
+    """Each driver's chance to win after every lap of recent seasons."""
+    return models.live_win_chance(
+        _fact(spark, base, "lap_times", "position", "milliseconds"), _fact(spark, base, "results", "position"),
+        _races(spark, base))
+
+
 def driver_strength_ratings(spark: SparkSession, base: str) -> DataFrame:
     """All drivers of all eras on one scale, whatever the order of the races."""
     return models.driver_strength_ratings(_fact(spark, base, "results", "position"))

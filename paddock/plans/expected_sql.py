@@ -303,6 +303,36 @@ SELECT p.race_id, p.lap, CAST(p.lap_median AS DOUBLE) AS lap_median,
 FROM per_lap p JOIN per_race r ON p.race_id = r.race_id
 WHERE p.lap_median > 1.2 * r.race_median"""
 
+UNDERCUT_GAINS_SQL = _ALL + """,
+pits AS (SELECT DISTINCT race_id, driver_id, lap FROM stops_cur WHERE lap IS NOT NULL),
+tries AS (
+  SELECT p.race_id, p.driver_id, p.lap, r.driver_id AS rival_id,
+         (SELECT min(q.lap) FROM pits q WHERE q.race_id = p.race_id AND q.driver_id = r.driver_id AND q.lap >= p.lap)
+           AS rival_lap
+  FROM pits p
+  JOIN laps_cur l ON l.race_id = p.race_id AND l.driver_id = p.driver_id AND l.lap = p.lap - 1
+  JOIN laps_cur r ON r.race_id = p.race_id AND r.lap = p.lap - 1 AND r.position = l.position - 1
+),
+spans AS (
+  SELECT t.race_id, t.driver_id, t.lap, t.rival_id, t.rival_lap,
+         count(x.milliseconds) FILTER (WHERE x.driver_id = t.driver_id) AS own_laps,
+         sum(x.milliseconds) FILTER (WHERE x.driver_id = t.driver_id) AS own_ms,
+         max(x.position) FILTER (WHERE x.driver_id = t.driver_id AND x.lap = t.rival_lap + 1) AS own_place,
+         count(x.milliseconds) FILTER (WHERE x.driver_id = t.rival_id) AS rival_laps,
+         sum(x.milliseconds) FILTER (WHERE x.driver_id = t.rival_id) AS rival_ms,
+         max(x.position) FILTER (WHERE x.driver_id = t.rival_id AND x.lap = t.rival_lap + 1) AS rival_place
+  FROM tries t
+  LEFT JOIN laps_cur x ON x.race_id = t.race_id AND x.driver_id IN (t.driver_id, t.rival_id)
+    AND x.lap BETWEEN t.lap AND t.rival_lap + 1
+  WHERE t.rival_lap BETWEEN t.lap + 1 AND t.lap + 5
+  GROUP BY ALL
+)
+SELECT race_id, driver_id, lap, rival_id, rival_lap,
+       CAST(CASE WHEN own_laps = rival_lap + 2 - lap AND rival_laps = rival_lap + 2 - lap THEN rival_ms - own_ms END
+            AS BIGINT) AS gained_ms,
+       own_place < rival_place AS passed
+FROM spans"""
+
 PIT_STOP_SUMMARY_SQL = _ALL + """
 SELECT race_id, driver_id, CAST(count(*) AS BIGINT) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_ms,
        avg(milliseconds) AS avg_ms, max(milliseconds) AS longest_ms

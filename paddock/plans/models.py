@@ -9,6 +9,8 @@
 * ``points_finish_classifier`` is a Spark ML logistic regression on grid,
   qualifying position and the earlier-season top-ten rates of the driver
   and team (computed with windows over per-season counts).
+* ``live_win_chance`` learns from past races who wins from which state of the
+  race, with the same means.
 * ``driver_dominance_pagerank`` iterates PageRank without forming driver
   pairs: what a driver receives from one race is a suffix sum over the
   race's finishing order, a window per race.
@@ -162,6 +164,52 @@ def points_finish_classifier(
     return scored.select("race_id", "driver_id", vector_to_array("probability")[1].alias("p_top_ten"))
 
 
+def _running_margin(laps: DataFrame) -> DataFrame:
+    """Seconds from each driver's time since the start to the best rival's after the same lap; below 0 behind it."""
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
+    field = Window.partitionBy("race_id", "lap")
+    timed = laps.withColumn("_timed", F.count("milliseconds").over(so_far)).withColumn(
+        "_total", F.when(F.col("_timed") == F.col("lap"), F.sum("milliseconds").over(so_far)))
+    rival = F.when(
+        F.col("_total") == F.min("_total").over(field), F.lead("_total").over(field.orderBy(F.asc_nulls_last("_total")))
+    ).otherwise(F.min("_total").over(field))
+    return timed.withColumn("margin", F.coalesce((rival - F.col("_total")) / 1000.0, F.lit(0.0))).drop("_timed", "_total")
+
+
+def live_win_chance(
+    laps: DataFrame, results: DataFrame, races: DataFrame, train_last: int = 2022, predict_first: int = 2023,
+    predict_last: int = 2025, weight: float = 20.0, stage: int = 10,
+) -> DataFrame:
+    """Each driver's chance to win after every lap of the seasons ``predict_first`` to ``predict_last``.
+
+    Learned from the seasons up to ``train_last``: how often a running position
+    won from that stage of a race (``stage`` laps each), the time to the best
+    rival and the share of races that the driver won in earlier seasons. A
+    logistic regression combines them, and the chances of one lap are scaled to a sum
+    of 1. Nothing after the lap is used.
+    """
+    known = races.where(F.col("race_year") <= predict_last).select("race_id", "race_year")
+    won = results.select("race_id", "driver_id", F.when(F.col("position") == 1, 1.0).otherwise(0.0).alias("label"))
+    entries = laps.select("race_id", "driver_id").distinct().join(known, "race_id").join(
+        won, ["race_id", "driver_id"], "left").fillna(0.0, subset=["label"])
+    rates = _prior_rate(entries, "driver_id", 0.1, weight)
+    rated = entries.join(rates, ["driver_id", "race_year"])
+    rows = _running_margin(laps).join(rated, ["race_id", "driver_id"]).withColumn(
+        "place", F.coalesce(F.col("position"), F.lit(-1)) * 1000 + F.least(F.floor(F.col("lap") / stage), F.lit(999)))
+    learned = F.col("race_year") <= train_last
+    rows = _slot_rate(rows.where(learned), rows, "place", 0.1, weight)
+    size = F.signum("margin") * F.log1p(F.abs("margin"))
+    features = rows.select(
+        "race_id", "driver_id", "lap", "race_year", "label", _logit("place_rate").alias("place"),
+        _logit("driver_id_rate").alias("driver"), size.alias("margin"), (size * F.col("lap") / 50.0).alias("late_margin"))
+    data = VectorAssembler(inputCols=["place", "driver", "margin", "late_margin"], outputCol="features").transform(features)
+    model = LogisticRegression(maxIter=100, regParam=1e-6).fit(data.where(learned))
+    chance = F.greatest(vector_to_array("probability")[1], F.lit(1e-12))
+    scored = model.transform(data.where(F.col("race_year").between(predict_first, predict_last))).withColumn("_p", chance)
+    return scored.select(
+        "race_id", "driver_id", "lap", (F.col("_p") / F.sum("_p").over(Window.partitionBy("race_id", "lap"))).alias("win_chance"))
+
+
 # Graph ------------------------------------------------------------------------------------------
 
 

@@ -181,6 +181,45 @@ def pit_stop_outliers(stops: DataFrame, races: DataFrame, k: float = 5.0) -> Dat
     )
 
 
+def undercut_gains(laps: DataFrame, stops: DataFrame, within: int = 5) -> DataFrame:
+    """What drivers gained by stopping before the car just ahead, which stops at most ``within`` laps later.
+
+    A row for each stop and rival one place ahead on the lap before it, unless
+    the rival stops on the same lap. ``gained_ms`` compares the times from the
+    stop to the lap after the rival's; it is NULL where one of these laps
+    has no time. ``passed`` says who is ahead on the last of them.
+
+    One window gives each lap the few that follow it, so the laps are shuffled
+    once and only those before a stop are matched with a rival's.
+    """
+    lap = F.struct("lap", "position", "milliseconds")
+    rows = laps.select(*RD, "lap", "position", F.lit(True).alias("_run"), lap.alias("_lap")).unionByName(
+        stops.where(F.col("lap").isNotNull()).select(*RD, "lap", F.col("lap").alias("_stop")), allowMissingColumns=True)
+    following = Window.partitionBy(*RD).orderBy("lap")
+    seen = rows.select(
+        *RD, "lap", "position", "_run",
+        F.min("_stop").over(following.rangeBetween(1, within + 1)).alias("_next"),
+        F.collect_list("_lap").over(following.rangeBetween(1, within + 2)).alias("_laps"),
+    ).where(F.col("_run") & F.col("position").isNotNull() & F.col("_next").isNotNull())
+    own = seen.where(F.col("_next") == F.col("lap") + 1)
+    ahead = seen.where(F.col("_next") > F.col("lap") + 1).select(
+        "race_id", "lap", (F.col("position") + 1).alias("position"), F.col("driver_id").alias("rival_id"),
+        F.col("_next").alias("rival_lap"), F.col("_laps").alias("_rival_laps"))
+
+    def total(column: str):
+        timed = F.filter(column, lambda x: (x["lap"] <= F.col("rival_lap") + 1) & x["milliseconds"].isNotNull())
+        return F.when(F.size(timed) == F.col("rival_lap") + 1 - F.col("lap"),
+                      F.aggregate(timed, F.lit(0).cast("bigint"), lambda s, x: s + x["milliseconds"]))
+
+    def last_position(column: str):
+        return F.get(F.filter(column, lambda x: x["lap"] == F.col("rival_lap") + 1), F.lit(0))["position"]
+
+    return own.join(ahead, ["race_id", "lap", "position"]).select(
+        *RD, F.col("_next").alias("lap"), "rival_id", "rival_lap",
+        (total("_rival_laps") - total("_laps")).alias("gained_ms"),
+        (last_position("_laps") < last_position("_rival_laps")).alias("passed"))
+
+
 # Results ----------------------------------------------------------------------------------------
 
 

@@ -40,6 +40,7 @@ PAIRS = [
     (E.lap_time_consistency, X.LAP_TIME_CONSISTENCY_SQL),
     (E.neutralised_laps, X.NEUTRALISED_LAPS_SQL),
     (E.pit_stop_summary, X.PIT_STOP_SUMMARY_SQL),
+    (E.undercut_gains, X.UNDERCUT_GAINS_SQL),
     (E.stint_lengths, X.STINT_LENGTHS_SQL),
     (E.pit_stop_outliers, X.PIT_STOP_OUTLIERS_SQL),
     (E.positions_gained, X.POSITIONS_GAINED_SQL),

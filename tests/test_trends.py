@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from paddock import entrypoints as E
-from paddock.plans import trends
+from paddock.plans import contributions, models, racing, trends
 
 
 def rows(df, *order):
@@ -88,3 +89,70 @@ def test_trends_have_one_row_for_each_key(spark, odd, job):
     out = job(spark, odd)
     keys = [c for c in out.columns if c in ("race_year", "round", "race_id", "driver_id", "constructor_id", "stint")]
     assert out.count() == out.select(keys).distinct().count() > 0
+
+
+def test_undercut_compares_the_laps_between_two_stops(spark):
+    """Driver 2 stops on lap 3 behind driver 1, who stops on lap 5; driver 3 stops together with driver 2."""
+    order = {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 3, 2], 4: [1, 2, 3], 5: [1, 2, 3], 6: [2, 1, 3], 7: [2, 1, 3]}
+    pits = [(1, 2, 3), (1, 3, 3), (1, 1, 5), (1, 2, None)]
+    laps = [(1, d, lap, order[lap].index(d) + 1, 100 + 20 * ((1, d, lap) in pits) + d) for lap in order for d in (1, 2, 3)]
+
+    def gains(laps, within=5):
+        return rows(racing.undercut_gains(
+            spark.createDataFrame(laps, "race_id long, driver_id long, lap int, position int, milliseconds int"),
+            spark.createDataFrame(pits, "race_id long, driver_id long, lap int"), within))
+
+    assert gains(laps) == [(1, 2, 3, 1, 5, -4, True)]
+    assert gains(laps, within=1) == []
+    untimed = [(*row[:4], None) if row[1:3] == (1, 4) else row for row in laps]
+    assert gains(untimed) == [(1, 2, 3, 1, 5, None, True)]
+    retired = [row for row in laps if row[1:3] != (1, 6)]
+    assert gains(retired) == [(1, 2, 3, 1, 5, None, None)]
+
+
+def test_driver_and_car_scores_equal_a_dense_solution(spark):
+    finishes = [(d, year, team, (d * 7 + place * 3 + (year or 0)) % 10 + 1)
+                for place, (year, team) in enumerate([(2020, "A"), (2020, None), (None, "A"), (None, None), (2021, "A")])
+                for d in range(1, 9) if (d + place) % 3]
+    finishes += finishes[:7]
+    drivers, cars = sorted({f[0] for f in finishes}), list(dict.fromkeys(f[1:3] for f in finishes))
+    design = np.array([[1.0, *[f[0] == d for d in drivers], *[f[1:3] == car for car in cars]] for f in finishes])
+    scores = np.array([f[3] for f in finishes], dtype=float)
+    penalty = np.diag([0.0] + [1.0] * (len(drivers) + len(cars)))
+    base, *effects = np.linalg.solve(design.T @ design + penalty, design.T @ scores)
+    frame = spark.createDataFrame(finishes, "driver_id long, race_year int, team_name string, calculated_points int")
+    out = contributions.driver_car_scores(frame).collect()
+    expected = {("driver", d, None, None): e for d, e in zip(drivers, effects)}
+    expected |= {("car", None, *car): e for car, e in zip(cars, effects[len(drivers):])}
+    assert {tuple(r)[:4] for r in out} == set(expected) and len(out) == len(expected)
+    for r in out:
+        own = [f[3] for f in finishes if (f[0] == r.driver_id if r.kind == "driver" else f[1:3] == (r.race_year, r.team_name))]
+        assert (r.finishes, r.avg_score) == (len(own), pytest.approx(np.mean(own)))
+        assert r.adjusted_score == pytest.approx(base + expected[tuple(r)[:4]], abs=1e-7)
+    assert contributions.driver_car_scores(frame.where("driver_id < 0")).collect() == []
+
+
+def test_win_chances_use_nothing_after_the_lap(spark):
+    """Invented races of three drivers: the leader after lap 1 usually wins; the last race is predicted."""
+    last = 24
+    races = spark.createDataFrame([(r, 2023 if r == last else 2000 + r % 20) for r in range(1, last + 1)], "race_id long, race_year int")
+    winner = {r: 1 + r % 3 if r % 5 else 1 + (r + 1) % 3 for r in range(1, last + 1)}
+    results = [(r, d, 1 if d == winner[r] else None) for r in winner for d in (1, 2, 3)]
+    laps = [(r, d, lap, 1 + (d - 1 - r) % 3, 90000 + 500 * ((d - 1 - r) % 3)) for r in winner for d in (1, 2, 3) for lap in (1, 2, 3)]
+    laps = [(*row[:3], None, None) if row[:3] == (last, 3, 1) else row for row in laps]
+
+    def chances(laps, results):
+        out = models.live_win_chance(
+            spark.createDataFrame(laps, "race_id long, driver_id long, lap int, position int, milliseconds int"),
+            spark.createDataFrame(results, "race_id long, driver_id long, position int"), races)
+        return {(r.race_id, r.driver_id, r.lap): r.win_chance for r in out.collect()}
+
+    found = chances(laps, results)
+    assert set(found) == {(last, d, lap) for d in (1, 2, 3) for lap in (1, 2, 3)}
+    for lap in (1, 2, 3):
+        assert sum(found[last, d, lap] for d in (1, 2, 3)) == pytest.approx(1)
+    assert max((1, 2, 3), key=lambda d: found[last, d, 2]) == 1 + last % 3
+    altered = [(*row[:3], 4 - row[3], 1) if row[0] == last and row[2] == 3 else row for row in laps]
+    again = chances(altered, [r for r in results if r[0] != last])
+    for lap in (1, 2):
+        assert [again[last, d, lap] for d in (1, 2, 3)] == pytest.approx([found[last, d, lap] for d in (1, 2, 3)])
