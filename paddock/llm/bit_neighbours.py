@@ -8,7 +8,8 @@ distinct fingerprint belongs to a cell, named by the number of set bits in each
 of its four 16-bit words. Two fingerprints whose counts differ by more than the
 radius in total must differ in more bits, so only cells within that distance
 meet. Cells are cut into tiles of bounded size, and each pair of tiles is
-compared whole by exclusive-or and bit counts. A task returns a spanning forest
+compared whole by exclusive-or and bit counts. The tiles of a large cell are dealt
+over several groups, so that its comparisons spread over tasks. A task returns a spanning forest
 of the links it finds, never all pairs of a dense group.
 """
 
@@ -27,6 +28,8 @@ from paddock.llm.components import components, spanning_links
 
 SEED = 42
 TILE = 1024
+# Tiles of one cell that are compared with a neighbouring tile in one group.
+GROUP = 32
 # Texts are hashed this many shingles at a time.
 SLAB = 1 << 16
 
@@ -83,8 +86,12 @@ def close_links(prints: DataFrame, radius: int) -> DataFrame:
         for step in itertools.product(range(-radius, radius + 1), repeat=4) if sum(map(abs, step)) <= radius})
     left = tiles.select(F.col("cell").alias("own"), F.col("tile").alias("own_tile"), F.col("prints").alias("own_prints"),
                         F.explode(F.array(*[F.lit(s) for s in steps if s >= 0])).alias("step"))
-    left = left.withColumn("cell", F.col("own") + F.col("step")).drop("own")
-    pairs = left.join(tiles, "cell").where("step > 0 or own_tile <= tile").select("own_prints", "prints")
+    # Each tile goes to every group of the cells around it; a group has the same few tiles at most.
+    last_group = F.floor((F.col("n_tiles") - 1) / GROUP).cast("int")
+    left = left.withColumn("cell", F.col("own") + F.col("step")).drop("own").join(sizes, "cell").select(
+        "cell", "own_tile", "own_prints", "step", F.explode(F.sequence(F.lit(0), last_group)).alias("group"))
+    dealt = tiles.withColumn("group", F.floor(F.col("tile") / GROUP).cast("int"))
+    pairs = left.join(dealt, ["cell", "group"]).where("step > 0 or own_tile <= tile").select("own_prints", "prints")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
