@@ -120,9 +120,10 @@ class DeliveredTable:
         """The rows as they stand: each race once."""
         if not self.exists():
             return self.spark.createDataFrame([], self.ddl)
+        # A few dates, and the few races that came again: the rows themselves need no shuffle.
         there = self.races().select("file_date").distinct()
-        return self.copies().join(there, "file_date", "left_semi").join(
-            self.replaced(), ["race_id", "file_date"], "left_anti").select(*ddl_columns(self.ddl))
+        return self.copies().join(F.broadcast(there), "file_date", "left_semi").join(
+            F.broadcast(self.replaced()), ["race_id", "file_date"], "left_anti").select(*ddl_columns(self.ddl))
 
     def counts(self, file_date: str | None = None) -> DataFrame:
         """``rows`` and ``delivery_rows`` (those of one delivery) as they stand, from the index alone."""
