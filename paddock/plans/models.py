@@ -128,6 +128,15 @@ def _logit(c: str):
     return F.log(p / (F.lit(1.0) - p))
 
 
+def _chance(weights, intercept: float, names: list[str]):
+    """What a fitted logistic regression predicts, as a column.
+
+    The fitted model's own transformer can't be sent to tasks once the session has observed a DataFrame.
+    """
+    score = sum((F.col(c) * float(w) for c, w in zip(names, weights)), F.lit(float(intercept)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+
+
 def points_finish_classifier(
     results: DataFrame, races: DataFrame, qualifying: DataFrame, train_last: int = 2022,
     predict_first: int = 2023, predict_last: int = 2025, weight: float = 20.0,
@@ -160,8 +169,8 @@ def points_finish_classifier(
     feats = rows.select("race_id", "driver_id", "race_year", "label", *[_logit(c).alias(c) for c in names])
     data = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(feats)
     model = LogisticRegression(maxIter=100, regParam=0.0).fit(data.where(F.col("race_year") <= train_last))
-    scored = model.transform(data.where(F.col("race_year").between(predict_first, predict_last)))
-    return scored.select("race_id", "driver_id", vector_to_array("probability")[1].alias("p_top_ten"))
+    predicted = feats.where(F.col("race_year").between(predict_first, predict_last))
+    return predicted.select("race_id", "driver_id", _chance(model.coefficients, model.intercept, names).alias("p_top_ten"))
 
 
 def _running_margin(laps: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from paddock import entrypoints as E
@@ -89,6 +90,18 @@ def test_regression_matches_numpy(state):
         assert got.r2 == pytest.approx(r2, rel=1e-6, abs=1e-9)
 
 
+def test_a_classifier_predicts_in_a_session_that_has_observed_a_dataframe(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    # Invented races of four drivers.
+    races = spark.createDataFrame([(r, 2015 + r) for r in range(1, 10)], "race_id long, race_year int")
+    results = spark.createDataFrame(
+        [(r, d, d % 2, d, d if (r + d) % 4 else None) for r in range(1, 10) for d in range(1, 5)],
+        "race_id long, driver_id long, constructor_id long, grid int, position int")
+    found = models.points_finish_classifier(results, races, results.select("race_id", "driver_id", F.col("grid").alias("position"))).collect()
+    assert len(found) == 8 and all(0 <= r.p_top_ten <= 1 for r in found)
+
+
 def test_classifier_predicts_recent_seasons_better_than_chance(spark, state):
     pred = models.points_finish_classifier(state["results"], state["races"], state["quali"])
     truth = state["results"].join(state["races"], "race_id").where(F.col("race_year").between(2023, 2025)).select(
