@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from paddock import entrypoints as E
+from paddock.operators.current import latest_delivery_rows
+from paddock.plans import ingest
 from paddock.sources.feeds import delivery_rows, read_feed
+from paddock.sources.storage import Warehouse
 
 
 def plan(df) -> str:
@@ -40,3 +43,21 @@ def test_scans_read_only_the_columns_a_report_uses(spark, small):
     assert all("fastest_lap_speed" not in line and "status_id" in line for line in results_scans) or all(
         "fastest_lap_speed" not in line for line in results_scans
     )
+
+
+def test_current_rows_are_chosen_without_a_shuffle_of_all_rows(spark, small, workdir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    feed = read_feed(spark, small, "lap_times")
+    wh = Warehouse(workdir)
+    for date in ("2024-12-31", "2025-12-14"):
+        ingest.load_fact(spark, wh, "lap_times", feed, date)
+    spark.conf.set(threshold, "-1")
+    try:
+        assert "SortMergeJoin" not in plan(latest_delivery_rows(feed))
+        text = plan(ingest.read_processed(spark, wh, "lap_times"))
+        assert "BroadcastHashJoin [race_id" in text and "BroadcastHashJoin [file_date" in text
+        # The cleaning and both windows work on rows that were clustered by race once.
+        assert plan(E.gap_to_leader(spark, small)).count("Exchange hashpartitioning(race_id") <= 2
+    finally:
+        spark.conf.set(threshold, before)
