@@ -27,12 +27,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,8 +119,8 @@ def _slot_rate(train: DataFrame, rows: DataFrame, col: str, prior: float, weight
     """Smoothed training top-ten rate of each value of ``col`` (a short table, one row per slot)."""
     rates = train.groupBy(col).agg(
         ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(f"{col}_rate")
-    )
-    return rows.join(rates, col, "left").fillna(prior, subset=[f"{col}_rate"])
+    ).checkpoint()
+    return rows.join(F.broadcast(rates), col, "left").fillna(prior, subset=[f"{col}_rate"])
 
 
 def _logit(c: str):
@@ -137,6 +137,61 @@ def _chance(weights, intercept: float, names: list[str]):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
 
 
+def _summed(rows: DataFrame, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``of(batch)`` over all batches of these numeric rows; each task sends one array."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = [of(batch.to_numpy(dtype=float)) for batch in batches if len(batch)]
+        if sums:
+            yield pd.DataFrame({"sums": [np.sum(sums, axis=0)]})
+
+    return np.sum([r.sums for r in rows.mapInPandas(run, "sums array<double>").collect()], axis=0)
+
+
+def _fit_chance(rows: DataFrame, names: list[str], penalty: float, max_iter: int = 50) -> tuple[list[float], float]:
+    """Weights and intercept of a logistic regression of ``label`` on ``names``, by Newton's method.
+
+    A step sums over ``rows``, so they are neither shuffled nor kept in memory,
+    however many there are. ``penalty`` applies to the weights of standardised columns.
+    """
+    data, k = rows.select("label", *names), len(names)
+    moments = _summed(data, lambda m: np.concatenate([[len(m)], m.sum(axis=0), (m[:, 1:] ** 2).sum(axis=0)]))
+    share = moments[1] / moments[0] if moments.ndim else 0.5
+    if not moments.ndim or share in (0, 1):
+        # Only one outcome is known, or none.
+        return [0.0] * k, 60.0 * (share - 0.5)
+    means = moments[2:k + 2] / moments[0]
+    spread = np.sqrt(np.maximum(moments[k + 2:] / moments[0] - means ** 2, 0.0))
+    scales = np.where(spread > 1e-9 * (1 + np.abs(means)), spread, np.inf)
+
+    def sums_at(at: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        def of(m: np.ndarray) -> np.ndarray:
+            x = np.column_stack([np.ones(len(m)), (m[:, 1:] - means) / scales])
+            score = x @ at
+            p = np.exp(-np.logaddexp(0.0, -score))
+            loss = np.logaddexp(0.0, score) - m[:, 0] * score
+            return np.concatenate([[loss.sum()], x.T @ (p - m[:, 0]), ((x.T * (p * (1 - p))) @ x).ravel()])
+        return of
+
+    ridge = np.array([0.0] + [penalty] * k)
+    at, step, lowest = np.array([math.log(share / (1 - share))] + [0.0] * k), np.zeros(k + 1), math.inf
+    for _ in range(max_iter):
+        sums = _summed(data, sums_at(at)) / moments[0]
+        loss = sums[0] + (ridge * at * at).sum() / 2
+        if loss > lowest + 1e-12:
+            step = step / 2
+            at = at - step
+            continue
+        lowest = loss
+        slope = sums[1:k + 2] + ridge * at
+        step = -np.linalg.lstsq(sums[k + 2:].reshape(k + 1, k + 1) + np.diag(ridge), slope, rcond=None)[0]
+        at = at + step
+        # What the step gains is about half of this.
+        if -slope @ step < 1e-10:
+            break
+    weights = at[1:] / scales
+    return weights.tolist(), float(at[0] - weights @ means)
+
+
 def points_finish_classifier(
     results: DataFrame, races: DataFrame, qualifying: DataFrame, train_last: int = 2022,
     predict_first: int = 2023, predict_last: int = 2025, weight: float = 20.0,
@@ -202,19 +257,27 @@ def live_win_chance(
     entries = laps.select("race_id", "driver_id").distinct().join(known, "race_id").join(
         won, ["race_id", "driver_id"], "left").fillna(0.0, subset=["label"])
     rates = _prior_rate(entries, "driver_id", 0.1, weight)
-    rated = entries.join(rates, ["driver_id", "race_year"])
-    rows = _running_margin(laps).join(rated, ["race_id", "driver_id"]).withColumn(
-        "place", F.coalesce(F.col("position"), F.lit(-1)) * 1000 + F.least(F.floor(F.col("lap") / stage), F.lit(999)))
+    # One row for each race, with its few drivers, joins with laps that are clustered by race already.
+    fields = entries.join(rates, ["driver_id", "race_year"]).groupBy("race_id", "race_year").agg(
+        F.collect_list(F.struct("driver_id", "label", "driver_id_rate")).alias("field"))
+    own = F.filter("field", lambda x: x["driver_id"] == F.col("driver_id"))
+    place = F.coalesce(F.col("position"), F.lit(-1)) * 1000 + F.least(F.floor(F.col("lap") / stage), F.lit(999))
+    stored = storage.shared_root(laps.sparkSession, "win_chance")
+    _running_margin(laps).join(fields, "race_id").select(
+        "race_id", "lap", "race_year", "margin", place.alias("place"), F.inline(own)).write.parquet(stored)
+    rows = laps.sparkSession.read.parquet(stored)
+
     learned = F.col("race_year") <= train_last
+    # A row for each running position and stage.
     rows = _slot_rate(rows.where(learned), rows, "place", 0.1, weight)
     size = F.signum("margin") * F.log1p(F.abs("margin"))
     features = rows.select(
         "race_id", "driver_id", "lap", "race_year", "label", _logit("place_rate").alias("place"),
         _logit("driver_id_rate").alias("driver"), size.alias("margin"), (size * F.col("lap") / 50.0).alias("late_margin"))
-    data = VectorAssembler(inputCols=["place", "driver", "margin", "late_margin"], outputCol="features").transform(features)
-    model = LogisticRegression(maxIter=100, regParam=1e-6).fit(data.where(learned))
-    chance = F.greatest(vector_to_array("probability")[1], F.lit(1e-12))
-    scored = model.transform(data.where(F.col("race_year").between(predict_first, predict_last))).withColumn("_p", chance)
+    names = ["place", "driver", "margin", "late_margin"]
+    chance = _chance(*_fit_chance(features.where(learned), names, 1e-6), names)
+    scored = features.where(F.col("race_year").between(predict_first, predict_last)).withColumn(
+        "_p", F.greatest(chance, F.lit(1e-12)))
     return scored.select(
         "race_id", "driver_id", "lap", (F.col("_p") / F.sum("_p").over(Window.partitionBy("race_id", "lap"))).alias("win_chance"))
 

@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -90,6 +92,18 @@ def test_regression_matches_numpy(state):
         assert got.r2 == pytest.approx(r2, rel=1e-6, abs=1e-9)
 
 
+def test_fitted_chances_equal_those_of_the_library_for_all_rows(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 2)) * [1.0, 30.0] + [0.0, 100.0]
+    won = rng.random(400) < 1 / (1 + np.exp(-(x[:, 0] - (x[:, 1] - 110) / 20)))
+    rows = spark.createDataFrame([(float(w), float(a), float(b), 1.0) for w, (a, b) in zip(won, x)], "label double, a double, b double, c double")
+    weights, intercept = models._fit_chance(rows, ["a", "b", "c"], 1e-6)
+    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows)
+    known = LogisticRegression(regParam=1e-6, tol=1e-12).fit(data)
+    assert [*weights, intercept] == pytest.approx([*known.coefficients, known.intercept], rel=1e-3, abs=1e-6)
+    assert models._fit_chance(rows.where("label = 0"), ["a"], 1e-6) == ([0.0], -30.0)
+
+
 def test_a_classifier_predicts_in_a_session_that_has_observed_a_dataframe(spark):
     seen = Observation()
     spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
