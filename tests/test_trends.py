@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from paddock import entrypoints as E
 from paddock.plans import contributions, models, racing, trends
@@ -134,6 +136,9 @@ def test_driver_and_car_scores_equal_a_dense_solution(spark):
 
 def test_win_chances_use_nothing_after_the_lap(spark):
     """Invented races of three drivers: the leader after lap 1 usually wins; the last race is predicted."""
+    # Chances can be worked out in sessions that have observed a DataFrame.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
     last = 24
     races = spark.createDataFrame([(r, 2023 if r == last else 2000 + r % 20) for r in range(1, last + 1)], "race_id long, race_year int")
     winner = {r: 1 + r % 3 if r % 5 else 1 + (r + 1) % 3 for r in range(1, last + 1)}
