@@ -212,7 +212,7 @@ def points_finish_classifier(
         F.when(F.col("position").between(1, 10), 1.0).otherwise(0.0).alias("label"),
     )
     quali = qualifying.groupBy("race_id", "driver_id").agg(F.min("position").alias("quali_slot"))
-    rows = rows.join(quali, ["race_id", "driver_id"], "left").fillna(-1, subset=["quali_slot"])
+    rows = rows.join(quali, ["race_id", "driver_id"], "left").fillna(-1, subset=["quali_slot"]).checkpoint()
     train_rows = rows.where(F.col("race_year") <= train_last)
     prior = train_rows.agg(F.avg("label")).first()[0] or 0.5
     for col in ("grid_slot", "quali_slot"):
@@ -222,6 +222,8 @@ def points_finish_classifier(
         rows = rows.join(_prior_rate(rows, key, prior, weight), [key, "race_year"], "left")
     names = ["grid_slot_rate", "quali_slot_rate", "driver_id_rate", "constructor_id_rate"]
     feats = rows.select("race_id", "driver_id", "race_year", "label", *[_logit(c).alias(c) for c in names])
+    # The rows are read for the fit and for the predictions; their joins are worked out once.
+    feats = feats.checkpoint()
     data = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(feats)
     model = LogisticRegression(maxIter=100, regParam=0.0).fit(data.where(F.col("race_year") <= train_last))
     predicted = feats.where(F.col("race_year").between(predict_first, predict_last))
