@@ -10,7 +10,8 @@
   qualifying position and the earlier-season top-ten rates of the driver
   and team (computed with windows over per-season counts).
 * ``live_win_chance`` learns from past races who wins from which state of the
-  race, with the same means.
+  race. Its logistic regression sums over the stored laps at each step, as they
+  are too many to keep in memory.
 * ``driver_dominance_pagerank`` iterates PageRank without forming driver
   pairs: what a driver receives from one race is a suffix sum over the
   race's finishing order, a window per race.
