@@ -2,13 +2,14 @@
 
 A sparse multinomial logistic regression over word n-grams gives each paragraph
 a licence family or none. It is trained on excerpts of the families' usual
-notices and on paragraphs of the corpus itself that share no wording with them.
-The probability from which a family is believed is calibrated on held-out
-paragraphs of the corpus. A prediction counts only when the paragraph also
+notices and on the lines of the corpus that could be taken for one but share
+little wording with them: one half of these lines. The probability from which a
+family is believed is calibrated on the other half. A prediction counts only when the paragraph also
 holds enough of one of the family's notices.
 
 Whatever holds enough of a notice has at least one of a few telling words, so
 only lines with such a word are classified; no other line could be confirmed.
+All of them are learned from, in every document.
 The penalty leaves weights to few n-grams. A paragraph's score is a join with
 them and a sum. Everything runs in DataFrame and Spark ML operations.
 
@@ -30,8 +31,6 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.shares import hash_limit, hash_place
-
 # Stands above open licences too, so it counts only in texts that name no other licence.
 RESERVED = "All rights reserved."
 # Usual notices of licence families, in natural wording.
@@ -76,8 +75,6 @@ NOTICES = {
         RESERVED,
         "This document is confidential and proprietary. Unauthorized copying is prohibited."],
 }
-# About this many documents give the other paragraphs, half to learn from and half to calibrate.
-OTHER_DOCUMENTS = 2000
 # Words of the notices' excerpts that are learned from beside whole notices.
 EXCERPT = 8
 # The share of other paragraphs that may look more like a licence than the threshold.
@@ -204,8 +201,8 @@ class LicenceModel:
             F.get(names, F.array_position(F.slice("logits", 2, len(self.families)), F.col("best")).cast("int") - 1).alias("family"))
 
 
-def learn_licences(docs: DataFrame, documents: int = OTHER_DOCUMENTS) -> LicenceModel:
-    """Train on the notices and on the paragraphs of about ``documents`` rows of ``docs``, chosen by a hash of doc_id."""
+def learn_licences(docs: DataFrame) -> LicenceModel:
+    """Train on the notices and on every line of ``docs`` that has a telling word but is no notice."""
     spark = docs.sparkSession
     families = sorted(NOTICES)
     excerpts = []
@@ -221,13 +218,9 @@ def learn_licences(docs: DataFrame, documents: int = OTHER_DOCUMENTS) -> Licence
     templates = [r.notice_pairs for r in notices(spark).collect()]
     likeness = once(F.col("grams"), lambda g: F.greatest(*[
         F.size(F.array_intersect(g, F.array(*map(F.lit, t)))) / len(set(t)) for t in templates]))
-    highest_place = hash_limit(documents / max(1, docs.count()))
-    sample = (
-        paragraphs(docs.where(hash_place("doc_id") <= highest_place))
-        .where((F.size("grams") > 0) & (likeness < RESEMBLING))
-        .withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))).checkpoint()
-    )
-    others = sample.where("half = 0").select(F.lit(0.0).alias("label"), "grams")
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
+    unlike = paragraphs(docs.where(tells("text"))).where(tells("text")).where(likeness < RESEMBLING).withColumn("half", half).checkpoint()
+    others = unlike.where("half = 0").select(F.lit(0.0).alias("label"), "grams")
     heavy = max(1.0, others.count() / len(excerpts))
     training = known.unionByName(others).withColumn("weight", F.when(F.col("label") > 0, heavy).otherwise(1.0))
     vectors = CountVectorizerModel.from_vocabulary(terms, "grams", "features").transform(training)
@@ -235,8 +228,11 @@ def learn_licences(docs: DataFrame, documents: int = OTHER_DOCUMENTS) -> Licence
         family="multinomial", weightCol="weight", elasticNetParam=1.0, regParam=PENALTY, maxIter=60, tol=1e-5,
     ).fit(vectors.select("label", "weight", "features").coalesce(4))
     model = LicenceModel(families, terms, fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray(), 0.5)
-    allowed = int(sample.where("half = 1").count() * FALSE_ALARMS)
-    highest = model.scored(sample.where("half = 1")).select("probability").orderBy(F.desc("probability")).take(allowed + 1)
+    # Lines without a telling word count as well: none of them looks like a licence.
+    filled = F.size(F.filter(F.split("text", r"\n"), lambda x: F.trim(x) != ""))
+    lines = docs.where(half == 1).agg(F.sum(F.when(F.col("text").isNotNull(), filled))).first()[0] or 0
+    allowed = int(lines * FALSE_ALARMS)
+    highest = model.scored(unlike.where("half = 1")).select("probability").orderBy(F.desc("probability")).take(allowed + 1)
     return replace(model, threshold=max(0.5, highest[-1][0] if len(highest) > allowed else 0.0))
 
 

@@ -215,6 +215,19 @@ def test_licence_notices_are_found_and_other_text_is_not(spark):
     assert {(r.doc_id, r.line, r.family) for r in out} == {(32, 2, "MIT"), (33, 1, "GPL")}
 
 
+def test_licences_are_learned_from_every_document(spark, monkeypatch):
+    docs = spark.range(5000).selectExpr("id as doc_id", "'tea is licensed to all under it' as text")
+    read, paragraphs = [], licences.paragraphs
+    monkeypatch.setattr(licences, "paragraphs", lambda rows: read.append(rows.count()) or paragraphs(rows))
+    licences.learn_licences(docs)
+    assert read == [5000]
+
+
+def test_a_notice_is_found_where_no_other_line_is_like_one(spark):
+    out = licences.find_licences(frame(spark, ["tea", "milk\n\nsugar", "Released under the MIT License.", None])).collect()
+    assert [(r.doc_id, r.line, r.family) for r in out] == [(2, 1, "MIT")]
+
+
 def test_wrapped_licence_notices_are_found(spark):
     mit = """The tool
 
