@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from paddock.functions.expressions import audit_time, clock
 from paddock.operators.merge import merge_columns
 from paddock.plans import ingest, marts
-from paddock.plans.ingest import BUCKET, DATA_SOURCE, DeliveryLog, race_bucket
+from paddock.plans.ingest import BUCKET, DATA_SOURCE, DeliveryLog, shared_bucket
 from paddock.sources import storage
 from paddock.sources.deliveries import DeliveredTable
 from paddock.sources.feeds import all_delivery_dates
@@ -109,7 +109,7 @@ def build_calculated_race_results(
     results = _processed_delivery(spark, wh, "results", file_date)
     dims = {t: ingest.read_processed(spark, wh, t) for t in ("races", "drivers", "constructors")}
     source = marts.score_source(results, dims["races"], dims["drivers"], dims["constructors"]).drop("file_date")
-    source = source.withColumn(BUCKET, race_bucket(wh.race_bucket_width))
+    source = source.withColumn(BUCKET, shared_bucket(wh.race_bucket_width))
     cols = processed_columns("calculated_race_results")
     path = wh.presentation_path("calculated_race_results")
     ts = audit_time(now)

@@ -42,10 +42,19 @@ DATA_SOURCE = "motorsport feed"
 BUCKET = "race_bucket"
 
 
+# A table whose rows are merged one by one has at most this many buckets, however many races there are.
+SHARED_BUCKETS = 128
+
+
 def race_bucket(width: int):
     return F.floor(F.col("race_id") / F.lit(width)).cast("int")
 
 
+def shared_bucket(width: int):
+    """A race's bucket where buckets take turns, so that their number doesn't grow with the races."""
+    return F.pmod(race_bucket(width), F.lit(SHARED_BUCKETS))
+
+
 def fact_table(spark: SparkSession, wh: Warehouse, table: str) -> DeliveredTable:
     """A fact table stored by delivery."""
     return DeliveredTable(spark, f"{wh.processed}/deliveries/{table}", PROCESSED_DDL[table])
@@ -140,8 +149,8 @@ def store_replacing_races(
 
 
 def replace_races(spark: SparkSession, wh: Warehouse, path: str, ddl: str, races: DataFrame, rows: DataFrame) -> None:
-    """Give each race of ``races`` (race_id) the given rows, which may be none, in a race-bucketed table."""
-    races = races.select("race_id").distinct().withColumn(BUCKET, race_bucket(wh.race_bucket_width))
+    """Give each race of ``races`` (race_id) the given rows, which may be none, in a table of shared buckets."""
+    races = races.select("race_id").distinct().withColumn(BUCKET, shared_bucket(wh.race_bucket_width))
     stored = _read_bucketed(spark, path, ddl, touched_buckets(races))
     kept = stored.join(races.select("race_id"), "race_id", "left_anti")
     new = kept.unionByName(rows.select(*kept.columns))

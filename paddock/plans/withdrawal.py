@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.expressions import clock
 from paddock.plans import chain, ingest, marts, prepare
-from paddock.plans.ingest import BUCKET, DATA_SOURCE, DeliveryLog, race_bucket
+from paddock.plans.ingest import BUCKET, DATA_SOURCE, DeliveryLog, shared_bucket
 from paddock.sources.feeds import delivery_rows
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, PROCESSED_DDL
 from paddock.sources.storage import Warehouse
@@ -50,7 +50,7 @@ def restore(spark: SparkSession, wh: Warehouse, feeds: dict[str, DataFrame], fil
     # Scores keep what the first delivery said and take what the last one says, so later deliveries of a race don't hide this one.
     races = carried_races(feeds["results"], file_date)
     results = kept["results"].join(races, "race_id", "left_semi")
-    scores = marts.calculated_race_results(kept | {"results": results}, now).withColumn(BUCKET, race_bucket(wh.race_bucket_width))
+    scores = marts.calculated_race_results(kept | {"results": results}, now).withColumn(BUCKET, shared_bucket(wh.race_bucket_width))
     ingest.replace_races(spark, wh, wh.presentation_path("calculated_race_results"),
                          PROCESSED_DDL["calculated_race_results"], races, scores)
 

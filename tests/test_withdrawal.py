@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import current
 from paddock.plans import chain, ingest, marts, withdrawal
+from paddock.sources import storage
 from paddock.sources.schemas import DIMENSIONS, FACTS, PRESENTATION_TABLES, processed_columns
 from paddock.sources.storage import Warehouse
 from tests.feeds import dims, feed
@@ -67,3 +68,15 @@ def test_tables_are_as_if_the_delivery_had_never_come(spark, workdir, taken):
     assert {t: after for t, (_, after) in counts.items()} == {t: len(rows) for t, rows in expected.items()}
     again = withdrawal.withdraw(spark, wh, feeds, taken, now=dt.datetime(2030, 1, 1)).collect()
     assert all(r.rows_before == r.rows_after for r in again) and stored(spark, wh) == expected
+
+
+def test_scores_of_many_races_share_a_bounded_number_of_folders(spark, workdir):
+    wh, ids = Warehouse(workdir), [25 * i for i in range(1, 401)]
+    fs = dims(spark, DATES[:2], races=[dict(race_id=r) for r in ids], drivers=[dict(driver_id=1)])
+    rows = [dict(result_id=r, race_id=r, driver_id=1, position=1, file_date=DATES[0]) for r in ids]
+    rows += [dict(result_id=r, race_id=r, driver_id=1, position=2, file_date=DATES[1]) for r in ids[::100]]
+    chain.replay(spark, wh, fs | {"results": feed(spark, "results", rows)}, with_presentation=True)
+    folders = storage.list_partition_values(spark, wh.presentation_path("calculated_race_results"), "race_bucket")
+    assert len(folders) == ingest.SHARED_BUCKETS
+    scores = chain._presentation(spark, wh, "calculated_race_results").select("race_id", "position").collect()
+    assert sorted(map(tuple, scores)) == [(r, 2 if r in ids[::100] else 1) for r in ids]
