@@ -161,3 +161,11 @@ def test_win_chances_use_nothing_after_the_lap(spark):
     again = chances(altered, [r for r in results if r[0] != last])
     for lap in (1, 2):
         assert [again[last, d, lap] for d in (1, 2, 3)] == pytest.approx([found[last, d, lap] for d in (1, 2, 3)])
+
+
+def test_lap_records_take_laps_that_were_sent_twice(spark):
+    races = spark.createDataFrame([(1, 4, 2020), (2, 4, 2021), (3, 5, 2021)], "race_id long, circuit_id long, race_year int")
+    laps = spark.createDataFrame([(1, 7, 2, 80), (1, 7, 2, 80), (2, 8, 3, 80), (2, 8, 4, 81), (3, 8, 1, 90), (9, 8, 1, 10)],
+                                 "race_id long, driver_id long, lap int, milliseconds int")
+    got = sorted(tuple(r) for r in racing.circuit_lap_records(laps, races).collect())
+    assert got == [(4, 80, 1, 7, 2, 2020), (4, 80, 2, 8, 3, 2021), (5, 90, 3, 8, 1, 2021)]
