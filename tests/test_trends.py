@@ -163,6 +163,16 @@ def test_win_chances_use_nothing_after_the_lap(spark):
         assert [again[last, d, lap] for d in (1, 2, 3)] == pytest.approx([found[last, d, lap] for d in (1, 2, 3)])
 
 
+def test_totals_are_expanded_over_later_rounds_in_all_partitions(spark):
+    races = spark.createDataFrame([(r, 2020, r) for r in range(1, 6)], "race_id long, race_year int, round int")
+    results = spark.createDataFrame([(1, 7, 10), (3, 7, 5), (2, 8, 1), (5, 9, None), (4, 9, 2)], "race_id long, driver_id long, points int")
+    totals = racing.cumulative_points(results, races, "driver_id")
+    assert totals.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    got = sorted((r.driver_id, r["round"], r.round_points, r.cumulative_points) for r in totals.collect())
+    assert got == [(7, 1, 10, 10), (7, 2, 0, 10), (7, 3, 5, 15), (7, 4, 0, 15), (7, 5, 0, 15),
+                   (8, 2, 1, 1), (8, 3, 0, 1), (8, 4, 0, 1), (8, 5, 0, 1), (9, 4, 2, 2), (9, 5, 0, 2)]
+
+
 def test_lap_records_take_laps_that_were_sent_twice(spark):
     races = spark.createDataFrame([(1, 4, 2020), (2, 4, 2021), (3, 5, 2021)], "race_id long, circuit_id long, race_year int")
     laps = spark.createDataFrame([(1, 7, 2, 80), (1, 7, 2, 80), (2, 8, 3, 80), (2, 8, 4, 81), (3, 8, 1, 90), (9, 8, 1, 10)],
