@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.operators.rows import split_quarantine
 from paddock.plans import ingest, prepare
-from paddock.plans.ingest import BUCKET, race_bucket
+from paddock.plans.ingest import BUCKET, shared_bucket
 from paddock.sources import storage
 from paddock.sources.schemas import feed_schema
 from paddock.sources.storage import Warehouse
@@ -124,7 +124,7 @@ def keyed_latest(
     path = keyed_path(wh, table)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        out = latest_per_key(table, batch).withColumn(BUCKET, race_bucket(wh.race_bucket_width))
+        out = latest_per_key(table, batch).withColumn(BUCKET, shared_bucket(wh.race_bucket_width))
         ingest.store_replacing_races(spark, path, ddl, out, mode="newest", merge_keys=tuple(keys))
 
     return _run(feed_stream(spark, source, table, files_per_trigger), apply, checkpoint, available_now)

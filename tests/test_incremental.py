@@ -404,3 +404,12 @@ def test_many_touched_buckets_are_pruned_by_a_semi_join(spark, workdir):
     after = files_by_partition(wh.processed_path("lap_times"))
     assert before["race_bucket=2"] == after["race_bucket=2"] and before["race_bucket=3"] == after["race_bucket=3"]
     assert sorted((r.race_id, r.milliseconds) for r in out.collect()) == [(1, 5), (11, 5), (21, 90000), (31, 90000)]
+
+
+def test_streamed_laps_share_a_fixed_number_of_folders(spark, workdir):
+    laps = feed(spark, "lap_times", [dict(race_id=25 * n, driver_id=1, lap=1, file_date=D1) for n in range(200)])
+    laps.write.parquet(f"{workdir}/laps")
+    wh = Warehouse(f"{workdir}/warehouse")
+    streams.await_all(streams.keyed_latest(spark, f"{workdir}/laps", "lap_times", wh, f"{workdir}/checkpoint"))
+    assert len(storage.list_partition_values(spark, streams.keyed_path(wh, "lap_times"), ingest.BUCKET)) == ingest.SHARED_BUCKETS
+    assert streams.read_keyed(spark, wh, "lap_times").count() == 200
