@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from paddock.operators.merge import MergeRejected
 from paddock.plans import chain, ingest, marts, reports, variants
 from paddock.sources import storage
 from paddock.sources.feeds import delivery_dates
-from paddock.sources.schemas import DIMENSIONS, FACTS
+from paddock.sources.schemas import DIMENSIONS, FACTS, PROCESSED_DDL
 from paddock.sources.storage import Warehouse
 from paddock.streaming import loads as streams
 from tests.feeds import dims, feed
@@ -413,3 +414,12 @@ def test_streamed_laps_share_a_fixed_number_of_folders(spark, workdir):
     streams.await_all(streams.keyed_latest(spark, f"{workdir}/laps", "lap_times", wh, f"{workdir}/checkpoint"))
     assert len(storage.list_partition_values(spark, streams.keyed_path(wh, "lap_times"), ingest.BUCKET)) == ingest.SHARED_BUCKETS
     assert streams.read_keyed(spark, wh, "lap_times").count() == 200
+
+
+def test_laps_are_clustered_by_driver_before_repeats_are_removed(spark, capsys):
+    laps = feed(spark, "lap_times", [dict(race_id=1, driver_id=1, lap=lap, file_date=D1) for lap in (1, 1, 2)])
+    rows, _ = ingest.prepare_fact_delivery("lap_times", laps, D1, "test", dt.datetime(2025, 1, 1))
+    assert rows.count() == 2
+    capsys.readouterr()
+    rows.explain()
+    assert re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out)) == ["race_id, driver_id"]
