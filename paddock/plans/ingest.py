@@ -73,7 +73,7 @@ def read_processed(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
 
 def _read_bucketed(spark: SparkSession, path: str, ddl: str, buckets: DataFrame) -> DataFrame:
     """Stored rows of the touched buckets (a one-column DataFrame); dynamic partition pruning skips the other folders."""
-    return storage.read_table(spark, path, f"{ddl}, {BUCKET} INT").join(buckets, BUCKET, "left_semi")
+    return storage.read_table(spark, path, f"{ddl}, {BUCKET} INT").join(F.broadcast(buckets), BUCKET, "left_semi")
 
 
 def touched_buckets(df: DataFrame) -> DataFrame:

@@ -423,3 +423,20 @@ def test_laps_are_clustered_by_driver_before_repeats_are_removed(spark, capsys):
     capsys.readouterr()
     rows.explain()
     assert re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out)) == ["race_id, driver_id"]
+
+
+def test_folders_that_a_delivery_does_not_touch_are_not_read(spark, workdir, capsys):
+    laps = feed(spark, "lap_times", [dict(race_id=r, driver_id=1, lap=1, file_date=d) for r, d in ((1, D1), (11, D1), (1, D2))])
+    wh = Warehouse(workdir, race_bucket_width=10)
+    variants.load_laps_in_buckets(spark, wh, laps, dates=[D1])
+    rows, _ = ingest.prepare_fact_delivery("lap_times", laps, D2, "test", dt.datetime(2025, 1, 1))
+    touched = ingest.touched_buckets(rows.withColumn(ingest.BUCKET, ingest.race_bucket(10)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Large deliveries aren't broadcast by their size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        ingest._read_bucketed(spark, wh.processed_path("lap_times"), PROCESSED_DDL["lap_times"], touched).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "dynamicpruning" in capsys.readouterr().out
