@@ -71,15 +71,18 @@ def drop_then_append_results(
     table = f"{namespace}.results_by_race"
     cols = processed_columns("results")
     ordered = [c for c in cols if c != "race_id"] + ["race_id"]
+    there = spark.catalog.tableExists(table)
+    # An insert tells the catalog its new partitions; creating the table from rows would list all folders for them.
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({PROCESSED_DDL['results']}) USING parquet PARTITIONED BY (race_id)")
+    # Each race costs a file, however few rows it has, so races are shared out by number and not by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for d in dates if dates is not None else delivery_dates(feed):
         out, quarantined = ingest.prepare_fact_delivery("results", feed, d, data_source, now or clock())
         ingest.write_quarantine(wh, "results", quarantined)
-        out = out.select(*ordered)
-        if not spark.catalog.tableExists(table):
-            out.hint("rebalance", "race_id").write.format("parquet").partitionBy("race_id").saveAsTable(table)
-            continue
-        drop_races(spark, table, out.select("race_id"))
-        out.hint("rebalance", "race_id").write.insertInto(table)
+        if there:
+            drop_races(spark, table, out.select("race_id"))
+        out.select(*ordered).repartition(tasks, "race_id").write.insertInto(table)
+        there = True
     return spark.table(table).select(*cols)
 
 

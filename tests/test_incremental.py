@@ -440,3 +440,11 @@ def test_folders_that_a_delivery_does_not_touch_are_not_read(spark, workdir, cap
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "dynamicpruning" in capsys.readouterr().out
+
+
+def test_races_of_a_small_delivery_are_written_by_several_tasks(spark, workdir):
+    rows = [{"result_id": 100 * i + r, "race_id": r, "driver_id": 1, "file_date": d} for i, d in enumerate((D1, D2)) for r in range(40)]
+    stored = variants.drop_then_append_results(spark, Warehouse(workdir), feed(spark, "results", rows), namespace="t_spread")
+    assert stored.count() == 40
+    files = [re.search(r"race_id=(\d+)/part-(\d+)", f).groups() for f in stored.inputFiles()]
+    assert len(files) == len({race for race, _ in files}) == 40 and len({task for _, task in files}) > 1
