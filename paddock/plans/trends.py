@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.plans.racing import RD, cumulative_points
+from paddock.plans.racing import RD, counted_laps, cumulative_points
 
 
 def driver_form(scores: DataFrame, race_dates: DataFrame, finishes: int = 5) -> DataFrame:
@@ -76,14 +76,9 @@ def stint_pace_trend(laps: DataFrame, stops: DataFrame) -> DataFrame:
 
     The opening lap, untimed laps and laps with a pit stop don't count.
     Stints are numbered as in ``racing.stint_lengths``; those with fewer
-    than two counted laps have no row.
+    than two counted laps have no row. Repeated laps count once.
     """
-    pits = stops.where(F.col("lap").isNotNull()).select(*RD, "lap", F.lit(1).alias("_pit")).distinct()
-    before = Window.partitionBy(*RD).orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = laps.select(*RD, "lap", "milliseconds").join(pits, [*RD, "lap"], "full_outer").withColumn(
-        "stint", (F.coalesce(F.sum("_pit").over(before), F.lit(0)) + 1).cast("int"))
-    counted = numbered.where(F.col("_pit").isNull() & (F.col("lap") > 1) & F.col("milliseconds").isNotNull())
-    return counted.groupBy(*RD, "stint").agg(
+    return counted_laps(laps, stops).groupBy(*RD, "stint").agg(
         F.count(F.lit(1)).cast("bigint").alias("counted_laps"), F.avg("milliseconds").alias("avg_ms"),
         F.regr_slope("milliseconds", "lap").alias("ms_per_lap"),
     ).where(F.col("counted_laps") >= 2)

@@ -179,3 +179,15 @@ def test_lap_records_take_laps_that_were_sent_twice(spark):
                                  "race_id long, driver_id long, lap int, milliseconds int")
     got = sorted(tuple(r) for r in racing.circuit_lap_records(laps, races).collect())
     assert got == [(4, 80, 1, 7, 2, 2020), (4, 80, 2, 8, 3, 2021), (5, 90, 3, 8, 1, 2021)]
+
+
+def test_lap_analyses_put_laps_in_order_once(spark):
+    """Laps that were sent twice count once, and laps are shuffled once, however large the tables."""
+    laps = spark.createDataFrame([(1, 1, 1, 120), (1, 1, 2, 100), (1, 1, 2, 100), (1, 1, 3, 110), (1, 1, 3, 110), (1, 1, 4, 130), (1, 1, 5, 90)],
+                                 "race_id long, driver_id long, lap int, milliseconds int")
+    stops = spark.createDataFrame([(1, 1, 4), (1, 1, 4), (1, 1, None)], "race_id long, driver_id long, lap int")
+    assert rows(trends.stint_pace_trend(laps, stops)) == [(1, 1, 1, 2, pytest.approx(105), pytest.approx(10))]
+    for job in (trends.stint_pace_trend,):
+        plan = job(laps, stops)._jdf.queryExecution().executedPlan().toString()
+        # One shuffle removes repeated stops, the other brings each driver's laps and stops together.
+        assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
