@@ -186,8 +186,9 @@ def test_lap_analyses_put_laps_in_order_once(spark):
     laps = spark.createDataFrame([(1, 1, 1, 120), (1, 1, 2, 100), (1, 1, 2, 100), (1, 1, 3, 110), (1, 1, 3, 110), (1, 1, 4, 130), (1, 1, 5, 90)],
                                  "race_id long, driver_id long, lap int, milliseconds int")
     stops = spark.createDataFrame([(1, 1, 4), (1, 1, 4), (1, 1, None)], "race_id long, driver_id long, lap int")
+    assert rows(racing.lap_time_consistency(laps, stops)) == [(1, 1, 3, pytest.approx(100), pytest.approx(10))]
     assert rows(trends.stint_pace_trend(laps, stops)) == [(1, 1, 1, 2, pytest.approx(105), pytest.approx(10))]
-    for job in (trends.stint_pace_trend,):
+    for job in (racing.lap_time_consistency, trends.stint_pace_trend):
         plan = job(laps, stops)._jdf.queryExecution().executedPlan().toString()
         # One shuffle removes repeated stops, the other brings each driver's laps and stops together.
         assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
