@@ -39,18 +39,22 @@ def fact_changes(spark: SparkSession, wh: Warehouse, table: str, file_date: str
     values = [c for c in processed_columns(table) if c not in keys and c not in LINEAGE]
     stored = ingest.fact_table(spark, wh, table)
     sequence = stored.sequence()
-    newer, older = sequence.select("race_id", "file_date", "before"), sequence.where("after is not null").select("race_id", "file_date", "after")
+    newer, older = sequence.where("before is not null").select("race_id", "file_date"), sequence.where("after is not null").select("race_id", "file_date", "after")
+    loaded = stored.races().select("file_date").distinct()
     if file_date is not None:
-        newer, older = newer.where(F.col("file_date") == F.lit(file_date)), older.where(F.col("after") == F.lit(file_date))
+        of_delivery = F.col("file_date") == F.lit(file_date)
+        newer, loaded, older = newer.where(of_delivery), loaded.where(of_delivery), older.where(F.col("after") == F.lit(file_date))
     copies = stored.copies().select(*keys, "file_date", F.struct(*values).alias("row"))
 
     def rows(of: DataFrame, delivery: str, name: str) -> DataFrame:
-        found = copies.join(of, ["race_id", "file_date"])
+        found = copies.join(F.broadcast(of), ["race_id", "file_date"])
         return found.select(F.col(delivery).alias("delivery"), *keys, F.col("row").alias(name))
 
-    first = rows(newer.where("before is null"), "file_date", "new").withColumn("change", F.lit("inserted"))
-    both = rows(newer.where("before is not null"), "file_date", "new").join(
-        rows(older, "after", "old"), ["delivery", *keys], "full_outer")
+    # A few dates, and the few races that came again: rows of all other races, nearly all there are, need no shuffle.
+    first = copies.join(F.broadcast(loaded), "file_date", "left_semi").join(
+        F.broadcast(newer), ["race_id", "file_date"], "left_anti").select(
+        F.col("file_date").alias("delivery"), *keys, F.col("row").alias("new"), F.lit("inserted").alias("change"))
+    both = rows(newer, "file_date", "new").join(rows(older, "after", "old"), ["delivery", *keys], "full_outer")
     change = (F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted")
               .when(~F.col("old").eqNullSafe(F.col("new")), "updated"))
     again = both.withColumn("change", change).where("change is not null").withColumn("new", F.coalesce("new", "old")).drop("old")

@@ -101,3 +101,17 @@ def test_changes_applied_in_order_give_the_final_tables(spark, odd, workdir):
         applied = last.select(*keys, "last.*").where("change <> 'deleted'")
         assert same_rows(applied, final, final.columns)
         assert same_rows(kept.where(F.col("table_name") == table), final.groupBy("race_id").agg(F.count("*").alias("n")), ["race_id", "n"])
+
+
+def test_rows_of_races_sent_once_are_not_shuffled_for_their_changes(spark, workdir):
+    laps = feed(spark, "lap_times", [{"race_id": r, "driver_id": 1, "lap": 1, "file_date": d} for r, d in ((1, D1), (2, D1), (2, D2))])
+    wh = Warehouse(workdir)
+    chain.replay(spark, wh, {"lap_times": laps})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = changes.fact_changes(spark, wh, "lap_times")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only the two copies of a race that came again are joined row by row.
+    assert plan.count("SortMergeJoin") == 1
