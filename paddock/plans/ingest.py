@@ -114,7 +114,8 @@ def prepare_fact_delivery(
     """Loadable processed rows (with lineage) and quarantined raw rows of a delivery."""
     rows = delivery_rows(feed, file_date)
     loadable, quarantined = prepare.fact_split(table, rows)
-    prepared = prepare.FACT_PREPARE[table](prepare.clustered(table, loadable)).drop("file_date")
+    clean = prepare.laps_of_delivery if table == "lap_times" else prepare.FACT_PREPARE[table]
+    prepared = clean(loadable).drop("file_date")
     return add_lineage(prepared, data_source, file_date, now).select(*processed_columns(table)), quarantined
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock import entrypoints as E
 from paddock.operators import current
 from paddock.operators.merge import MergeRejected
-from paddock.plans import chain, ingest, marts, reports, variants
+from paddock.plans import chain, ingest, marts, prepare, reports, variants
 from paddock.sources import storage
 from paddock.sources.feeds import delivery_dates
 from paddock.sources.schemas import DIMENSIONS, FACTS, PROCESSED_DDL
@@ -448,3 +448,11 @@ def test_races_of_a_small_delivery_are_written_by_several_tasks(spark, workdir):
     assert stored.count() == 40
     files = [re.search(r"race_id=(\d+)/part-(\d+)", f).groups() for f in stored.inputFiles()]
     assert len(files) == len({race for race, _ in files}) == 40 and len({task for _, task in files}) > 1
+
+
+def test_repeated_laps_of_a_delivery_are_found_by_sorting(spark):
+    lap = {"race_id": 1, "driver_id": 1, "lap": 1, "file_date": D1}
+    rows = feed(spark, "lap_times", [lap, lap, lap | {"lap": 2, "milliseconds": 5}, lap | {"lap": 2, "milliseconds": 6}, lap | {"driver_id": 2}])
+    once = prepare.laps_of_delivery(rows)
+    assert same_rows(once, prepare.lap_times(rows).drop("file_date")) and once.count() == 4
+    assert "HashAggregate" not in once._jdf.queryExecution().executedPlan().toString()
